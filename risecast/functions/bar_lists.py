@@ -20,14 +20,11 @@ def merge_bar_lists(known: Column, arrived: Column) -> Column:
     again changes nothing.
     """
 
-    def same_day(left: Column, right: Column) -> Column:
-        return left["time"] == right["time"]
+    def is_news(new: Column) -> Column:
+        return ~F.exists(known, lambda old: (old.time == new.time) & (old.version >= new.version))
 
-    def is_news(bar: Column) -> Column:
-        return ~F.exists(known, lambda old: same_day(old, bar) & (old["version"] >= bar["version"]))
-
-    def is_current(bar: Column) -> Column:
-        return ~F.exists(arrived, lambda new: same_day(new, bar) & (new["version"] > bar["version"]))
+    def is_current(old: Column) -> Column:
+        return ~F.exists(arrived, lambda new: (new.time == old.time) & (new.version > old.version))
 
     return F.sort_array(F.concat(F.filter(known, is_current), F.filter(arrived, is_news)))
 

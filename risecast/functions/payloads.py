@@ -20,9 +20,14 @@ def parse_document(text: Column, data_type: str) -> Column:
     ``from_json`` ignores whatever follows the first value and takes a lone object for an array.
     Parsing inside an envelope, whose last field has to be reached, rules both out.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"is_whole":true}'))
-    parsed = F.from_json(envelope, f"document {data_type}, is_whole boolean", JSON_OPTIONS)
-    return bind(parsed, lambda fields: F.when(fields["is_whole"], fields["document"]))
+
+    def only_value(envelope: Column) -> Column:
+        values = envelope["values"]
+        return F.when(envelope["is_whole"] & (F.size(values) == 1), values[0])
+
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"is_whole":true}'))
+    schema = f"values array<{data_type}>, is_whole boolean"
+    return bind(F.from_json(wrapped, schema, JSON_OPTIONS), only_value)
 
 
 def is_json_object(text: Column) -> Column:
@@ -49,9 +54,9 @@ def response_bars_with_other_fields(body: Column) -> Column:
 
     def with_other_fields(bar: Column, fields: Column) -> Column:
         others = F.map_filter(fields, lambda name, _: ~name.isin("time", *BAR_VALUES))
-        return bar.withField("other_fields", others)
+        return bar.withField("other_fields", others.cast("map<string, string>"))
 
-    all_fields = _chartlist(body, "map<string, string>")
+    all_fields = _chartlist(body, "map<string, variant>")
     return F.zip_with(response_bars(body), all_fields, with_other_fields)
 
 
@@ -83,7 +88,14 @@ def _chartlist(body: Column, element_type: str) -> Column:
 
 
 def _without_quoted_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, QUOTED_NON_FINITE, ":null")
+    """Few texts hold one, and a search for their endings is much cheaper than the pattern."""
+
+    def cleaned(bound: Column) -> Column:
+        is_suspect = bound.contains('NaN"') | bound.contains('Infinity"') | bound.contains('INF"')
+        without = F.regexp_replace(bound, QUOTED_NON_FINITE, ":null")
+        return F.when(is_suspect, without).otherwise(bound)
+
+    return bind(text, cleaned)
 
 
 def _objects_only(elements: Column) -> Column:

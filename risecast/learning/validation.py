@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from risecast.concurrency import side_by_side
-from risecast.learning.examples import SEED, NoTrainingRows, deal, training_examples, with_vectors
+from risecast.learning.examples import SEED, NoTrainingRows, deal, training_examples
 from risecast.learning.models import Boosted, Forest, score
 from risecast.learning.tuning import FOLDS
-from risecast.sources.scratch import materialize
+from risecast.sources.scratch import checkpointed
 from risecast.sources.tables import small_table
 
 QUARTER_SCORES = "index string, quarter_start date, label double, p_rise double, prediction double"
@@ -24,18 +24,18 @@ def score_out_of_fold(
     training: DataFrame, settings: Forest | Boosted = Boosted(), seed: int = SEED
 ) -> DataFrame:
     """Score each usable training row with a model fitted on the codes of the other folds."""
-    with training_examples(training) as examples:
-        split = deal(examples, "code", [1] * FOLDS, seed)
-        folds = [fold for fold in range(FOLDS) if split.can_hold_out(fold)]
-        if not folds:
-            raise NoTrainingRows("holding a code out needs usable rows of at least two codes")
+    split = deal(training_examples(training, "code"), "code", [1] * FOLDS, seed)
+    folds = [fold for fold in range(FOLDS) if split.can_hold_out(fold)]
+    if not folds:
+        raise NoTrainingRows("holding a code out needs usable rows of at least two codes")
 
-        def score_fold(fold: int) -> DataFrame:
-            return score(settings.fit(split.without(fold), seed), split.only(fold))
+    def score_fold(fold: int) -> DataFrame:
+        return score(settings.fit(split.without(fold), seed), split.only(fold))
 
-        scores = side_by_side(training.sparkSession, [partial(score_fold, fold) for fold in folds])
-        columns = ["index", "code", "label", F.col("part").alias("fold"), "p_rise", "prediction"]
-        return materialize(reduce(DataFrame.unionByName, scores).select(*columns), "fold-scores")
+    scores = side_by_side(training.sparkSession, [partial(score_fold, fold) for fold in folds])
+    return reduce(DataFrame.unionByName, scores).select(
+        "index", "code", "label", F.col("part").alias("fold"), "p_rise", "prediction"
+    )
 
 
 def score_walking_forward(
@@ -46,19 +46,19 @@ def score_walking_forward(
     Quarters whose past lacks one of the labels give no rows.
     """
     spark = dated_training.sparkSession
-    rows = materialize(
-        dated_training.withColumn("quarter_start", F.trunc("time", "quarter")), "dated-rows"
-    )
+    rows = checkpointed(dated_training.withColumn("quarter_start", F.trunc("time", "quarter")))
     no_scores = small_table(spark, [], QUARTER_SCORES)
+    quarters = _quarters_with_a_past(rows)
+    if not quarters:
+        return no_scores
+    examples = training_examples(rows, "quarter_start", "frame_end")
 
     def score_quarter(start: datetime.date) -> DataFrame:
-        with training_examples(rows.where(F.col("frame_end") < start)) as past:
-            model = settings.fit(past, seed)
-        quarter = with_vectors(rows.where(F.col("quarter_start") == start))
-        return score(model, quarter).select(*no_scores.columns)
+        model = settings.fit(examples.where(F.col("frame_end") < start), seed)
+        return score(model, examples.where(F.col("quarter_start") == start))
 
-    jobs = [partial(score_quarter, start) for start in _quarters_with_a_past(rows)]
-    return reduce(DataFrame.unionByName, side_by_side(spark, jobs), no_scores)
+    scores = side_by_side(spark, [partial(score_quarter, start) for start in quarters])
+    return reduce(DataFrame.unionByName, scores).select(*no_scores.columns)
 
 
 def _quarters_with_a_past(rows: DataFrame) -> list[datetime.date]:

@@ -1,31 +1,60 @@
 """Deliveries of daily bars, and the series of current bars that they add up to.
 
-Deliveries per code are unbounded: a code that is polled all day may hold a third of them. Every
-operator therefore first reduces them to one row per code and day, combining before the shuffle.
-What remains of a code is bounded by the calendar, about 250 rows a year, and only such series
-are ever sorted or windowed per code.
+Deliveries per code are unbounded: a code that is polled all day may hold a third of them. Such a
+code is therefore reduced day by day, combining before the shuffle, before its rows meet. What
+remains of it is bounded by the calendar, about 250 rows a year.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from risecast.functions.dates import utc_date
-from risecast.operators.groups import latest_per_key, top_per_key
+from risecast.operators.groups import latest_per_key, route_by_heat, top_per_key
 from risecast.rules import TEN_PERCENT, RiseRule
 from risecast.schemas import BAR_KEY, BAR_SLOTS, BAR_VERSION
 
 
 def current_bars(deliveries: DataFrame) -> DataFrame:
     """One row per code and time: the latest delivery, whole, nulls included."""
-    return latest_per_key(deliveries, BAR_KEY, BAR_VERSION)
+    # Deliveries lie in about the order of time, which makes this the cheaper order to sort in.
+    return latest_per_key(deliveries, ["time", "code"], BAR_VERSION)
+
+
+def current_series(deliveries: DataFrame, slot: Sequence[str] = ("time",)) -> DataFrame:
+    """The rows of ``current_bars``, left partitioned by code and sorted by time.
+
+    Windows over ``series`` then need no further shuffle or sort: all but the hot codes cross the
+    network once. A longer ``slot`` keeps one row for each of its values instead of each day.
+    """
+    return newest_in_series(thin_hot_codes(deliveries, slot), slot, BAR_VERSION)
+
+
+def thin_hot_codes(deliveries: DataFrame, slot: Sequence[str] = ("time",)) -> DataFrame:
+    """Reduce the codes with very many deliveries to their current ones, and leave the others."""
+    return route_by_heat(
+        deliveries, "code", hot=lambda rows: latest_per_key(rows, [*slot, "code"], BAR_VERSION)
+    )
+
+
+def newest_in_series(rows: DataFrame, slot: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Per code and slot the row with the greatest version. Hot codes must have been thinned."""
+    newest_first = Window.partitionBy("code").orderBy(*slot, *map(F.desc, version))
+    previous_slot = F.struct(*[F.lag(name).over(newest_first).alias(name) for name in slot])
+    marked = rows.withColumn("is_newest", previous_slot != F.struct(*slot))
+    return marked.where("is_newest").drop("is_newest")
 
 
 def overlay(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The current bars of both, with ``is_stored`` telling the source. Ties go to ``stored``."""
+    """The current series of both, with ``is_stored`` telling the source.
+
+    ``stored`` holds current bars or thinned deliveries, and wins ties.
+    """
     both = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        arrived.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
+        thin_hot_codes(arrived).withColumn("is_stored", F.lit(False)), allowMissingColumns=True
     )
-    return latest_per_key(both, BAR_KEY, [*BAR_VERSION, "is_stored"])
+    return newest_in_series(both, ["time"], [*BAR_VERSION, "is_stored"])
 
 
 def series(order_by: str = "time") -> WindowSpec:
@@ -47,14 +76,24 @@ def latest_with_mean_close(bars: DataFrame, count: int = len(BAR_SLOTS)) -> Data
 
 
 def history_lengths(deliveries: DataFrame, rule: RiseRule = TEN_PERCENT) -> DataFrame:
-    """One row per code: how many bars and dataset rows it has, and how stale it is."""
-    newest_day = deliveries.agg(F.max("time")).scalar()
-    unlabelled = len(BAR_SLOTS) + rule.skipped_bars
-    lengths = deliveries.groupBy("code").agg(
-        F.count_distinct("time").alias("bars"),
+    """One row per code: how many bars and dataset rows it has, and how stale it is.
+
+    Days are counted as the bits of one number per 64 days, so a task sends a code's distinct days
+    as a few rows and not as one each.
+    """
+    day = F.unix_date("time")
+    spans = deliveries.groupBy("code", F.shiftright(day, 6)).agg(
+        F.bit_or(F.expr("shiftleft(1L, unix_date(time) & 63)")).alias("days"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
     )
+    lengths = spans.groupBy("code").agg(
+        F.sum(F.bit_count("days")).alias("bars"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+    )
+    newest_day = deliveries.agg(F.max("time")).scalar()
+    unlabelled = len(BAR_SLOTS) + rule.skipped_bars
     return lengths.select(
         "*",
         F.greatest(F.col("bars") - unlabelled, F.lit(0)).alias("training_positions"),
@@ -64,34 +103,27 @@ def history_lengths(deliveries: DataFrame, rule: RiseRule = TEN_PERCENT) -> Data
 
 
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per code: how often its bars were delivered again, restated or late."""
-    version = F.struct(*BAR_VERSION)
-    distinct = deliveries.groupBy(*BAR_KEY, *BAR_VERSION, "close").agg(F.count("*").alias("n_rows"))
-    per_bar = distinct.groupBy(*BAR_KEY).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("deliveries"),
-        F.min_by("close", version).eqNullSafe(F.max_by("close", version)).alias("kept_close"),
-        F.datediff(utc_date(F.min("fetched_at")), "time").alias("delay"),
-    )
-    return per_bar.groupBy("code").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("deliveries").alias("deliveries"),
-        F.count("*").alias("bars"),
-        F.count_if(F.col("deliveries") > 1).alias("redelivered"),
-        F.count_if(~F.col("kept_close")).alias("restated"),
-        F.count_if(F.col("delay") > 0).alias("late"),
-        F.max("delay").alias("max_delay"),
+    """One row per code: how often its bars were delivered again, restated or late.
+
+    It takes three aggregations. Those of an ordinary code share one shuffle.
+    """
+    return route_by_heat(
+        deliveries, "code", hot=_audited, cold=lambda rows: _audited(rows.repartition("code"))
     )
 
 
 def find_gaps(deliveries: DataFrame) -> DataFrame:
     """The neighbouring bars of a code between which other codes traded."""
     # One row per market day: the calendar bounds it, however many codes and deliveries there are.
-    market_days = deliveries.agg(F.sort_array(F.collect_set("time")).alias("days")).select(
-        F.posexplode("days").alias("day_no", "time")
+    market_days = (
+        deliveries.select("time")
+        .distinct()
+        .agg(F.sort_array(F.collect_list("time")).alias("days"))
+        .select(F.posexplode("days").alias("day_no", "time"))
     )
-    days = deliveries.select(*BAR_KEY).distinct().join(F.broadcast(market_days), "time")
-    pairs = days.select(
+    # Repeats of a day make no gap, so only a hot code has to be rid of them.
+    days = route_by_heat(deliveries.select(*BAR_KEY), "code", hot=lambda rows: rows.distinct())
+    pairs = days.join(F.broadcast(market_days), "time").select(
         "code",
         F.lag("time").over(series()).alias("before_time"),
         F.col("time").alias("after_time"),
@@ -108,6 +140,26 @@ def on_days_of(rows: DataFrame, arrivals: DataFrame, day: str) -> DataFrame:
     The days, at most one calendar of them, become a literal filter. Unlike a join it reaches the
     Parquet scan, so that a small batch reads only its own days of a large table.
     """
-    days = arrivals.agg(F.collect_set(day)).first()[0]
-    literals = ", ".join(f"DATE '{date.isoformat()}'" for date in sorted(days))
+    days = sorted(row[day] for row in arrivals.select(day).distinct().collect())
+    literals = ", ".join(f"DATE '{date.isoformat()}'" for date in days)
     return rows.where(f"{day} IN ({literals})" if days else "false")
+
+
+def _audited(deliveries: DataFrame) -> DataFrame:
+    version = F.struct(*BAR_VERSION)
+    copies = deliveries.groupBy(*BAR_KEY, *BAR_VERSION, "close").agg(F.count("*").alias("n_rows"))
+    per_bar = copies.groupBy("time", "code").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("deliveries"),
+        F.min_by("close", version).eqNullSafe(F.max_by("close", version)).alias("kept_close"),
+        F.datediff(utc_date(F.min("fetched_at")), "time").alias("delay"),
+    )
+    return per_bar.groupBy("code").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("deliveries").alias("deliveries"),
+        F.count("*").alias("bars"),
+        F.count_if(F.col("deliveries") > 1).alias("redelivered"),
+        F.count_if(~F.col("kept_close")).alias("restated"),
+        F.count_if(F.col("delay") > 0).alias("late"),
+        F.max("delay").alias("max_delay"),
+    )

@@ -26,15 +26,17 @@ from risecast.functions.features import (
     has_null_price,
 )
 from risecast.functions.keys import row_index
-from risecast.operators.bars import series
-from risecast.operators.groups import latest_per_key, top_per_key
+from risecast.operators.bars import current_series, position, series
+from risecast.operators.groups import top_per_key
 from risecast.operators.labels import BARS_BEFORE_BASE, is_labelled, with_labels
 from risecast.rules import TEN_PERCENT, RiseRule
-from risecast.schemas import BAR_FEATURES, BAR_KEY, BAR_SLOTS, BAR_VERSION, doubles
+from risecast.schemas import BAR_FEATURES, BAR_SLOTS, doubles
 
 ROW_BARS = len(BAR_SLOTS)
 # The element of a code's ``latest`` bars. ``features`` is null for a bar that cannot be scored.
-LATEST_BAR = f"struct<{VERSIONED_BAR_FIELDS}, close double, features struct<{doubles(BAR_FEATURES)}>>"
+LATEST_BAR = (
+    f"struct<{VERSIONED_BAR_FIELDS}, close double, features struct<{doubles(BAR_FEATURES)}>>"
+)
 
 
 def training_rows(
@@ -57,32 +59,29 @@ def dated_training_rows(
 
 def scorable_positions(bars: DataFrame, rule: RiseRule = TEN_PERCENT) -> DataFrame:
     """A scoring row for every three consecutive sound bars, whatever the code's other bars are."""
-    sound = _with_sound_features(bars)
-    rows = sound.select("code", "time", *_three_bars("time"), *_prices(F.col("close"), rule))
-    return rows.dropna(subset=BAR_SLOTS)
-
+    rows = _with_sound_features(bars).withColumns(_three_bars("time")).dropna(subset=BAR_SLOTS)
+    return rows.select("code", "time", *BAR_SLOTS, *_prices(F.col("close"), rule))
 
-def scoring_rows(bars: DataFrame, rule: RiseRule = TEN_PERCENT, order_by: str = "time") -> DataFrame:
-    """One row per code from its latest three bars, with the prices to buy and to sell at.
 
-    Both branches shrink each code to a few rows before they shuffle.
-    """
-    trusted = (
-        bars.groupBy("code")
-        .agg(F.count("*").alias("bars"), F.bool_or(has_null_price()).alias("is_spoiled"))
-        .where(~F.col("is_spoiled"))
-    )
-    latest = _latest_lists(bars, order_by, F.struct(order_by, "close", "features"))
-    index = row_index(F.col("bars") - 1, F.col("code")).alias("index")
-    return rows_from_latest(latest.join(trusted, "code"), index, "code", rule=rule)
+def scoring_rows(
+    bars: DataFrame, rule: RiseRule = TEN_PERCENT, order_by: str = "time"
+) -> DataFrame:
+    """One row per code from its latest three bars, with the prices to buy and to sell at."""
+    tails = _numbered_tails(bars) if order_by == "pos" else _series_tails(bars, order_by)
+    latest = _latest_lists(tails, F.struct("pos", "close", "features"))
+    index = row_index(F.element_at("latest", -1)["pos"], F.col("code")).alias("index")
+    return rows_from_latest(latest, index, "code", rule=rule)
 
 
 def latest_versioned_bars(bars: DataFrame) -> DataFrame:
     """One row per code with its ``latest`` three bars, in a form that later bars can update."""
-    return _latest_lists(bars, "time", versioned_bar("close", "features"))
+    tails = top_per_key(bars, ["code"], [F.desc("time")], ROW_BARS, "recency")
+    return _latest_lists(tails, versioned_bar("close", "features"))
 
 
-def rows_from_latest(codes: DataFrame, *kept: Column | str, rule: RiseRule = TEN_PERCENT) -> DataFrame:
+def rows_from_latest(
+    codes: DataFrame, *kept: Column | str, rule: RiseRule = TEN_PERCENT
+) -> DataFrame:
     """Scoring rows from ``latest`` lists. Older bars never stand in for a missing or bad one."""
     bars = [F.get("latest", place) for place in range(ROW_BARS)]
     slots = [bar["features"].alias(slot) for bar, slot in zip(bars, BAR_SLOTS)]
@@ -96,17 +95,6 @@ def month_end_scoring_rows(deliveries: DataFrame, rule: RiseRule = TEN_PERCENT)
     of new bars and its latest three, and these summaries are folded in order, so no delivery is
     repeated for the later months.
     """
-    as_of = F.last_day(F.greatest("time", utc_date(F.col("fetched_at"))))
-    versions = latest_per_key(deliveries.withColumn("as_of", as_of), [*BAR_KEY, "as_of"], BAR_VERSION)
-    previous_time = F.lag("time").over(Window.partitionBy("code").orderBy("time", "as_of"))
-    arrived = F.sort_array(F.collect_list(versioned_bar("close", "features")))
-    months = (
-        _with_sound_features(versions.withColumn("is_new", ~previous_time.eqNullSafe(F.col("time"))))
-        .groupBy("code", "as_of")
-        .agg(F.count_if("is_new").alias("bars"), last_elements(arrived, ROW_BARS).alias("latest"))
-        .groupBy("code")
-        .agg(F.sort_array(F.collect_list(F.struct("as_of", "bars", "latest"))).alias("months"))
-    )
 
     def with_next_month(known: Column, month: Column) -> Column:
         before = F.element_at(known, -1)
@@ -118,15 +106,22 @@ def month_end_scoring_rows(deliveries: DataFrame, rule: RiseRule = TEN_PERCENT)
         )
         return F.concat(known, F.array(state))
 
-    states = F.aggregate(F.slice("months", 2, F.size("months")), F.slice("months", 1, 1), with_next_month)
-    traded = months.select("code", F.inline(states)).where(
-        F.last_day(F.element_at("latest", -1)["time"]) == F.col("as_of")
+    months = F.sort_array(F.collect_list(F.struct("as_of", "bars", "latest")))
+    first, later = F.slice("months", 1, 1), F.slice("months", 2, F.size("months"))
+    traded = (
+        _monthly_arrivals(deliveries)
+        .groupBy("code")
+        .agg(months.alias("months"))
+        .select("code", F.inline(F.aggregate(later, first, with_next_month)))
+        .where(F.last_day(F.element_at("latest", -1)["time"]) == F.col("as_of"))
     )
     index = row_index(F.col("bars") - 1, F.col("code")).alias("index")
     return rows_from_latest(traded, "code", "as_of", index, rule=rule)
 
 
-def find_rejects(bars: DataFrame, rule: RiseRule = TEN_PERCENT, order_by: str = "time") -> DataFrame:
+def find_rejects(
+    bars: DataFrame, rule: RiseRule = TEN_PERCENT, order_by: str = "time"
+) -> DataFrame:
     """Every code, training row and scoring row that bad or too few bars cost, with the reason."""
     pos, defect = F.col("pos"), F.col("row_defect")
     trusted, whole_row = ~F.col("is_spoiled"), pos >= BARS_BEFORE_BASE
@@ -163,24 +158,24 @@ def stack_kinds(**kinds: DataFrame) -> DataFrame:
 
 
 def _slide(bars: DataFrame, rule: RiseRule, order_by: str) -> DataFrame:
-    """Each bar as the third of a row. All windows share one shuffle and one sort."""
+    """Each bar as the third of a row. All windows share one shuffle, one sort and one pass."""
     ordered = series(order_by)
     history = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     row = ordered.rowsBetween(-BARS_BEFORE_BASE, 0)
-    # Null for sound bars, so the maximum over a row is null, false or true by its worst bar.
-    has_null_feature = F.max(F.col("defect") == NULL_FEATURE).over(row)
-    slid = _with_features(bars).select(
-        "*",
-        *_three_bars(order_by),
-        F.bool_or("lacks_price").over(history).alias("is_spoiled"),
-        F.lead(order_by).over(ordered).isNull().alias("is_last"),
-        F.lead("time", rule.last_bar).over(ordered).alias("frame_end"),
-        has_null_feature.alias("has_null_feature"),
+    slid = with_labels(
+        _with_features(bars),
+        rule,
+        order_by,
+        is_spoiled=F.bool_or("lacks_price").over(history),
+        is_last=F.lead(order_by).over(ordered).isNull(),
+        frame_end=F.lead("time", rule.last_bar).over(ordered),
+        # Null for sound bars, so the maximum over a row is null, false or true by its worst bar.
+        has_null_feature=F.max(F.col("defect") == NULL_FEATURE).over(row),
+        **_three_bars(order_by),
     )
     worst = F.col("has_null_feature")
-    return with_labels(slid, rule, order_by).withColumn(
-        "row_defect", F.when(worst, NULL_FEATURE).when(~worst, NON_FINITE_FEATURE)
-    )
+    row_defect = F.when(worst, NULL_FEATURE).when(~worst, NON_FINITE_FEATURE)
+    return slid.withColumn("row_defect", row_defect)
 
 
 def _with_features(bars: DataFrame) -> DataFrame:
@@ -194,21 +189,43 @@ def _with_sound_features(bars: DataFrame) -> DataFrame:
     return _with_features(bars).withColumn("features", F.when(is_sound, F.col("features")))
 
 
-def _three_bars(order_by: str) -> list[Column]:
-    *earlier, third = BAR_SLOTS
-    lagged = [
-        F.lag("features", len(earlier) - place).over(series(order_by)).alias(slot)
-        for place, slot in enumerate(earlier)
-    ]
-    return [*lagged, F.col("features").alias(third)]
+def _three_bars(order_by: str) -> dict[str, Column]:
+    first, second = (F.lag("features", back).over(series(order_by)) for back in (2, 1))
+    return dict(zip(BAR_SLOTS, (first, second, F.col("features"))))
+
+
+def _series_tails(bars: DataFrame, order_by: str) -> DataFrame:
+    """The last three bars of each trusted code, numbered in one pass over its series."""
+    ordered = series(order_by)
+    history = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_in_tail = F.lead(order_by, ROW_BARS).over(ordered).isNull()
+    is_kept = is_in_tail & ~F.bool_or(has_null_price()).over(history)
+    return bars.withColumns({"pos": position(order_by), "is_kept": is_kept}).where("is_kept")
+
+
+def _numbered_tails(bars: DataFrame) -> DataFrame:
+    """The same for bars that have their ``pos`` already, of which only the tails are shuffled."""
+    spoiled = bars.where(has_null_price()).select("code").distinct()
+    tails = top_per_key(bars, ["code"], [F.desc("pos")], ROW_BARS, "recency")
+    return tails.join(spoiled, "code", "left_anti")
 
 
-def _latest_lists(bars: DataFrame, order_by: str, element: Column) -> DataFrame:
-    latest = top_per_key(bars, ["code"], [F.desc(order_by)], ROW_BARS, "recency")
+def _latest_lists(tails: DataFrame, element: Column) -> DataFrame:
+    latest = F.sort_array(F.collect_list(element)).alias("latest")
+    return _with_sound_features(tails).groupBy("code").agg(latest)
+
+
+def _monthly_arrivals(deliveries: DataFrame) -> DataFrame:
+    """Per code and month: how many ``bars`` first became known, and the ``latest`` delivered."""
+    as_of = F.last_day(F.greatest("time", utc_date(F.col("fetched_at"))))
+    versions = current_series(deliveries.withColumn("as_of", as_of), slot=["time", "as_of"])
+    previous_time = F.lag("time").over(Window.partitionBy("code").orderBy("time", "as_of"))
+    marked = versions.withColumn("is_new", ~previous_time.eqNullSafe(F.col("time")))
+    arrived = F.sort_array(F.collect_list(versioned_bar("close", "features")))
     return (
-        _with_sound_features(latest)
-        .groupBy("code")
-        .agg(F.sort_array(F.collect_list(element)).alias("latest"))
+        _with_sound_features(marked)
+        .groupBy("code", "as_of")
+        .agg(F.count_if("is_new").alias("bars"), last_elements(arrived, ROW_BARS).alias("latest"))
     )
 
 

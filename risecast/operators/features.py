@@ -28,7 +28,8 @@ def usable_rows(rows: DataFrame) -> DataFrame:
 def unusable_rows(**kinds: DataFrame) -> DataFrame:
     """The other rows of the named sets: ``kind``, ``index`` and ``reason``."""
     reasons = {
-        kind: rows.select("index", _row_defect(rows).alias("reason")) for kind, rows in kinds.items()
+        kind: rows.select("index", _row_defect(rows).alias("reason"))
+        for kind, rows in kinds.items()
     }
     return stack_kinds(**reasons).where(F.col("reason").isNotNull())
 

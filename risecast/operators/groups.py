@@ -1,11 +1,18 @@
-"""Ranking and joining by keys of which one may hold a large share of all rows."""
+"""Ranking, splitting and joining by keys of which one may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
+# A key with about this many rows, or more, is hot: its rows must not meet in one task.
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 1000
+# Hot keys are found by an estimate that sees this many rows of a key with HOT_KEY_ROWS.
+SIGHTINGS = 100
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def top_per_key(
@@ -26,10 +33,42 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return top_per_key(rows, keys, newest_first, 1, "version_rank").drop("version_rank")
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare a narrow lookup table, cheap enough to compute twice, for a join on a skewed key.
+def route_by_heat(
+    rows: DataFrame, key: str, hot: Step, cold: Step = lambda rows: rows
+) -> DataFrame:
+    """Send the rows of hot keys through ``hot`` and all others through ``cold``, and unite them.
 
-    If a count shows that it is small, it is broadcast and the other side is not shuffled at all.
-    Otherwise it gets a shuffle of its own, without which Spark would not split hot partitions.
+    Both steps must be right for any key. ``hot`` is the one that spreads a key over many tasks,
+    at the price of more shuffles, and it takes all rows if too many keys are hot to be named.
     """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup.hint("rebalance")
+    keys = _hottest(rows, F.col(key), MAX_HOT_KEYS + 1)
+    if not keys:
+        return cold(rows)
+    if len(keys) > MAX_HOT_KEYS or None in keys:
+        return hot(rows)
+    is_hot = F.col(key).isin(keys)
+    return cold(rows.where(~is_hot | F.col(key).isNull())).unionByName(hot(rows.where(is_hot)))
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join skewed rows to a narrow table with one row per key, cheap enough to compute twice.
+
+    If a count shows that the table is small, it is broadcast and the rows are not shuffled.
+    Otherwise only its entries for the hottest keys are, and the other rows take a shuffle join.
+    """
+    keys = list(keys)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), keys, how)
+    digest = F.xxhash64(*keys)
+    is_hot = digest.isin(_hottest(rows, digest, MAX_HOT_KEYS))
+    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return rows.where(~is_hot).join(lookup, keys, how).unionByName(hot)
+
+
+def _hottest(rows: DataFrame, key: Column, count: int) -> list:
+    """Up to ``count`` hot keys. The estimate picks a key's route and never changes a result."""
+    seen = rows.select(key.alias("key")).sample(min(1.0, SIGHTINGS / HOT_KEY_ROWS), seed=0)
+    hot = seen.groupBy("key").count().where(F.col("count") >= SIGHTINGS)
+    return [row.key for row in hot.orderBy(F.desc("count")).take(count)]

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from risecast.functions.numbers import nan_to_null, reaches
-from risecast.operators.bars import current_bars
+from risecast.operators.bars import newest_in_series, thin_hot_codes
 from risecast.operators.groups import top_per_key
 from risecast.rules import TEN_PERCENT, RiseRule
+from risecast.schemas import BAR_KEY, BAR_VERSION
 
 
 def with_later_bars(scores: DataFrame, deliveries: DataFrame, bar: Column, count: int) -> DataFrame:
@@ -16,19 +17,21 @@ def with_later_bars(scores: DataFrame, deliveries: DataFrame, bar: Column, count
     slotted into its code's series, where it sees the next bars through a window. Deliveries up to
     the earliest run date are filtered out at the scan.
     """
-    days = scores.select("code", "run_date").distinct()
-    earliest_run = scores.agg(F.min("run_date")).scalar()
-    bars = current_bars(deliveries.where(F.col("time") > earliest_run))
-    timeline = bars.select("code", F.col("time").alias("run_date"), bar.alias("bar")).unionByName(
-        days, allowMissingColumns=True
+    run_days = scores.select("code", F.col("run_date").alias("time")).distinct()
+    earliest_run = F.lit(scores.agg(F.min("run_date")).first()[0])
+    bars = thin_hot_codes(deliveries.where(F.col("time") > earliest_run))
+    timeline = bars.select(*BAR_KEY, *BAR_VERSION, bar.alias("bar")).unionByName(
+        run_days, allowMissingColumns=True
     )
+    slot = ["time", "is_run"]
     code = Window.partitionBy("code")
     next_bars = code.orderBy("bars_so_far").rangeBetween(1, count)
     outlooks = (
-        timeline.withColumn("bars_so_far", F.count("bar").over(code.orderBy("run_date")))
+        newest_in_series(timeline.withColumn("is_run", F.isnull("bar")), slot, BAR_VERSION)
+        .withColumn("bars_so_far", F.count("bar").over(code.orderBy(*slot)))
         .withColumn("later_bars", F.collect_list("bar").over(next_bars))
-        .where(F.col("bar").isNull())
-        .select("code", "run_date", "later_bars")
+        .where("is_run")
+        .select("code", F.col("time").alias("run_date"), "later_bars")
     )
     return scores.join(outlooks, ["code", "run_date"], "left").withColumn(
         "later_bars", F.coalesce("later_bars", F.array())
@@ -63,9 +66,12 @@ def judge(scores: DataFrame, rule: RiseRule = TEN_PERCENT) -> DataFrame:
     )
 
 
-def with_outcomes(scores: DataFrame, deliveries: DataFrame, rule: RiseRule = TEN_PERCENT) -> DataFrame:
+def with_outcomes(
+    scores: DataFrame, deliveries: DataFrame, rule: RiseRule = TEN_PERCENT
+) -> DataFrame:
     """Judge each score by the current bars after its run date."""
-    return judge(with_later_bars(scores, deliveries, F.struct("time", "close"), rule.last_bar), rule)
+    bar = F.struct("time", "close")
+    return judge(with_later_bars(scores, deliveries, bar, rule.last_bar), rule)
 
 
 def with_true_labels(

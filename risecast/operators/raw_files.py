@@ -5,20 +5,22 @@ from pyspark.sql import functions as F
 
 from risecast.functions.evaluation import computed_once
 from risecast.functions.payloads import file_bars
-from risecast.operators.groups import broadcast_if_small
+from risecast.operators.groups import join_lookup
 from risecast.operators.histories import unpack_bars
 from risecast.schemas import BAR_SLOTS, PRICES
 
 
 def scan_files(files: DataFrame) -> DataFrame:
     """One row per bar of every readable file in a code folder, in file order."""
-    return unpack_bars(_parsed(files.where(F.col("code").isNotNull())), "path", "code")
+    placed = files.where(F.col("code").isNotNull())
+    parsed = placed.withColumn("bars", computed_once(file_bars(F.col("content"))))
+    return unpack_bars(parsed, "path", "code")
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """One row per file: its ``bars`` and the ``reason`` to reject it, null if there is none.
 
-    Of several files for one code nobody can tell which is right, so all of them are rejected.
+    Of several files for one code nobody can tell which is right, so all are rejected unread.
     """
     crowded = (
         files.where(F.col("code").isNotNull())
@@ -36,10 +38,11 @@ def check_files(files: DataFrame) -> DataFrame:
         .when(F.col("first_bad_pos") >= 0, "null_price")
         .when(F.size("bars") < len(BAR_SLOTS), "too_short")
     )
+    is_alone = F.col("code").isNotNull() & F.col("files").isNull()
     return (
-        _parsed(files)
+        join_lookup(files, crowded, ["code"], "left")
+        .withColumn("bars", computed_once(F.when(is_alone, file_bars(F.col("content")))))
         .withColumn("first_bad_pos", (F.array_position(lacks_price, True) - 1).cast("int"))
-        .join(broadcast_if_small(crowded), "code", "left")
         .select("path", "code", "bars", "first_bad_pos", reason.alias("reason"))
     )
 
@@ -59,7 +62,3 @@ def rejected_files(checked: DataFrame) -> DataFrame:
 def accepted_bars(checked: DataFrame) -> DataFrame:
     """The bars of the checked files that were not rejected."""
     return unpack_bars(checked.where(F.col("reason").isNull()), "code")
-
-
-def _parsed(files: DataFrame) -> DataFrame:
-    return files.select("path", "code", computed_once(file_bars(F.col("content"))).alias("bars"))

@@ -5,31 +5,42 @@ from pyspark.sql import functions as F
 
 from risecast.functions.keys import published_code, whole_code
 from risecast.functions.numbers import nan_to_null
-from risecast.operators.groups import broadcast_if_small, top_per_key
+from risecast.operators.groups import join_lookup, top_per_key
 from risecast.schemas import RUN_KEY
 
 SCORE_KEY = (*RUN_KEY, "index")
 REPORT_LINE = "%s: buy at %s, sell at %s, probabilities %s, prediction %s"
 
 
-def final_scores(past_scores: DataFrame) -> DataFrame:
-    """The rows of each run's last attempt, each once, with the ``code`` from their index."""
-    last_attempts = past_scores.groupBy(*RUN_KEY).agg(F.max("attempt").alias("attempt"))
-    return (
-        past_scores.join(broadcast_if_small(last_attempts), [*RUN_KEY, "attempt"], "left_semi")
-        .drop("attempt")
-        .dropDuplicates(SCORE_KEY)
-        .withColumn("code", whole_code(F.col("index")))
+def last_attempts(past_scores: DataFrame) -> DataFrame:
+    """The rows of each run's last attempt, copies included.
+
+    Adds the ``code`` in their index, and ``p_rise``, which is null unless it lies within 0..1.
+    """
+    attempts = past_scores.groupBy(*RUN_KEY).agg(F.max("attempt").alias("attempt"))
+    rows = join_lookup(past_scores, attempts, [*RUN_KEY, "attempt"], "left_semi").drop("attempt")
+    p_rise = F.get("probability", 1)
+    return rows.withColumns(
+        {"code": whole_code(F.col("index")), "p_rise": F.when(p_rise.between(0, 1), p_rise)}
     )
 
 
+def final_scores(past_scores: DataFrame) -> DataFrame:
+    """The rows of ``last_attempts``, each once."""
+    return _without_copies(last_attempts(past_scores))
+
+
+def final_signals(past_scores: DataFrame) -> DataFrame:
+    """The signals among ``final_scores``. The other rows are left out before the shuffle."""
+    return _without_copies(last_attempts(past_scores).where(is_signal()))
+
+
 def is_signal() -> Column:
     return F.coalesce(nan_to_null(F.col("prediction")) > 0, F.lit(False))
 
 
-def with_p_rise(scores: DataFrame) -> DataFrame:
-    """The scores that state a probability of a rise within 0..1, with it as ``p_rise``."""
-    return scores.withColumn("p_rise", F.get("probability", 1)).where(F.col("p_rise").between(0, 1))
+def states_p_rise() -> Column:
+    return F.col("p_rise").isNotNull()
 
 
 def report_signals(scores: DataFrame) -> DataFrame:
@@ -48,10 +59,10 @@ def report_signals(scores: DataFrame) -> DataFrame:
     )
 
 
-def most_confident(scores: DataFrame, symbols: DataFrame, count: int = 20) -> DataFrame:
+def most_confident(signals: DataFrame, symbols: DataFrame, count: int = 20) -> DataFrame:
     """Each run's most confident signals, with the company's name if its symbol is listed."""
-    signals = with_p_rise(scores).where(is_signal())
-    top = top_per_key(signals, RUN_KEY, [F.desc("p_rise"), "index"], count, "place")
+    stated = signals.where(states_p_rise())
+    top = top_per_key(stated, RUN_KEY, [F.desc("p_rise"), "index"], count, "place")
     names = symbols.select(F.col("symbol").alias("code"), "name")
     return top.join(names, "code", "left").select(
         *RUN_KEY, "place", "index", "code", "name", "bid", "target", "p_rise"
@@ -59,10 +70,12 @@ def most_confident(scores: DataFrame, symbols: DataFrame, count: int = 20) -> Da
 
 
 def compare_models(scores: DataFrame) -> DataFrame:
-    """One row per day and signalled code: do all the models that scored it signal it?"""
+    """One row per day and signalled code: do all the models that scored it signal it?
+
+    Copies among the scores do not change the answer.
+    """
     votes = (
-        with_p_rise(scores)
-        .where(F.col("code").isNotNull())
+        scores.where(states_p_rise() & F.col("code").isNotNull())
         .groupBy("run_date", "code", "model")
         .agg(
             F.bool_or(is_signal()).alias("signals"),
@@ -80,3 +93,8 @@ def compare_models(scores: DataFrame) -> DataFrame:
     return tallies.where(signalling > 0).withColumn(
         "is_agreed", (signalling >= 2) & (signalling == F.col("models_scoring"))
     )
+
+
+def _without_copies(scores: DataFrame) -> DataFrame:
+    """``code`` follows from the index. Naming it as a key spares Spark a sort."""
+    return scores.dropDuplicates([*SCORE_KEY, "code"])

@@ -4,43 +4,51 @@ Nothing is judged here. Failed requests land too, with a null body, for the audi
 """
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from risecast.operators.listing import PAGE_SIZE, crawl_extents
+from risecast.functions.dates import utc_date
+from risecast.operators.histories import grade_responses, history_coverage
+from risecast.operators.listing import PAGE_SIZE, crawl_extents, listed_symbols
+from risecast.sources.files import Folder
 from risecast.sources.scratch import materialize
+from risecast.sources.tables import read_table, small_table
 from risecast.sources.vendor import Vendor, download, fill_url
 
 # A full history is asked for from this day on.
 HISTORY_BEGIN = datetime.date(1900, 1, 1)
+ANSWER = ("fetched_at", "body", "error")
 
 
-def land_listing(spark: SparkSession, vendor: Vendor, crawl_id: int, data_dir: str) -> DataFrame:
-    """Crawl the symbol list into ``listing_pages``, and return the new rows.
+def new_crawls(spark: SparkSession, boards: Sequence[str]) -> DataFrame:
+    """One row for each ``board``, with a ``crawl_id`` of its own."""
+    rows = small_table(spark, [(board,) for board in boards], "board string")
+    return rows.withColumn("crawl_id", F.xxhash64("board", F.lit(_now())))
 
-    The first page tells how many more there are; those are fetched in parallel.
+
+def land_listings(crawls: DataFrame, vendor: Vendor, data_dir: str) -> DataFrame:
+    """Crawl each board's symbol list into ``listing_pages``, and return the new rows.
+
+    The first pages tell how many more there are; those are then all fetched in parallel.
     """
+    url = fill_url(
+        vendor.listing_url, board=F.col("board"), page=F.col("page_no"), size=F.lit(PAGE_SIZE)
+    )
+    page_id = F.xxhash64("crawl_id", "page_no", "fetched_at").alias("page_id")
+
+    def fetch(wanted: DataFrame) -> DataFrame:
+        pages = download(wanted.select("crawl_id", "page_no", url.alias("url")), vendor)
+        return materialize(pages.select(page_id, "crawl_id", "page_no", *ANSWER), "fetched-pages")
 
-    def fetch(page_numbers: DataFrame) -> DataFrame:
-        url = fill_url(vendor.listing_url, page=F.col("page_no"), size=F.lit(PAGE_SIZE))
-        pages = download(page_numbers.withColumn("url", url), vendor).select(
-            F.xxhash64(F.lit(crawl_id), "page_no", "fetched_at").alias("page_id"),
-            F.lit(crawl_id).cast("long").alias("crawl_id"),
-            F.col("page_no").cast("int"),
-            "fetched_at",
-            "body",
-            "error",
-        )
-        return materialize(pages, "fetched-pages")
-
-    first = fetch(spark.range(1, 2, numPartitions=1).toDF("page_no"))
+    first = fetch(crawls.withColumn("page_no", F.lit(1)))
     others = (
-        crawl_extents(first)
+        crawls.join(crawl_extents(first), "crawl_id")
         .where(F.col("expected_pages") > 1)
-        .select(F.explode(F.sequence(F.lit(2), "expected_pages")).alias("page_no"))
+        .withColumn("page_no", F.explode(F.sequence(F.lit(2), F.col("expected_pages").cast("int"))))
     )
-    return _land(first.unionByName(fetch(others)), f"{data_dir}/listing_pages.parquet")
+    return _land(first.unionByName(fetch(others)), data_dir, "listing_pages")
 
 
 def land_histories(
@@ -50,15 +58,32 @@ def land_histories(
     url = fill_url(
         vendor.history_url,
         symbol=F.col("symbol"),
-        begin=F.lit(HISTORY_BEGIN.isoformat()),
-        end=F.lit((until or datetime.date.today()).isoformat()),
+        begin=F.lit(HISTORY_BEGIN),
+        end=F.lit(until or datetime.date.today()),
     )
     responses = download(symbols.select("symbol", url.alias("url")), vendor).select(
-        F.xxhash64("symbol", "fetched_at").alias("fetch_id"), "symbol", "fetched_at", "body", "error"
+        F.xxhash64("symbol", "fetched_at").alias("fetch_id"), "symbol", *ANSWER
     )
-    return _land(materialize(responses, "fetched-histories"), f"{data_dir}/history_responses.parquet")
+    return _land(materialize(responses, "fetched-histories"), data_dir, "history_responses")
 
 
-def _land(rows: DataFrame, table: str) -> DataFrame:
-    rows.write.mode("append").parquet(table)
+def symbols_to_fetch(
+    spark: SparkSession, data_dir: str, since: datetime.date | None = None
+) -> DataFrame:
+    """The symbols listed since a UTC day (default: today) that have no usable history as new."""
+    is_recent = utc_date(F.col("fetched_at")) >= (since or _now().date())
+    symbols = listed_symbols(read_table(spark, data_dir, "listing_pages").where(is_recent))
+    if not Folder(spark, data_dir).has("history_responses.parquet"):
+        return symbols
+    grades = grade_responses(read_table(spark, data_dir, "history_responses").where(is_recent))
+    coverage = history_coverage(symbols, grades)
+    return coverage.where(F.col("status").isin("missing", "failed")).select("symbol")
+
+
+def _land(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
+    rows.write.mode("append").parquet(f"{data_dir}/{table}.parquet")
     return rows
+
+
+def _now() -> datetime.datetime:
+    return datetime.datetime.now(datetime.timezone.utc)

@@ -1,14 +1,22 @@
 """Keep the bar store and the training set up to date without building them again."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from risecast.operators.bars import current_bars, on_days_of, overlay
-from risecast.operators.datasets import training_rows
-from risecast.operators.groups import broadcast_if_small
+from risecast.functions.features import has_null_price
+from risecast.operators.bars import (
+    current_bars,
+    current_series,
+    on_days_of,
+    overlay,
+    thin_hot_codes,
+)
+from risecast.operators.datasets import dated_training_rows
+from risecast.operators.groups import join_lookup
 from risecast.rules import TEN_PERCENT, RiseRule
 from risecast.schemas import BAR_KEY, BAR_SLOTS, BAR_VERSION, DELIVERIES, TRAINING_ROWS
 from risecast.sources.keyed_table import DELETED, KeyedTable
+from risecast.sources.scratch import materialize
 
 
 class BarStore:
@@ -26,9 +34,9 @@ class BarStore:
         """
         commit = F.lit(self.table.last_commit() + 1)
         version = F.struct(*BAR_VERSION)
-        stored = on_days_of(self.read(), deliveries, "time").select(
-            *BAR_KEY, version.alias("stored_version"), "inserted_in"
-        )
+        stored = self.read().select(*BAR_KEY, version.alias("stored_version"), "inserted_in")
+        if self.table.last_commit():
+            stored = on_days_of(stored, deliveries, "time")
         self.table.commit(
             current_bars(deliveries)
             .join(stored, list(BAR_KEY), "left")
@@ -55,46 +63,68 @@ class TrainingStore:
 
     def __init__(self, spark: SparkSession, path: str, rule: RiseRule = TEN_PERCENT) -> None:
         self.rule = rule
-        self.table = KeyedTable(spark, f"{path}/rows", TRAINING_ROWS, ["index"], sort_by=["code"])
+        schema = f"{TRAINING_ROWS}, frame_end date"
+        self.table = KeyedTable(spark, f"{path}/rows", schema, ["index"], sort_by=["code"])
 
     def create(self, deliveries: DataFrame) -> None:
         """Fill a new store from all the bars."""
         if self.table.last_commit():
             raise ValueError("the training store exists already; refresh it instead")
-        self.table.commit(training_rows(current_bars(deliveries), self.rule))
+        self.table.commit(dated_training_rows(current_series(deliveries), self.rule).drop("time"))
 
     def refresh(self, deliveries: DataFrame, updates: DataFrame) -> DataFrame:
         """Apply ``updates`` on top of the ``deliveries`` stored so far, and report what differs.
 
-        A late bar renumbers the rest of its code and a null price voids all of it, so the updated
-        codes are rebuilt whole. Other codes are not touched, and equal rows are not written.
+        Only the updated codes are rebuilt. Of their rows, only those within reach of an update
+        are compared, and only those that differ are written.
         """
-        codes = broadcast_if_small(updates.select("code").distinct())
-        bars = overlay(deliveries.join(codes, "code", "left_semi"), updates)
-        before = self.read().join(codes, "code", "left_semi").select(*_compared("old"))
-        after = training_rows(bars, self.rule).select(*_compared("new"))
+        reach = materialize(_reach(deliveries, updates), "updated-codes")
+        touched = thin_hot_codes(join_lookup(deliveries, reach, ["code"], "left_semi"))
+        rebuilt = dated_training_rows(overlay(touched, updates), self.rule)
 
         old, new = F.col("old"), F.col("new")
-        kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+        kind = (
+            F.when(old.isNull(), "added")
+            .when(new.isNull(), "removed")
+            .when(old.dropFields("frame_end") != new.dropFields("frame_end"), "changed")
+        )
         changes = self.table.commit(
-            after.join(before, ["code", "index"], "full")
+            _within(reach, rebuilt, "new")
+            .join(_within(reach, self.table.read(), "old"), ["index", "code"], "full")
             .where(~old.eqNullSafe(new))
-            .select(
-                "index",
-                "code",
-                "new.*",
-                new.isNull().alias(DELETED),
-                kind.alias("change_kind"),
-                old["label"].alias("old_label"),
-            )
+            .withColumns({DELETED: new.isNull(), "change_kind": kind, "old_label": old["label"]})
+            .select("index", "code", "new.*", DELETED, "change_kind", "old_label")
         )
-        return changes.select(
+        return changes.where(F.col("change_kind").isNotNull()).select(
             "index", "code", "change_kind", "old_label", F.col("label").alias("new_label")
         )
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-
-def _compared(name: str) -> list[Column | str]:
-    return ["index", "code", F.struct(*BAR_SLOTS, "label").alias(name)]
+        return self.table.read().drop("frame_end")
+
+
+def _reach(deliveries: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per updated code, the day ``since`` which its bars may differ.
+
+    It is null for a code that was ever delivered with a null price: one such bar voids all the
+    code's rows, and its repair brings them all back.
+    """
+    doubtful = (
+        deliveries.unionByName(updates)
+        .where(has_null_price())
+        .select("code", F.lit(True).alias("is_doubtful"))
+        .distinct()
+    )
+    return (
+        updates.groupBy("code")
+        .agg(F.min("time").alias("since"))
+        .join(doubtful, "code", "left")
+        .select("code", F.when(F.isnull("is_doubtful"), F.col("since")).alias("since"))
+    )
+
+
+def _within(reach: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """The rows whose frame had not ended before ``since``, with their content as one column."""
+    had_ended = F.coalesce(F.col("frame_end") < F.col("since"), F.lit(False))
+    content = F.struct(*BAR_SLOTS, "label", "frame_end").alias(name)
+    return join_lookup(rows, reach, ["code"]).where(~had_ended).select("index", "code", content)

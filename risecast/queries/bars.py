@@ -8,6 +8,7 @@ from risecast.functions.keys import row_index
 from risecast.operators import bars
 from risecast.plans.stores import BarStore
 from risecast.queries.histories import VALUE_LIST
+from risecast.queries.inputs import read_series
 from risecast.schemas import BAR_KEY, BAR_VALUES
 from risecast.sources.scratch import scratch_folder
 from risecast.sources.tables import read_table
@@ -36,11 +37,9 @@ FEATURES_OF_BAR = """[
 
 def bar_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's current bars, numbered in order of time: what all later work starts from."""
-    current = bars.current_bars(read_table(spark, data_dir, "daily_bars"))
+    numbered = read_series(spark, data_dir).withColumn("pos", bars.position())
     index = row_index(F.col("pos"), F.col("code")).alias("index")
-    return current.withColumn("pos", bars.position()).select(
-        "code", "pos", index, "time", "bar_id", *BAR_VALUES, "volume"
-    )
+    return numbered.select("code", "pos", index, "time", "bar_id", *BAR_VALUES, "volume")
 
 
 BAR_SERIES_SQL = f"""
@@ -72,7 +71,8 @@ def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATEST_BARS_SQL = f"""
     SELECT code, (n - pos)::INT AS recency, time, {VALUE_LIST},
-        CASE WHEN count(close) OVER same_code = 3 THEN sum(close) OVER same_code / 3 END AS mean_close
+        CASE WHEN count(close) OVER same_code = 3 THEN sum(close) OVER same_code / 3
+        END AS mean_close
     FROM ({STORED_SERIES}) WHERE n - pos <= 3 WINDOW same_code AS (PARTITION BY code)
 """
 
@@ -120,7 +120,8 @@ TRADING_GAPS_SQL = f"""
     SELECT a.code, a.time AS before_time, b.time AS after_time, count(*)::INT AS missed_days,
         (b.time - a.time)::INT AS calendar_days
     FROM series a JOIN series b ON b.code = a.code AND b.pos = a.pos + 1
-    JOIN (SELECT DISTINCT time FROM daily_bars) market ON market.time > a.time AND market.time < b.time
+    JOIN (SELECT DISTINCT time FROM daily_bars) market
+        ON market.time > a.time AND market.time < b.time
     GROUP BY ALL
 """
 
@@ -139,7 +140,8 @@ def bar_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 BAR_STORE_UPSERT_SQL = f"""
     SELECT code, time, bar_id, {VALUE_LIST}, volume,
         CASE WHEN is_stored THEN 'kept'
-            WHEN EXISTS (FROM daily_bars d WHERE d.code = u.code AND d.time = u.time) THEN 'replaced'
+            WHEN EXISTS (FROM daily_bars d WHERE d.code = u.code AND d.time = u.time)
+                THEN 'replaced'
             ELSE 'inserted' END AS outcome
     FROM ({UPDATED_SERIES}) u
 """

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from risecast.operators.bars import current_bars
 from risecast.operators.datasets import flatten, month_end_scoring_rows, stack_kinds
 from risecast.plans import datasets
 from risecast.plans.outputs import Outputs
 from risecast.plans.stores import TrainingStore
 from risecast.queries.bars import FEATURES_OF_BAR, STORED_SERIES, UPDATED_SERIES
+from risecast.queries.inputs import read_series
 from risecast.queries.raw_files import RAW_FILE_CTES
 from risecast.schemas import FEATURES, NESTED_FEATURES
 from risecast.sources import dataset_json
@@ -54,7 +54,7 @@ CANDIDATE_CTES = f"""
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the labelled training set from the bar store, and show it flat."""
-    bars = current_bars(read_table(spark, data_dir, "daily_bars"))
+    bars = read_series(spark, data_dir)
     return flatten(datasets.write_training_set(bars, Outputs(scratch_folder(spark, "datasets"))))
 
 
@@ -67,7 +67,7 @@ TRAINING_SET_SQL = f"""
 
 def scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store each code's scoring row from the bar store, and show it flat."""
-    bars = current_bars(read_table(spark, data_dir, "daily_bars"))
+    bars = read_series(spark, data_dir)
     return flatten(datasets.write_scoring_set(bars, Outputs(scratch_folder(spark, "datasets"))))
 
 
@@ -80,7 +80,7 @@ SCORING_SET_SQL = f"""
 
 def dataset_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and show the codes and rows that the two sets lose to bad bars."""
-    bars = current_bars(read_table(spark, data_dir, "daily_bars"))
+    bars = read_series(spark, data_dir)
     return datasets.write_bar_rejects(bars, Outputs(scratch_folder(spark, "datasets")))
 
 
@@ -101,7 +101,8 @@ def build_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs(scratch_folder(spark, "datasets"))
     datasets.build_from_raw_files(read_raw_files(spark, data_dir), outputs)
     training = datasets.read_training_set(spark, outputs)
-    return flatten(stack_kinds(training=training, scoring=datasets.read_scoring_set(spark, outputs)))
+    scoring = datasets.read_scoring_set(spark, outputs)
+    return flatten(stack_kinds(training=training, scoring=scoring))
 
 
 BUILD_DATASETS_SQL = f"""
@@ -174,8 +175,9 @@ def dataset_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand both nested sets over as JSON folders, and load them as the flat SQL views."""
     outputs = Outputs(scratch_folder(spark, "dataset-json"))
     training = read_table(spark, data_dir, "training_rows")
+    scoring = read_table(spark, data_dir, "scoring_rows")
     dataset_json.write_training_json(training, outputs.training_set)
-    dataset_json.write_scoring_json(read_table(spark, data_dir, "scoring_rows"), outputs.scoring_set)
+    dataset_json.write_scoring_json(scoring, outputs.scoring_set)
     dataset_json.register_views(
         dataset_json.read_training_json(spark, outputs.training_set),
         dataset_json.read_scoring_json(spark, outputs.scoring_set),

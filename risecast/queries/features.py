@@ -7,12 +7,15 @@ from risecast.operators.datasets import stack_kinds
 from risecast.plans.outputs import Outputs
 from risecast.plans.training import write_row_rejects
 from risecast.queries.datasets import ALL_FINITE, NESTED_ROWS_CTE
+from risecast.queries.inputs import read_usable_training
 from risecast.schemas import FEATURES
 from risecast.sources.scratch import scratch_folder
 from risecast.sources.tables import read_table
 
 USABLE_ROW_CTES = f"""{NESTED_ROWS_CTE},
-    usable_rows AS (FROM nested_rows WHERE {ALL_FINITE} AND (kind = 'scoring' OR label IN (0, 1)))"""
+    usable_rows AS (
+        FROM nested_rows WHERE {ALL_FINITE} AND (kind = 'scoring' OR label IN (0, 1))
+    )"""
 # In a select list over ``features``: one row per feature.
 FEATURE_AND_VALUE = f"unnest({list(FEATURES)}) AS feature, unnest(features) AS value"
 
@@ -23,7 +26,9 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     scoring = read_table(spark, data_dir, "scoring_rows")
     outputs = Outputs(scratch_folder(spark, "row-rejects"))
     write_row_rejects(outputs, training=training, scoring=scoring)
-    rows = stack_kinds(training=features.usable_rows(training), scoring=features.usable_rows(scoring))
+    rows = stack_kinds(
+        training=features.usable_rows(training), scoring=features.usable_rows(scoring)
+    )
     return features.assemble(rows).select("kind", "index", "features", "label", "bid", "target")
 
 
@@ -35,7 +40,7 @@ FEATURE_VECTORS_SQL = f"""
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance, and whether numbering labels by frequency would swap the classes."""
-    return features.label_frequencies(_usable_training(spark, data_dir))
+    return features.label_frequencies(read_usable_training(spark, data_dir))
 
 
 LABEL_INDEX_SQL = f"""
@@ -72,7 +77,7 @@ FEATURE_PROFILE_SQL = f"""
 
 def pattern_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which three-day patterns most often came before a ten percent rise."""
-    return features.pattern_rates(_usable_training(spark, data_dir))
+    return features.pattern_rates(read_usable_training(spark, data_dir))
 
 
 PATTERN_HIT_RATES_SQL = f"""
@@ -88,13 +93,9 @@ PATTERN_HIT_RATES_SQL = f"""
 
 def feature_split_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boundaries of the 32 equally filled bins per feature, on which trees can split."""
-    return features.split_boundaries(_usable_training(spark, data_dir))
+    return features.split_boundaries(read_usable_training(spark, data_dir))
 
 
 def feature_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each feature has, and whether it counts as categorical."""
-    return features.estimate_cardinalities(_usable_training(spark, data_dir))
-
-
-def _usable_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.usable_rows(read_table(spark, data_dir, "training_rows"))
+    return features.estimate_cardinalities(read_usable_training(spark, data_dir))

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from risecast.operators import labels
-from risecast.operators.bars import current_bars
 from risecast.queries.bars import STORED_SERIES
-from risecast.sources.tables import read_table
+from risecast.queries.inputs import read_series
 
 # Over a table ``series``: each bar with the first bar from two ahead that is a tenth higher.
 HITS_CTE = """
@@ -22,7 +21,7 @@ HITS_CTE = """
 
 def forward_target_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the close rose by a tenth within the forward frame of each three-bar position."""
-    return labels.forward_labels(current_bars(read_table(spark, data_dir, "daily_bars")))
+    return labels.forward_labels(read_series(spark, data_dir))
 
 
 FORWARD_TARGET_LABELS_SQL = f"""
@@ -36,7 +35,7 @@ FORWARD_TARGET_LABELS_SQL = f"""
 
 def mean_close_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels against the mean of a position's three closes, beside the standard ones."""
-    return labels.mean_base_labels(current_bars(read_table(spark, data_dir, "daily_bars")))
+    return labels.mean_base_labels(read_series(spark, data_dir))
 
 
 MEAN_CLOSE_LABELS_SQL = f"""
@@ -59,14 +58,15 @@ MEAN_CLOSE_LABELS_SQL = f"""
 
 def label_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the share of positive labels depends on the required rise and the frame's length."""
-    return labels.sweep_rules(current_bars(read_table(spark, data_dir, "daily_bars")))
+    return labels.sweep_rules(read_series(spark, data_dir))
 
 
 LABEL_PARAMETER_SWEEP_SQL = f"""
     WITH series AS ({STORED_SERIES}),
     rules AS (
         SELECT *, unnest([5, 10, 20]) AS horizon
-        FROM (VALUES (5, 1.05::DOUBLE), (10, 1.1::DOUBLE), (20, 1.2::DOUBLE)) r(rise_percent, factor)
+        FROM (VALUES (5, 1.05::DOUBLE), (10, 1.1::DOUBLE), (20, 1.2::DOUBLE))
+            AS rises(rise_percent, factor)
     ),
     judged AS (
         SELECT rise_percent, horizon, base.pos, base.pos + 1 + horizon >= base.n AS is_cut,
@@ -86,7 +86,7 @@ LABEL_PARAMETER_SWEEP_SQL = f"""
 
 def label_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of positive labels by month, and how far cut-off frames pull it down."""
-    return labels.monthly_label_rates(current_bars(read_table(spark, data_dir, "daily_bars")))
+    return labels.monthly_label_rates(read_series(spark, data_dir))
 
 
 LABEL_RATE_BY_MONTH_SQL = f"""
@@ -101,7 +101,7 @@ LABEL_RATE_BY_MONTH_SQL = f"""
 
 def bars_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each bar's ten percent target took, however long: is the frame long enough?"""
-    return labels.waits_for_target(current_bars(read_table(spark, data_dir, "daily_bars")))
+    return labels.waits_for_target(read_series(spark, data_dir))
 
 
 BARS_TO_TARGET_SQL = f"""
@@ -114,4 +114,4 @@ BARS_TO_TARGET_SQL = f"""
 
 def forward_gain_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large the best gain within the frame is, by month: is ten percent a fair target?"""
-    return labels.monthly_gain_quantiles(current_bars(read_table(spark, data_dir, "daily_bars")))
+    return labels.monthly_gain_quantiles(read_series(spark, data_dir))

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from risecast.learning import inspection, tuning, validation
 from risecast.learning.examples import training_examples, with_vectors
 from risecast.learning.models import Boosted, Forest, score
-from risecast.operators.bars import current_bars
 from risecast.operators.datasets import dated_training_rows, scorable_positions
 from risecast.plans.outputs import Outputs
 from risecast.plans.training import fit_and_save, fit_and_score
+from risecast.queries.inputs import read_series
 from risecast.sources.scratch import scratch_folder
 from risecast.sources.tables import read_table, replace_table
 
@@ -25,14 +25,12 @@ def boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the forest's size and depth, refit the winner, and show every candidate's error."""
-    with training_examples(read_table(spark, data_dir, "training_rows")) as examples:
-        return tuning.tune_forest(examples).report
+    return tuning.tune_forest(_examples(spark, data_dir)).report
 
 
 def boosted_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune the boosted trees' depth and length, refit the winner, and show every candidate's AUC."""
-    with training_examples(read_table(spark, data_dir, "training_rows")) as examples:
-        return tuning.tune_boosted(examples).report
+    """Tune the boosted trees' depth and length, refit the winner, and show each one's AUC."""
+    return tuning.tune_boosted(_examples(spark, data_dir)).report
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,31 +40,32 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter scored by a forest fitted on its past alone, as it would have been used."""
-    bars = current_bars(read_table(spark, data_dir, "daily_bars"))
-    return validation.score_walking_forward(dated_training_rows(bars))
+    return validation.score_walking_forward(dated_training_rows(read_series(spark, data_dir)))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the 24 features a forest of 50 trees relies on."""
-    with training_examples(read_table(spark, data_dir, "training_rows")) as examples:
-        return inspection.feature_importances(examples)
+    return inspection.feature_importances(_examples(spark, data_dir))
 
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss after each of 20 boosted trees, to see how many are worth growing."""
-    with training_examples(read_table(spark, data_dir, "training_rows")) as examples:
-        return inspection.loss_curve(examples)
+    return inspection.loss_curve(_examples(spark, data_dir))
 
 
 def saved_model_history_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a forest, load it, and store its score for every three-bar position of the bar store."""
     outputs = Outputs(scratch_folder(spark, "history-scores"))
     fit_and_save(Forest(), read_table(spark, data_dir, "training_rows"), outputs)
-    positions = scorable_positions(current_bars(read_table(spark, data_dir, "daily_bars")))
+    positions = scorable_positions(read_series(spark, data_dir))
     scores = score(Forest.load(outputs.model), with_vectors(positions))
     return replace_table(scores.drop("probability"), outputs.scores)
 
 
+def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training_examples(read_table(spark, data_dir, "training_rows"))
+
+
 def _untuned_scores(settings: Forest | Boosted, spark: SparkSession, data_dir: str) -> DataFrame:
     scores = fit_and_score(
         settings,

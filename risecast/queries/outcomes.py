@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from risecast.operators import metrics, outcomes
-from risecast.operators.signals import SCORE_KEY, final_scores, is_signal, with_p_rise
+from risecast.operators.signals import SCORE_KEY, final_scores, states_p_rise
 from risecast.queries.bars import STORED_SERIES
+from risecast.queries.inputs import read_signals
 from risecast.queries.signals import SCORES_CTE
 from risecast.schemas import RUN_KEY
 from risecast.sources.tables import read_table
@@ -90,7 +91,7 @@ MODEL_RMSE_SQL = f"""
 
 def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model's past probabilities ranked the real rises: the exact ROC AUC."""
-    return metrics.roc_auc(with_p_rise(_labelled_scores(spark, data_dir)), ["model"])
+    return metrics.roc_auc(_labelled_scores(spark, data_dir).where(states_p_rise()), ["model"])
 
 
 MODEL_AUC_SQL = f"""
@@ -100,7 +101,8 @@ MODEL_AUC_SQL = f"""
             + (count(*) OVER (PARTITION BY model, p) - 1) / 2 AS mid_rank
         FROM outcomes WHERE end_time IS NOT NULL AND p IS NOT NULL
     )
-    SELECT model, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
+    SELECT model, count(*) FILTER (label = 1) AS positives,
+        count(*) FILTER (label = 0) AS negatives,
         (sum(mid_rank * label) - positives * (positives + 1) / 2)
             / nullif(positives * negatives, 0) AS auc
     FROM ranked GROUP BY model
@@ -109,7 +111,7 @@ MODEL_AUC_SQL = f"""
 
 def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's stated probabilities, in ten bands, against the share of targets reached."""
-    return metrics.calibration(with_p_rise(_labelled_scores(spark, data_dir)), ["model"])
+    return metrics.calibration(_labelled_scores(spark, data_dir).where(states_p_rise()), ["model"])
 
 
 MODEL_CALIBRATION_SQL = f"""
@@ -122,11 +124,11 @@ MODEL_CALIBRATION_SQL = f"""
 
 def model_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC curve at 1,000 points, for choosing a probability threshold."""
-    return metrics.roc_curve(with_p_rise(_labelled_scores(spark, data_dir)), ["model"])
+    return metrics.roc_curve(_labelled_scores(spark, data_dir).where(states_p_rise()), ["model"])
 
 
 def _judged_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    signals = final_scores(read_table(spark, data_dir, "past_scores")).where(is_signal())
+    signals = read_signals(spark, data_dir)
     return outcomes.with_outcomes(signals, read_table(spark, data_dir, "daily_bars"))
 
 

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from risecast.operators import raw_files
-from risecast.operators.bars import current_bars
 from risecast.plans.datasets import write_file_rejects
 from risecast.plans.outputs import Outputs
 from risecast.queries.bars import STORED_SERIES
 from risecast.queries.histories import JSON_VALUE_LIST, VALUE_LIST
+from risecast.queries.inputs import read_series
 from risecast.sources.raw_folder import read_raw_files, read_raw_folder, write_raw_folder
 from risecast.sources.scratch import scratch_folder
-from risecast.sources.tables import read_table
 
 RAW_FILE_CTES = rf"""
     files AS (
@@ -74,7 +73,7 @@ RAW_FILE_REJECTS_SQL = f"""
 def raw_folder_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current bars as a raw folder, one history file per code, and read it back."""
     folder = f"{scratch_folder(spark, 'export')}/raw_data"
-    write_raw_folder(current_bars(read_table(spark, data_dir, "daily_bars")), folder)
+    write_raw_folder(read_series(spark, data_dir), folder)
     return raw_files.scan_files(read_raw_folder(spark, folder)).drop("path")
 
 

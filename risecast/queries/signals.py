@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from risecast.operators import signals
 from risecast.plans.outputs import Outputs
+from risecast.queries.inputs import read_signals
 from risecast.queries.listing import SYMBOL_LIST_SQL, symbol_list
 from risecast.sources.results import read_results, write_results
 from risecast.sources.scratch import scratch_folder
@@ -19,9 +20,8 @@ SCORES_CTE = """
 
 
 def signal_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's predicted rises with their buy and sell prices, as the texts that are published."""
-    scores = signals.final_scores(read_table(spark, data_dir, "past_scores"))
-    return signals.report_signals(scores).select(
+    """Each run's predicted rises with their buy and sell prices, as they are published."""
+    return signals.report_signals(read_signals(spark, data_dir)).select(
         *signals.SCORE_KEY, "code", "bid_price", "target", "prob", "prediction", "line"
     )
 
@@ -44,7 +44,8 @@ SIGNAL_REPORT_SQL = f"""
 def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one JSON result per model and run date, and show the entries read back."""
     results = Outputs(scratch_folder(spark, "results")).results
-    write_results(signals.final_scores(read_table(spark, data_dir, "past_scores")), results)
+    past_scores = read_table(spark, data_dir, "past_scores")
+    write_results(signals.final_signals(past_scores), results, runs=past_scores)
     return read_results(spark, results)
 
 
@@ -58,8 +59,7 @@ PUBLISH_RESULTS_SQL = f"""
 
 def top_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's 20 most confident signals, with company names."""
-    scores = signals.final_scores(read_table(spark, data_dir, "past_scores"))
-    return signals.most_confident(scores, symbol_list(spark, data_dir))
+    return signals.most_confident(read_signals(spark, data_dir), symbol_list(spark, data_dir))
 
 
 TOP_SIGNALS_SQL = f"""
@@ -74,7 +74,7 @@ TOP_SIGNALS_SQL = f"""
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the models agree on each code that one of them signalled on a day."""
-    return signals.compare_models(signals.final_scores(read_table(spark, data_dir, "past_scores")))
+    return signals.compare_models(signals.last_attempts(read_table(spark, data_dir, "past_scores")))
 
 
 MODEL_AGREEMENT_SQL = f"""

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from risecast.learning.models import Boosted
 from risecast.operators.datasets import flatten
-from risecast.operators.signals import final_scores, is_signal
 from risecast.plans.outputs import Outputs
 from risecast.plans.stores import BarStore
 from risecast.plans.training import fit_and_save
 from risecast.queries.bars import FEATURES_OF_BAR, STORED_SERIES, UPDATED_SERIES
 from risecast.queries.datasets import ALL_FINITE, FLAT_FEATURE_LIST
 from risecast.queries.histories import RESPONSE_CTES, VALUE_LIST
+from risecast.queries.inputs import read_signals
 from risecast.queries.labels import HITS_CTE
 from risecast.queries.outcomes import OUTCOME_CTES
 from risecast.schemas import BAR_KEY, BAR_VALUES, BAR_VERSION, PRICES
@@ -101,8 +101,7 @@ STREAM_DELIVERY_COUNTS_SQL = """
 def stream_target_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published signals that a stream of bar updates carries over their target."""
     alerts = TargetAlerts(spark, scratch_folder(spark, "alerts"))
-    signals = final_scores(read_table(spark, data_dir, "past_scores")).where(is_signal())
-    alerts.watch(signals, read_table(spark, data_dir, "daily_bars"))
+    alerts.watch(read_signals(spark, data_dir), read_table(spark, data_dir, "daily_bars"))
     return catch_up(_deliveries(spark, data_dir, "bar_updates", "close"), alerts)
 
 

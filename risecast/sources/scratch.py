@@ -14,7 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder in the cluster's shared folder. It is removed when the application ends."""
+    """Make a new folder in the cluster's shared folder, which goes when the application ends."""
     name = f"risecast-{purpose}-{uuid.uuid4().hex}"
     return Folder(spark, shared_folder(spark)).make_temporary(name)
 
@@ -35,6 +35,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return replace_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but every partition is kept as it is, in its order."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors during a block. Lost parts are computed again."""

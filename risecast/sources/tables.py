@@ -1,16 +1,20 @@
 """Parquet tables: the inputs of a data folder, and outputs that are refreshed whole."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from risecast.concurrency import side_by_side
 from risecast.schemas import INPUT_TABLES
+from risecast.sources.files import Folder
 
 # Tables of JSON texts, which take far longer to parse than to read, and their unique columns.
 PAYLOAD_KEYS = {"listing_pages": "page_id", "history_responses": "fetch_id", "raw_files": "path"}
+BYTES_PER_BATCH = 256 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,21 +31,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Read the same table as a stream that also picks up the files that land in it later."""
+    """Read the same table as a stream that also picks up the files that land in it later.
+
+    A backlog is worked off in batches, so a stop loses at most one of them.
+    """
+    if not Folder(spark, data_dir).has(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir}/{name}.parquet")
     reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows, or none, as a table whose size Spark knows and that needs no Python worker."""
     declared = StructType.fromDDL(schema)
     records = [dict(zip(declared.names, row)) for row in rows]
-    table = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+    arrow_table = pa.Table.from_pylist(records, to_arrow_schema(declared))
+    table = spark.createDataFrame(arrow_table, declared)
     return table if rows else table.limit(0)
 
 
@@ -54,3 +63,9 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the whole content of the Parquet table at ``path``, and read it back."""
     replacing(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_tables(tables: Mapping[str, DataFrame]) -> None:
+    """Replace the tables at several paths, side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    side_by_side(spark, [partial(replace_table, rows, path) for path, rows in tables.items()])

@@ -20,9 +20,9 @@ Transport = Callable[[str], bytes]
 class Vendor:
     """Where the vendor answers, and how hard it may be pressed.
 
-    ``listing_url`` may hold ``{page}`` and ``{size}``; ``history_url`` may hold ``{symbol}``,
-    ``{begin}`` and ``{end}``. Each connection first visits ``session_url``, if there is one, and
-    keeps its cookies. A ``transport`` takes the place of plain HTTP.
+    ``listing_url`` may hold ``{board}``, ``{page}`` and ``{size}``; ``history_url`` may hold
+    ``{symbol}``, ``{begin}`` and ``{end}``. Each connection first visits ``session_url``, if there
+    is one, and keeps its cookies. A ``transport`` takes the place of plain HTTP.
     """
 
     listing_url: str

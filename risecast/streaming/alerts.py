@@ -58,4 +58,5 @@ class TargetAlerts:
 
     def _with_alerts(self, signals: DataFrame) -> DataFrame:
         hit_close = F.when(F.col("status") == "hit", F.col("exit_close")).alias("hit_close")
-        return judge(signals, self.rule).select(*SIGNAL_COLUMNS, "later_bars", "hit_time", hit_close)
+        judged = judge(signals, self.rule)
+        return judged.select(*SIGNAL_COLUMNS, "later_bars", "hit_time", hit_close)

@@ -24,8 +24,8 @@ class Store(Protocol):
 
 def resumable(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that runs a batch every ``interval``, or without one ends when it has caught up."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def follow(stream: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:

@@ -29,8 +29,8 @@ def start_scoring(
         ("rejects", "parquet", unusable_rows(scoring=rows)),
     ]
     return [
-        resumable(stream, f"{path}/checkpoint/{name}", interval).start(f"{path}/{name}", file_format)
-        for name, file_format, stream in outputs
+        resumable(stream, f"{path}/checkpoint/{name}", interval).start(f"{path}/{name}", sink)
+        for name, sink, stream in outputs
     ]
 
 

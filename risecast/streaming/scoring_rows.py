@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from risecast.functions.bar_lists import last_elements, merge_bar_lists
 from risecast.operators.bars import current_bars
-from risecast.operators.datasets import LATEST_BAR, ROW_BARS, latest_versioned_bars, rows_from_latest
+from risecast.operators.datasets import (
+    LATEST_BAR,
+    ROW_BARS,
+    latest_versioned_bars,
+    rows_from_latest,
+)
 from risecast.rules import TEN_PERCENT, RiseRule
 from risecast.sources.keyed_table import KeyedTable
 
