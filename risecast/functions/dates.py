@@ -14,7 +14,8 @@ VENDOR_TIME = (
 ISO_DATE = rf"\A{_YEAR}-\d\d-\d\d\z"
 
 SECONDS_PER_HOUR = 3600
-SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+HOURS_PER_DAY = 24
+SECONDS_PER_DAY = HOURS_PER_DAY * SECONDS_PER_HOUR
 
 
 def vendor_date(text: Column) -> Column:
@@ -36,6 +37,6 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_hour(instant: Column) -> Column:
-    second_of_day = F.pmod(F.unix_seconds(instant), F.lit(SECONDS_PER_DAY))
-    return F.floor(second_of_day / SECONDS_PER_HOUR).cast("int")
+def unix_hour(instant: Column) -> Column:
+    """The number of the instant's UTC clock hour, counted from the start of 1970."""
+    return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)

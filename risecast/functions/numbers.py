@@ -11,6 +11,11 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
+def is_real_price(value: Column) -> Column:
+    """Whether something could be bought at this price: finite and above zero."""
+    return is_finite(value) & (value > 0)
+
+
 def nan_to_null(value: Column) -> Column:
     """Hide NaN from comparisons and from ``max``, where it would beat every number."""
     return F.nanvl(value, F.lit(None))

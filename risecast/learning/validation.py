@@ -10,8 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from risecast.concurrency import side_by_side
-from risecast.learning.examples import SEED, NoTrainingRows, deal, training_examples
+from risecast.learning.examples import SEED, NoTrainingRows, deal, run_fits, training_examples
 from risecast.learning.models import Boosted, Forest, score
 from risecast.learning.tuning import FOLDS
 from risecast.sources.scratch import checkpointed
@@ -32,7 +31,7 @@ def score_out_of_fold(
     def score_fold(fold: int) -> DataFrame:
         return score(settings.fit(split.without(fold), seed), split.only(fold))
 
-    scores = side_by_side(training.sparkSession, [partial(score_fold, fold) for fold in folds])
+    scores = run_fits(split.rows, [partial(score_fold, fold) for fold in folds])
     return reduce(DataFrame.unionByName, scores).select(
         "index", "code", "label", F.col("part").alias("fold"), "p_rise", "prediction"
     )
@@ -57,7 +56,7 @@ def score_walking_forward(
         model = settings.fit(examples.where(F.col("frame_end") < start), seed)
         return score(model, examples.where(F.col("quarter_start") == start))
 
-    scores = side_by_side(spark, [partial(score_quarter, start) for start in quarters])
+    scores = run_fits(examples, [partial(score_quarter, start) for start in quarters])
     return reduce(DataFrame.unionByName, scores).select(*no_scores.columns)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from risecast.functions.dates import utc_date
-from risecast.operators.groups import latest_per_key, route_by_heat, top_per_key
+from risecast.operators.groups import join_lookup, latest_per_key, route_by_heat
 from risecast.rules import TEN_PERCENT, RiseRule
 from risecast.schemas import BAR_KEY, BAR_SLOTS, BAR_VERSION
 
@@ -67,9 +67,19 @@ def position(order_by: str = "time") -> Column:
     return F.row_number().over(series(order_by)) - 1
 
 
+def whole_series(order_by: str = "time") -> WindowSpec:
+    """All bars of each code, as a frame that is computed in the same pass as ``series``."""
+    return series(order_by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def recency() -> Column:
+    """A bar's place from the end of its code's series, from 1."""
+    return (F.count("*").over(whole_series()) - position()).cast("int")
+
+
 def latest_with_mean_close(bars: DataFrame, count: int = len(BAR_SLOTS)) -> DataFrame:
     """Each code's latest bars by ``recency``, and their mean close if none is missing."""
-    latest = top_per_key(bars, ["code"], [F.desc("time")], count, "recency")
+    latest = bars.withColumn("recency", recency()).where(F.col("recency") <= count)
     code = Window.partitionBy("code")
     mean_close = F.when(F.count("close").over(code) == count, F.avg("close").over(code))
     return latest.withColumn("mean_close", mean_close)
@@ -134,15 +144,15 @@ def find_gaps(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def on_days_of(rows: DataFrame, arrivals: DataFrame, day: str) -> DataFrame:
-    """The rows whose ``day`` occurs among the arrivals.
+def reach_of(deliveries: DataFrame) -> DataFrame:
+    """Per code the earliest day delivered, ``since`` which its series may have changed."""
+    return deliveries.groupBy("code").agg(F.min("time").alias("since"))
 
-    The days, at most one calendar of them, become a literal filter. Unlike a join it reaches the
-    Parquet scan, so that a small batch reads only its own days of a large table.
-    """
-    days = sorted(row[day] for row in arrivals.select(day).distinct().collect())
-    literals = ", ".join(f"DATE '{date.isoformat()}'" for date in days)
-    return rows.where(f"{day} IN ({literals})" if days else "false")
+
+def within_reach(rows: DataFrame, reach: DataFrame) -> DataFrame:
+    """The rows of the reached codes, without those whose ``frame_end`` lies before ``since``."""
+    had_ended = F.coalesce(F.col("frame_end") < F.col("since"), F.lit(False))
+    return join_lookup(rows, reach, ["code"]).where(~had_ended).drop("since")
 
 
 def _audited(deliveries: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from risecast.functions.features import (
     has_null_price,
 )
 from risecast.functions.keys import row_index
-from risecast.operators.bars import current_series, position, series
+from risecast.operators.bars import current_series, position, recency, series, whole_series
 from risecast.operators.groups import top_per_key
 from risecast.operators.labels import BARS_BEFORE_BASE, is_labelled, with_labels
 from risecast.rules import TEN_PERCENT, RiseRule
@@ -67,7 +67,7 @@ def scoring_rows(
     bars: DataFrame, rule: RiseRule = TEN_PERCENT, order_by: str = "time"
 ) -> DataFrame:
     """One row per code from its latest three bars, with the prices to buy and to sell at."""
-    tails = _numbered_tails(bars) if order_by == "pos" else _series_tails(bars, order_by)
+    tails = _numbered_tails(bars) if order_by == "pos" else _series_tails(bars)
     latest = _latest_lists(tails, F.struct("pos", "close", "features"))
     index = row_index(F.element_at("latest", -1)["pos"], F.col("code")).alias("index")
     return rows_from_latest(latest, index, "code", rule=rule)
@@ -75,7 +75,7 @@ def scoring_rows(
 
 def latest_versioned_bars(bars: DataFrame) -> DataFrame:
     """One row per code with its ``latest`` three bars, in a form that later bars can update."""
-    tails = top_per_key(bars, ["code"], [F.desc("time")], ROW_BARS, "recency")
+    tails = bars.withColumn("recency", recency()).where(F.col("recency") <= ROW_BARS)
     return _latest_lists(tails, versioned_bar("close", "features"))
 
 
@@ -160,13 +160,12 @@ def stack_kinds(**kinds: DataFrame) -> DataFrame:
 def _slide(bars: DataFrame, rule: RiseRule, order_by: str) -> DataFrame:
     """Each bar as the third of a row. All windows share one shuffle, one sort and one pass."""
     ordered = series(order_by)
-    history = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     row = ordered.rowsBetween(-BARS_BEFORE_BASE, 0)
     slid = with_labels(
         _with_features(bars),
         rule,
         order_by,
-        is_spoiled=F.bool_or("lacks_price").over(history),
+        is_spoiled=F.bool_or("lacks_price").over(whole_series(order_by)),
         is_last=F.lead(order_by).over(ordered).isNull(),
         frame_end=F.lead("time", rule.last_bar).over(ordered),
         # Null for sound bars, so the maximum over a row is null, false or true by its worst bar.
@@ -194,13 +193,10 @@ def _three_bars(order_by: str) -> dict[str, Column]:
     return dict(zip(BAR_SLOTS, (first, second, F.col("features"))))
 
 
-def _series_tails(bars: DataFrame, order_by: str) -> DataFrame:
+def _series_tails(bars: DataFrame) -> DataFrame:
     """The last three bars of each trusted code, numbered in one pass over its series."""
-    ordered = series(order_by)
-    history = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_in_tail = F.lead(order_by, ROW_BARS).over(ordered).isNull()
-    is_kept = is_in_tail & ~F.bool_or(has_null_price()).over(history)
-    return bars.withColumns({"pos": position(order_by), "is_kept": is_kept}).where("is_kept")
+    is_kept = (recency() <= ROW_BARS) & ~F.bool_or(has_null_price()).over(whole_series())
+    return bars.withColumns({"pos": position(), "is_kept": is_kept}).where("is_kept")
 
 
 def _numbered_tails(bars: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_FILTER_VALUES = 1000
 # A key with about this many rows, or more, is hot: its rows must not meet in one task.
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1000
@@ -67,6 +68,31 @@ def join_lookup(
     return rows.where(~is_hot).join(lookup, keys, how).unionByName(hot)
 
 
+def narrow_to_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out the rows whose key the batch lacks, if its keys are few enough to broadcast.
+
+    An outer join of a small batch to a large table then does not shuffle all of the table.
+    """
+    wanted = batch.select(*keys).distinct()
+    if wanted.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
+def narrow_to_periods(rows: DataFrame, batch: DataFrame, period: str) -> DataFrame:
+    """Leave out the rows of the days or hours that the batch lacks, if it has only a few.
+
+    They become a literal filter. Unlike a join it reaches the Parquet scan, so that a small batch
+    reads only its own part of a large table.
+    """
+    found = batch.select(period).distinct().take(MAX_FILTER_VALUES + 1)
+    if len(found) > MAX_FILTER_VALUES:
+        return rows
+    data_type = batch.schema[period].dataType.simpleString()
+    literals = ", ".join(f"CAST('{row[period]}' AS {data_type})" for row in found)
+    return rows.where(f"{period} IN ({literals})" if found else "false")
+
+
 def _hottest(rows: DataFrame, key: Column, count: int) -> list:
     """Up to ``count`` hot keys. The estimate picks a key's route and never changes a result."""
     seen = rows.select(key.alias("key")).sample(min(1.0, SIGHTINGS / HOT_KEY_ROWS), seed=0)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from risecast.functions.numbers import nan_to_null, reaches
+from risecast.functions.numbers import is_real_price, nan_to_null, reaches
 from risecast.operators.bars import newest_in_series, thin_hot_codes
 from risecast.operators.groups import top_per_key
 from risecast.rules import TEN_PERCENT, RiseRule
@@ -105,3 +105,23 @@ def actionable_signals(outcomes: DataFrame) -> DataFrame:
     return holders.select(*holder, F.posexplode(taken).alias("earlier", "signal")).select(
         *holder, (F.col("earlier") + 1).alias("turn"), "signal.*"
     )
+
+
+def trade_returns(trades: DataFrame) -> DataFrame:
+    """Per model and month of buying: what the ``actionable_signals`` earned, before costs.
+
+    A hit rate hides how much the misses lose. A trade has a return once it has ended, if it was
+    bought and sold at real prices.
+    """
+    bid, exit_close, status = F.col("bid"), F.col("exit_close"), F.col("status")
+    gain = F.when(is_real_price(bid) & is_real_price(exit_close), F.try_divide(exit_close, bid) - 1)
+    return trades.groupBy("model", F.trunc("run_date", "month").alias("month_start")).agg(
+        F.count("*").alias("trades"),
+        F.count_if(status == "hit").alias("hits"),
+        F.count_if(status == "open").alias("still_open"),
+        F.count(gain).alias("priced"),
+        F.count_if(gain < 0).alias("losses"),
+        F.avg(gain).alias("mean_return"),
+        F.min(gain).alias("worst_return"),
+        F.avg(F.datediff("exit_time", "run_date")).alias("mean_days_held"),
+    )

@@ -7,12 +7,13 @@ from risecast.functions.features import has_null_price
 from risecast.operators.bars import (
     current_bars,
     current_series,
-    on_days_of,
     overlay,
+    reach_of,
     thin_hot_codes,
+    within_reach,
 )
 from risecast.operators.datasets import dated_training_rows
-from risecast.operators.groups import join_lookup
+from risecast.operators.groups import join_lookup, narrow_to_keys, narrow_to_periods
 from risecast.rules import TEN_PERCENT, RiseRule
 from risecast.schemas import BAR_KEY, BAR_SLOTS, BAR_VERSION, DELIVERIES, TRAINING_ROWS
 from risecast.sources.keyed_table import DELETED, KeyedTable
@@ -36,7 +37,8 @@ class BarStore:
         version = F.struct(*BAR_VERSION)
         stored = self.read().select(*BAR_KEY, version.alias("stored_version"), "inserted_in")
         if self.table.last_commit():
-            stored = on_days_of(stored, deliveries, "time")
+            stored = narrow_to_periods(stored, deliveries, "time")
+            stored = narrow_to_keys(stored, deliveries, BAR_KEY)
         self.table.commit(
             current_bars(deliveries)
             .join(stored, list(BAR_KEY), "left")
@@ -89,8 +91,8 @@ class TrainingStore:
             .when(old.dropFields("frame_end") != new.dropFields("frame_end"), "changed")
         )
         changes = self.table.commit(
-            _within(reach, rebuilt, "new")
-            .join(_within(reach, self.table.read(), "old"), ["index", "code"], "full")
+            _compared(rebuilt, reach, "new")
+            .join(_compared(self.table.read(), reach, "old"), ["index", "code"], "full")
             .where(~old.eqNullSafe(new))
             .withColumns({DELETED: new.isNull(), "change_kind": kind, "old_label": old["label"]})
             .select("index", "code", "new.*", DELETED, "change_kind", "old_label")
@@ -116,15 +118,12 @@ def _reach(deliveries: DataFrame, updates: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        updates.groupBy("code")
-        .agg(F.min("time").alias("since"))
+        reach_of(updates)
         .join(doubtful, "code", "left")
         .select("code", F.when(F.isnull("is_doubtful"), F.col("since")).alias("since"))
     )
 
 
-def _within(reach: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    """The rows whose frame had not ended before ``since``, with their content as one column."""
-    had_ended = F.coalesce(F.col("frame_end") < F.col("since"), F.lit(False))
+def _compared(rows: DataFrame, reach: DataFrame, name: str) -> DataFrame:
     content = F.struct(*BAR_SLOTS, "label", "frame_end").alias(name)
-    return join_lookup(rows, reach, ["code"]).where(~had_ended).select("index", "code", content)
+    return within_reach(rows, reach).select("index", "code", content)

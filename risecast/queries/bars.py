@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from risecast.functions.features import bar_features
 from risecast.functions.keys import row_index
-from risecast.operators import bars
+from risecast.operators import bars, quality
 from risecast.plans.stores import BarStore
 from risecast.queries.histories import VALUE_LIST
 from risecast.queries.inputs import read_series
@@ -63,10 +63,8 @@ HISTORY_LENGTH_SQL = """
 
 def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's latest three bars and the mean of their closes."""
-    current = bars.current_bars(read_table(spark, data_dir, "daily_bars"))
-    return bars.latest_with_mean_close(current).select(
-        "code", "recency", "time", *BAR_VALUES, "mean_close"
-    )
+    latest = bars.latest_with_mean_close(read_series(spark, data_dir))
+    return latest.select("code", "recency", "time", *BAR_VALUES, "mean_close")
 
 
 LATEST_BARS_SQL = f"""
@@ -110,6 +108,35 @@ BAR_DELIVERY_AUDIT_SQL = """
 """
 
 
+def bar_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which codes feed the models impossible prices, or indicators that do not fit the prices."""
+    return quality.audit_values(read_series(spark, data_dir))
+
+
+BAR_VALUE_AUDIT_SQL = f"""
+    WITH series AS ({STORED_SERIES}),
+    judged AS (
+        SELECT b.code, b.time,
+            [price FOR price IN [b.open, b.high, b.low, b.close] IF isfinite(price)] AS prices,
+            list_min(prices) <= 0 AS is_non_positive,
+            (isfinite(b.high) AND b.high < list_max(prices))
+                OR (isfinite(b.low) AND b.low > list_min(prices)) AS is_out_of_range,
+            abs(b.chg - (b.close - a.close)) AS chg_gap,
+            abs(b.macd - 2 * (b.dif - b.dea)) AS macd_gap,
+            isfinite(chg_gap) AND chg_gap > 0.015 AS has_wrong_chg,
+            isfinite(macd_gap) AND macd_gap > 0.025 AS has_wrong_macd
+        FROM series b LEFT JOIN series a ON a.code = b.code AND a.pos = b.pos - 1
+    )
+    SELECT code, count(*) AS bars, count(*) FILTER (is_non_positive) AS non_positive,
+        count(*) FILTER (is_out_of_range) AS out_of_range,
+        count(*) FILTER (has_wrong_chg) AS wrong_chg,
+        count(*) FILTER (has_wrong_macd) AS wrong_macd,
+        max(time) FILTER (is_non_positive OR is_out_of_range OR has_wrong_chg OR has_wrong_macd)
+            AS last_fault_time
+    FROM judged GROUP BY code
+"""
+
+
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspensions and lost bars: neighbours in a series that are really market days apart."""
     return bars.find_gaps(read_table(spark, data_dir, "daily_bars"))

@@ -72,6 +72,25 @@ NON_OVERLAPPING_SIGNALS_SQL = f"""
 """
 
 
+def signal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a holder would have earned by following each model, month by month."""
+    return outcomes.trade_returns(non_overlapping_signals(spark, data_dir))
+
+
+SIGNAL_RETURNS_SQL = f"""
+    SELECT model, date_trunc('month', run_date)::DATE AS month_start, count(*) AS trades,
+        count(*) FILTER (status = 'hit') AS hits, count(*) FILTER (status = 'open') AS still_open,
+        count(gain) AS priced, count(*) FILTER (gain < 0) AS losses, avg(gain) AS mean_return,
+        min(gain) AS worst_return, avg(exit_time - run_date) AS mean_days_held
+    FROM (
+        SELECT *, CASE WHEN isfinite(bid + exit_close) AND least(bid, exit_close) > 0
+            THEN exit_close / bid - 1 END AS gain
+        FROM ({NON_OVERLAPPING_SIGNALS_SQL})
+    )
+    GROUP BY model, month_start
+"""
+
+
 def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past run's confusion counts, and the error measure by which forests are chosen."""
     return metrics.confusion(_labelled_scores(spark, data_dir), RUN_KEY)

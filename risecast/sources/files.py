@@ -31,6 +31,10 @@ class Folder:
         """The bytes in a file, or in all the files below a folder."""
         return self._files.getContentSummary(self._locate(name)).getLength()
 
+    def files_in(self, name: str) -> int:
+        """How many files lie below a folder. A file counts as one."""
+        return self._files.getContentSummary(self._locate(name)).getFileCount()
+
     def read_text(self, name: str) -> str:
         """The content of a small file, empty if it is missing."""
         if not self.has(name):

@@ -18,16 +18,9 @@ BYTES_PER_BATCH = 256 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
-
-    A table of JSON texts with fewer files than there are cores is spread over the cores, so that
-    parsing keeps them all busy. Larger tables are read as they lie.
-    """
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     rows = spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if name in PAYLOAD_KEYS and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, PAYLOAD_KEYS[name])
-    return rows
+    return _spread(rows, data_dir, name)
 
 
 def stream_table(
@@ -42,7 +35,8 @@ def stream_table(
     reader = spark.readStream.schema(INPUT_TABLES[name])
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    rows = reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    return _spread(rows, data_dir, name)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -69,3 +63,12 @@ def replace_tables(tables: Mapping[str, DataFrame]) -> None:
     """Replace the tables at several paths, side by side."""
     spark = next(iter(tables.values())).sparkSession
     side_by_side(spark, [partial(replace_table, rows, path) for path, rows in tables.items()])
+
+
+def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal JSON texts that lie in too few files out to all cores. Other tables stay as they are."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if name in PAYLOAD_KEYS and Folder(spark, data_dir).files_in(f"{name}.parquet") < cores:
+        return rows.repartition(cores, PAYLOAD_KEYS[name])
+    return rows

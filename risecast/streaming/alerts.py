@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from risecast.functions.bar_lists import VERSIONED_BAR_FIELDS, merge_bar_lists, versioned_bar
+from risecast.operators.bars import reach_of, within_reach
 from risecast.operators.outcomes import judge, with_later_bars
 from risecast.operators.signals import SCORE_KEY
 from risecast.rules import TEN_PERCENT, RiseRule
@@ -40,10 +41,13 @@ class TargetAlerts:
         self.table.commit(watched.where(F.col("hit_time").isNull()))
 
     def update(self, deliveries: DataFrame) -> None:
-        watched = self.table.read().select(*SIGNAL_COLUMNS, F.col("later_bars").alias("known"))
+        """Merge the deliveries into the signals whose frame they can still change."""
+        frame_end = F.get("later_bars", self.rule.last_bar - 1)["time"].alias("frame_end")
+        known = F.col("later_bars").alias("known")
+        watched = self.table.read().select(*SIGNAL_COLUMNS, known, frame_end)
         merged = merge_bar_lists(F.col("known"), F.col("later_bars"))
         changed = (
-            self._with_later_bars(watched, deliveries)
+            self._with_later_bars(within_reach(watched, reach_of(deliveries)), deliveries)
             .withColumn("later_bars", F.slice(merged, 1, self.rule.last_bar))
             .where(F.col("later_bars") != F.col("known"))
         )

@@ -3,49 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from risecast.functions.dates import utc_date, utc_hour
+from risecast.functions.dates import HOURS_PER_DAY, unix_hour, utc_date
 from risecast.functions.features import has_null_price
-from risecast.operators.bars import on_days_of
+from risecast.operators.groups import narrow_to_periods
 from risecast.sources.keyed_table import KeyedTable
 
-HOUR_KEY = ("fetch_day", "fetch_hour")
-DELIVERY_KEY = ("fetch_day", "bar_id")
-SEEN = (
-    "fetch_day date, fetch_hour int, bar_id bigint, code string, is_late boolean, "
-    "lacks_price boolean"
-)
-COUNTS = (
-    "fetch_day date, fetch_hour int, deliveries bigint, codes bigint, late bigint, "
-    "null_prices bigint"
-)
+SEEN = "unix_hour bigint, bar_id bigint, code string, is_late boolean, lacks_price boolean"
+COUNTS = "unix_hour bigint, deliveries bigint, codes bigint, late bigint, null_prices bigint"
 
 
 class FeedMonitor:
     """Exact counts per UTC hour of fetching.
 
     A copy of a delivery can arrive at any time, and distinct codes do not add up across batches.
-    So a narrow record of each delivery is kept, and the days that a batch touches are recounted.
+    So a narrow record of each delivery is kept, and the hours that a batch touches are recounted.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self.seen = KeyedTable(spark, f"{path}/deliveries", SEEN, DELIVERY_KEY)
-        self.counts = KeyedTable(spark, f"{path}/hours", COUNTS, HOUR_KEY)
+        self.seen = KeyedTable(spark, f"{path}/deliveries", SEEN, ["unix_hour", "bar_id"])
+        self.counts = KeyedTable(spark, f"{path}/hours", COUNTS, ["unix_hour"])
 
     def update(self, deliveries: DataFrame) -> None:
-        fetch_day = utc_date(F.col("fetched_at"))
+        """Record the deliveries, and replace the counts of their hours."""
+        fetched_at = F.col("fetched_at")
         records = deliveries.select(
-            fetch_day.alias("fetch_day"),
-            utc_hour(F.col("fetched_at")).alias("fetch_hour"),
+            unix_hour(fetched_at).alias("unix_hour"),
             "bar_id",
             "code",
-            (F.col("time") < fetch_day).alias("is_late"),
+            (F.col("time") < utc_date(fetched_at)).alias("is_late"),
             has_null_price().alias("lacks_price"),
         )
         arrived = self.seen.commit(records.distinct())
         self.counts.commit(
-            on_days_of(self.seen.read(), arrived, "fetch_day")
-            .groupBy(*HOUR_KEY)
+            narrow_to_periods(self.seen.read(), arrived, "unix_hour")
+            .groupBy("unix_hour")
             .agg(
                 F.count("*").alias("deliveries"),
                 F.count_distinct("code").alias("codes"),
@@ -55,4 +47,13 @@ class FeedMonitor:
         )
 
     def read(self) -> DataFrame:
-        return self.counts.read()
+        """One row per hour with a delivery, named by ``fetch_day`` and ``fetch_hour``."""
+        hour = F.col("unix_hour")
+        return self.counts.read().select(
+            F.date_from_unix_date(F.floor(hour / HOURS_PER_DAY).cast("int")).alias("fetch_day"),
+            F.pmod(hour, F.lit(HOURS_PER_DAY)).cast("int").alias("fetch_hour"),
+            "deliveries",
+            "codes",
+            "late",
+            "null_prices",
+        )

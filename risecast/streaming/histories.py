@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from risecast.operators import histories
+from risecast.operators.groups import narrow_to_keys
 from risecast.schemas import VENDOR_BAR
 from risecast.sources.keyed_table import KeyedTable
 from risecast.sources.scratch import cached
@@ -25,11 +26,13 @@ class LiveHistories:
         self.rejects = KeyedTable(spark, f"{path}/rejects", REJECTS, ["fetch_id"])
 
     def update(self, responses: DataFrame) -> None:
-        responses = responses.repartition("fetch_id")
+        """Set the unusable responses aside, and store those newer than their symbol's history."""
         version = F.struct(*histories.RESPONSE_VERSION)
         stored = self.table.read().select(
             F.col("code").alias("symbol"), version.alias("stored_version")
         )
+        if self.table.last_commit():
+            stored = narrow_to_keys(stored, responses, ["symbol"])
         with cached(histories.grade_responses(responses)) as grades:
             self.rejects.commit(histories.unusable_responses(grades))
             newer = (

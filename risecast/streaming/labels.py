@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from risecast.operators.bars import overlay, position, series
+from risecast.operators.bars import overlay, position, reach_of, series, within_reach
 from risecast.operators.labels import BARS_BEFORE_BASE, at_first_hit
 from risecast.rules import TEN_PERCENT, RiseRule
 from risecast.schemas import BAR_KEY, BAR_VERSION
@@ -31,6 +31,7 @@ class LiveLabels:
         )
 
     def update(self, deliveries: DataFrame) -> None:
+        """Merge the deliveries into the tails that they reach, and label those again."""
         arrived = deliveries.select(*BAR_KEY, *BAR_VERSION, "close")
         ordered = series()
         # A tail starts with an unchanged stored bar, or else with the code's very first bar.
@@ -58,13 +59,8 @@ class LiveLabels:
 
     def _affected_tails(self, arrived: DataFrame) -> DataFrame:
         """The batch's earliest day prunes the scan; each code's own earliest day does the rest."""
-        frame_end = F.col("frame_end")
-        earliest = arrived.agg(F.min("time")).scalar()
-        codes = arrived.groupBy("code").agg(F.min("time").alias("since"))
-        return (
-            self.table.read()
-            .where(frame_end.isNull() | (frame_end >= earliest))
-            .join(codes, "code")
-            .where(frame_end.isNull() | (frame_end >= F.col("since")))
-            .drop("since")
-        )
+        if not self.table.last_commit():
+            return self.table.read()
+        earliest = F.lit(arrived.agg(F.min("time")).first()[0])
+        recent = self.table.read().where(F.isnull("frame_end") | (F.col("frame_end") >= earliest))
+        return within_reach(recent, reach_of(arrived))

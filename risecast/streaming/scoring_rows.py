@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from risecast.functions.bar_lists import last_elements, merge_bar_lists
-from risecast.operators.bars import current_bars
+from risecast.operators.bars import current_series
 from risecast.operators.datasets import (
     LATEST_BAR,
     ROW_BARS,
     latest_versioned_bars,
     rows_from_latest,
 )
+from risecast.operators.groups import narrow_to_keys
 from risecast.rules import TEN_PERCENT, RiseRule
 from risecast.sources.keyed_table import KeyedTable
 
@@ -29,11 +30,14 @@ class LiveScoringRows:
         self.table = KeyedTable(spark, f"{path}/latest_bars", schema, ["code"])
 
     def update(self, deliveries: DataFrame) -> None:
+        """Store the codes whose latest three bars the deliveries change."""
         stored = self.table.read().withColumnRenamed("latest", "known")
+        if self.table.last_commit():
+            stored = narrow_to_keys(stored, deliveries, ["code"])
         known, arrived = F.col("known"), F.col("latest")
         merged = last_elements(merge_bar_lists(known, arrived), ROW_BARS)
         self.table.commit(
-            latest_versioned_bars(current_bars(deliveries))
+            latest_versioned_bars(current_series(deliveries))
             .join(stored, "code", "left")
             .withColumn("latest", F.when(known.isNull(), arrived).otherwise(merged))
             .where(~F.col("latest").eqNullSafe(known))

@@ -80,7 +80,8 @@ def test_utc_days_and_hours_ignore_the_session_zone(spark):
     before_1970 = datetime.datetime(1969, 12, 31, 23, 59, 59, 500, datetime.timezone.utc)
     instants = [instant(0, 0), instant(0, 23.999), before_1970]
     check(spark, dates.utc_date, {moment: moment.date() for moment in instants}, "timestamp")
-    check(spark, dates.utc_hour, {moment: moment.hour for moment in instants}, "timestamp")
+    hours = {moment: moment.timestamp() // 3600 for moment in instants}
+    check(spark, dates.unix_hour, hours, "timestamp")
 
 
 def test_codes_in_an_index(spark):

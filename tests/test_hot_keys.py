@@ -65,6 +65,19 @@ def test_a_polled_code_is_thinned_to_one_row_a_day(spark):
     assert sorted(column(bars.current_series(rows), "bar_id")) == [297, 298, 299, 901]
 
 
+def test_a_table_is_narrowed_to_a_small_batch_and_left_whole_for_a_large_one(spark, monkeypatch):
+    rows, batch = keyed(spark, {"a": 1, "b": 1, "c": 1}), keyed(spark, {"a": 1, "b": 1})
+
+    def kept():
+        by_keys = groups.narrow_to_keys(rows, batch, ["key"])
+        return by_keys.count(), groups.narrow_to_periods(rows, batch, "id").count()
+
+    assert kept() == (2, 2)
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(groups, "MAX_FILTER_VALUES", 1)
+    assert kept() == (3, 3)
+
+
 def test_running_totals_carry_over_the_slices_of_a_long_key(spark):
     rows = keyed(spark, {"a": 3, "long": 500, "z": 1})
     totals = with_running_totals(rows, ["key"], F.desc("id"), {"total": "id"})
@@ -85,6 +98,7 @@ def test_previous_values_carry_over_the_slices_of_a_long_key(spark):
 @pytest.mark.parametrize(
     "operator",
     [
+        bars.latest_with_mean_close,
         datasets.training_rows,
         datasets.scoring_rows,
         datasets.find_rejects,

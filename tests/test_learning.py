@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from risecast.learning import inspection, tuning, validation
 from risecast.learning.examples import NoTrainingRows, deal, training_examples, with_vectors
-from risecast.learning.models import Boosted, Forest, score, score_stages
+from risecast.learning.models import Boosted, Forest, score, score_first_trees
 from risecast.queries import models
 from risecast.queries.labels import forward_target_labels
 from risecast.queries.streams import stream_model_scoring
@@ -87,9 +87,9 @@ def test_splits_follow_their_weights_and_keep_a_key_together(planted):
 
 
 def test_the_first_trees_of_a_long_boosting_fit_are_a_shorter_fit(planted):
-    staged = score_stages(Boosted(depth=2, rounds=4).fit(planted), planted, [2, 4])
+    staged = score_first_trees(Boosted(depth=2, rounds=4).fit(planted), planted, 2)
     shorter = score(Boosted(depth=2, rounds=2).fit(planted), planted)
-    assert column(staged.where("rounds = 2"), "p_rise") == pytest.approx(column(shorter, "p_rise"))
+    assert column(staged, "p_rise") == pytest.approx(column(shorter, "p_rise"))
 
 
 def test_tuning_picks_the_candidate_that_can_learn(planted):
