@@ -6,22 +6,27 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from risecast.learning.models import Boosted, Forest
 from risecast.operators.listing import listed_symbols
+from risecast.operators.signals import report_signals
 from risecast.plans import datasets, landing, training
 from risecast.plans.daily import STAGES, DailyRun
 from risecast.plans.outputs import Outputs
 from risecast.plans.stores import BarStore
 from risecast.queries.catalog import QUERIES
+from risecast.queries.inputs import read_signals
 from risecast.rules import TEN_PERCENT, RiseRule
 from risecast.session import build_session
 from risecast.sources import dataset_json
 from risecast.sources.raw_folder import read_raw_files
 from risecast.sources.tables import stream_table
 from risecast.sources.vendor import Vendor
+from risecast.streaming.alerts import TargetAlerts
 from risecast.streaming.feed_monitor import FeedMonitor
 from risecast.streaming.histories import LiveHistories
 from risecast.streaming.labels import LiveLabels
-from risecast.streaming.runner import follow
+from risecast.streaming.runner import await_all, follow
+from risecast.streaming.scoring import start_scoring
 from risecast.streaming.scoring_rows import LiveScoringRows
 
 # Each store that ``follow`` can keep current, and the table that feeds it.
@@ -32,6 +37,7 @@ LIVE_STORES = {
     "labels": (LiveLabels, "daily_bars"),
     "feed": (FeedMonitor, "daily_bars"),
 }
+MODELS = {kind.published_as: kind for kind in (Forest, Boosted)}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -66,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
     build = command("datasets", _build_datasets, "data_dir", "output_dir")
     train = command("train", _train, "output_dir")
     train.add_argument("--json", nargs=2, metavar=("TRAINING_DIR", "SCORING_DIR"))
+    train.add_argument("--save-models", metavar="MODELS_DIR", help="a new folder for the winners")
 
     for dated in (run, train):
         dated.add_argument("--date", type=datetime.date.fromisoformat, help="default: today")
@@ -75,7 +82,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     live = command("follow", _follow, "data_dir", "store_dir")
     live.add_argument("--store", required=True, choices=LIVE_STORES)
-    live.add_argument("--interval", help='like "5 minutes"; default: end when caught up')
+    alert = command("alert", _alert, "data_dir", "store_dir")
+    score = command("score", _score, "data_dir", "models_dir", "store_dir")
+    score.add_argument("--model", choices=MODELS, default=Boosted.published_as)
+    for streaming in (live, alert, score):
+        streaming.add_argument("--interval", help='like "5 minutes"; default: end when caught up')
 
     query = command("query", _query, "data_dir")
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
@@ -106,6 +117,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Go from the landed responses to the day's published signals."""
     run = DailyRun(spark, options.data_dir, options.output_dir, options.date, _rule(options))
     print("stages run:", ", ".join(run.run(options.stages, options.resume)) or "none")
+    if run.is_finished("signals"):
+        _print_signals(run.scores())
 
 
 def _build_datasets(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -123,8 +136,10 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         labelled = datasets.read_training_set(spark, outputs)
         latest = datasets.read_scoring_set(spark, outputs)
-    scores = training.train_and_publish(labelled, latest, outputs, options.date)
-    scores.groupBy("model", "validation_metric", "prediction").count().show()
+    scores = training.train_and_publish(
+        labelled, latest, outputs, options.date, models_dir=options.save_models
+    )
+    _print_signals(scores)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -134,6 +149,23 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     follow(stream, open_store(spark, options.store_dir), options.interval).awaitTermination()
 
 
+def _alert(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Watch the published signals, and store an alert when a bar update makes one hit."""
+    alerts = TargetAlerts(spark, options.store_dir)
+    deliveries = read_table(spark, options.data_dir, "daily_bars")
+    alerts.watch(read_signals(spark, options.data_dir), deliveries)
+    updates = stream_table(spark, options.data_dir, "bar_updates")
+    follow(updates, alerts, options.interval).awaitTermination()
+    alerts.read().show(truncate=False)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score rows with a saved model as they land, and publish the predicted rises."""
+    model = MODELS[options.model].load(f"{options.models_dir}/{options.model}")
+    rows = stream_table(spark, options.data_dir, "scoring_rows")
+    await_all(start_scoring(rows, model, options.store_dir, options.interval))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the ready-made queries."""
     rows = QUERIES[options.name](spark, options.data_dir)
@@ -147,6 +179,12 @@ def _rule(options: argparse.Namespace) -> RiseRule:
     return RiseRule(factor=options.factor, horizon=options.horizon)
 
 
+def _print_signals(scores: DataFrame) -> None:
+    """Show the most confident signals. All of them are in the published results."""
+    lines = report_signals(scores).orderBy("p_rise", ascending=False)
+    lines.select("model", "line").show(truncate=False)
+
+
 def _print_landed(kind: str, responses: DataFrame) -> None:
     total, failed = responses.selectExpr("count(*)", "count(error)").first()
     print(f"{kind}: {total} requested, {failed} failed")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_FILTER_VALUES = 1000
-# A key with about this many rows, or more, is hot: its rows must not meet in one task.
-HOT_KEY_ROWS = 100_000
+# From about this many rows, over a century of trading days, a key's rows must not meet in one task.
+HOT_KEY_ROWS = 30_000
 MAX_HOT_KEYS = 1000
 # Hot keys are found by an estimate that sees this many rows of a key with HOT_KEY_ROWS.
 SIGHTINGS = 100
@@ -16,6 +16,15 @@ SIGHTINGS = 100
 Step = Callable[[DataFrame], DataFrame]
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def fits_broadcast(narrow_rows: DataFrame) -> bool:
+    """Count a table of keys and a few small values, to see whether every executor can hold it."""
+    return narrow_rows.count() <= MAX_BROADCAST_ROWS
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
@@ -34,9 +43,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return top_per_key(rows, keys, newest_first, 1, "version_rank").drop("version_rank")
 
 
-def route_by_heat(
-    rows: DataFrame, key: str, hot: Step, cold: Step = lambda rows: rows
-) -> DataFrame:
+def route_by_heat(rows: DataFrame, key: str, hot: Step, cold: Step = unchanged) -> DataFrame:
     """Send the rows of hot keys through ``hot`` and all others through ``cold``, and unite them.
 
     Both steps must be right for any key. ``hot`` is the one that spreads a key over many tasks,
@@ -60,7 +67,7 @@ def join_lookup(
     Otherwise only its entries for the hottest keys are, and the other rows take a shuffle join.
     """
     keys = list(keys)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     digest = F.xxhash64(*keys)
     is_hot = digest.isin(_hottest(rows, digest, MAX_HOT_KEYS))
@@ -74,7 +81,7 @@ def narrow_to_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     An outer join of a small batch to a large table then does not shuffle all of the table.
     """
     wanted = batch.select(*keys).distinct()
-    if wanted.count() > MAX_BROADCAST_ROWS:
+    if not fits_broadcast(wanted):
         return rows
     return rows.join(F.broadcast(wanted), list(keys), "left_semi")
 

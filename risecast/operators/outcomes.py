@@ -9,6 +9,9 @@ from risecast.operators.groups import top_per_key
 from risecast.rules import TEN_PERCENT, RiseRule
 from risecast.schemas import BAR_KEY, BAR_VERSION
 
+# A code usually has one index per run date, and so uses one salt. One with very many is spread.
+SALTS = 256
+
 
 def with_later_bars(scores: DataFrame, deliveries: DataFrame, bar: Column, count: int) -> DataFrame:
     """Add ``later_bars``: ``bar`` for each of the code's first current bars after ``run_date``.
@@ -17,24 +20,28 @@ def with_later_bars(scores: DataFrame, deliveries: DataFrame, bar: Column, count
     slotted into its code's series, where it sees the next bars through a window. Deliveries up to
     the earliest run date are filtered out at the scan.
     """
-    run_days = scores.select("code", F.col("run_date").alias("time")).distinct()
+    salted = scores.withColumn("salt", F.pmod(F.xxhash64("index"), F.lit(SALTS)))
+    runs = salted.select("code", F.col("run_date").alias("time"), "salt").distinct()
     earliest_run = F.lit(scores.agg(F.min("run_date")).first()[0])
     bars = thin_hot_codes(deliveries.where(F.col("time") > earliest_run))
     timeline = bars.select(*BAR_KEY, *BAR_VERSION, bar.alias("bar")).unionByName(
-        run_days, allowMissingColumns=True
+        runs, allowMissingColumns=True
     )
-    slot = ["time", "is_run"]
+    # A bar has no salt, and so comes before the runs of its own day.
+    slot = ["time", "salt"]
     code = Window.partitionBy("code")
     next_bars = code.orderBy("bars_so_far").rangeBetween(1, count)
     outlooks = (
-        newest_in_series(timeline.withColumn("is_run", F.isnull("bar")), slot, BAR_VERSION)
+        newest_in_series(timeline, slot, BAR_VERSION)
         .withColumn("bars_so_far", F.count("bar").over(code.orderBy(*slot)))
         .withColumn("later_bars", F.collect_list("bar").over(next_bars))
-        .where("is_run")
-        .select("code", F.col("time").alias("run_date"), "later_bars")
+        .where(F.isnull("bar"))
+        .select("code", F.col("time").alias("run_date"), "salt", "later_bars")
     )
-    return scores.join(outlooks, ["code", "run_date"], "left").withColumn(
-        "later_bars", F.coalesce("later_bars", F.array())
+    return (
+        salted.join(outlooks, ["code", "run_date", "salt"], "left")
+        .withColumn("later_bars", F.coalesce("later_bars", F.array()))
+        .drop("salt")
     )
 
 

@@ -33,12 +33,15 @@ class BarStore:
 
         Only the versions on the days delivered are read, and only the winners are written.
         """
+
+        def delivered_again(bars: DataFrame) -> DataFrame:
+            return narrow_to_keys(narrow_to_periods(bars, deliveries, "time"), deliveries, BAR_KEY)
+
         commit = F.lit(self.table.last_commit() + 1)
         version = F.struct(*BAR_VERSION)
-        stored = self.read().select(*BAR_KEY, version.alias("stored_version"), "inserted_in")
-        if self.table.last_commit():
-            stored = narrow_to_periods(stored, deliveries, "time")
-            stored = narrow_to_keys(stored, deliveries, BAR_KEY)
+        stored = self.table.read(delivered_again).select(
+            *BAR_KEY, version.alias("stored_version"), "inserted_in"
+        )
         self.table.commit(
             current_bars(deliveries)
             .join(stored, list(BAR_KEY), "left")
@@ -82,7 +85,8 @@ class TrainingStore:
         """
         reach = materialize(_reach(deliveries, updates), "updated-codes")
         touched = thin_hot_codes(join_lookup(deliveries, reach, ["code"], "left_semi"))
-        rebuilt = dated_training_rows(overlay(touched, updates), self.rule)
+        rebuilt = within_reach(dated_training_rows(overlay(touched, updates), self.rule), reach)
+        stored = self.table.read(lambda rows: within_reach(rows, reach))
 
         old, new = F.col("old"), F.col("new")
         kind = (
@@ -91,8 +95,8 @@ class TrainingStore:
             .when(old.dropFields("frame_end") != new.dropFields("frame_end"), "changed")
         )
         changes = self.table.commit(
-            _compared(rebuilt, reach, "new")
-            .join(_compared(self.table.read(), reach, "old"), ["index", "code"], "full")
+            _compared(rebuilt, "new")
+            .join(_compared(stored, "old"), ["index", "code"], "full")
             .where(~old.eqNullSafe(new))
             .withColumns({DELETED: new.isNull(), "change_kind": kind, "old_label": old["label"]})
             .select("index", "code", "new.*", DELETED, "change_kind", "old_label")
@@ -124,6 +128,5 @@ def _reach(deliveries: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _compared(rows: DataFrame, reach: DataFrame, name: str) -> DataFrame:
-    content = F.struct(*BAR_SLOTS, "label", "frame_end").alias(name)
-    return within_reach(rows, reach).select("index", "code", content)
+def _compared(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select("index", "code", F.struct(*BAR_SLOTS, "label", "frame_end").alias(name))

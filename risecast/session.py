@@ -1,6 +1,7 @@
 """A Spark session for the command line and the tests. The library accepts any other as well."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Otherwise building a column costs several extra calls to the JVM, to record the call site.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -20,3 +23,14 @@ def build_session(
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("risecast").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting during a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

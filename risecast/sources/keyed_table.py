@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from risecast.operators.groups import latest_per_key
+from risecast.operators.groups import Step, fits_broadcast, latest_per_key, unchanged
 from risecast.sources.files import Folder
 from risecast.sources.tables import small_table
 
@@ -56,9 +56,14 @@ class KeyedTable:
         parts = self._live_parts()
         return parts[-1].last if parts else 0
 
-    def read(self) -> DataFrame:
-        """The rows as of the newest commit."""
-        return self._net_changes(self._live_parts()).where(~F.col(DELETED)).drop(DELETED, COMMIT)
+    def read(self, keep: Step = unchanged) -> DataFrame:
+        """The rows as of the newest commit.
+
+        ``keep`` filters them row by row, early enough that the bulk of those it drops is never
+        shuffled. Spark would not move a join that far down by itself.
+        """
+        rows = self._net_changes(self._live_parts(), keep)
+        return rows.where(~F.col(DELETED)).drop(DELETED, COMMIT)
 
     def commit(self, changes: DataFrame) -> DataFrame:
         """Apply at most one change per key, and return the change set as it was written.
@@ -99,17 +104,19 @@ class KeyedTable:
             if part.last <= newest and part not in live
         ]
 
-    def _net_changes(self, parts: Sequence[Part]) -> DataFrame:
+    def _net_changes(self, parts: Sequence[Part], keep: Step = unchanged) -> DataFrame:
         if not parts:
             return small_table(self._spark, [], self._schema)
-        oldest, newer = self._scan(parts[:1]), parts[1:]
+        oldest, newer = keep(self._scan(parts[:1])), parts[1:]
         if not newer:
             return oldest
         changes = self._scan(newer)
-        untouched = oldest.join(changes, self._keys, "left_anti")
+        changed_keys = changes.select(*self._keys)
+        if fits_broadcast(changed_keys):
+            changed_keys = F.broadcast(changed_keys)
         if len(newer) > 1:
             changes = latest_per_key(changes, self._keys, [COMMIT])
-        return changes.unionByName(untouched)
+        return keep(changes).unionByName(oldest.join(changed_keys, self._keys, "left_anti"))
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         paths = [self._folder.child(part.name) for part in parts]

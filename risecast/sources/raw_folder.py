@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from risecast.functions.payloads import bar_json
+from risecast.session import temporary_setting
 from risecast.sources.files import Folder
 from risecast.sources.tables import read_table, replacing
 
 RAW_ROOT = "raw_data"
 RAW_PATH = rf"\A{RAW_ROOT}/code=([^/]+)/[^/]+\z"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,9 @@ def read_raw_folder(spark: SparkSession, path: str) -> DataFrame:
     "000001" for a number and fail on stray files. Escapes like ``%2F`` in it are undone. As
     everywhere in Spark, files without bytes and names that start with "_" or "." are not seen.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    # By default Spark starts one task for each code folder, only to list its one file.
+    with temporary_setting(spark, LISTING_TASKS, str(4 * spark.sparkContext.defaultParallelism)):
+        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     on_disk = _unescape(F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", ""))
     below_root = F.substr(on_disk, F.lit(len(Folder(spark, path).absolute_path()) + 1))
     located = files.select(F.concat(F.lit(RAW_ROOT), below_root).alias("path"), "value")

@@ -42,12 +42,16 @@ class TargetAlerts:
 
     def update(self, deliveries: DataFrame) -> None:
         """Merge the deliveries into the signals whose frame they can still change."""
-        frame_end = F.get("later_bars", self.rule.last_bar - 1)["time"].alias("frame_end")
+        frame_end = F.get("later_bars", self.rule.last_bar - 1)["time"]
+
+        def changeable(signals: DataFrame) -> DataFrame:
+            return within_reach(signals.withColumn("frame_end", frame_end), reach_of(deliveries))
+
         known = F.col("later_bars").alias("known")
-        watched = self.table.read().select(*SIGNAL_COLUMNS, known, frame_end)
+        watched = self.table.read(changeable).select(*SIGNAL_COLUMNS, known)
         merged = merge_bar_lists(F.col("known"), F.col("later_bars"))
         changed = (
-            self._with_later_bars(within_reach(watched, reach_of(deliveries)), deliveries)
+            self._with_later_bars(watched, deliveries)
             .withColumn("later_bars", F.slice(merged, 1, self.rule.last_bar))
             .where(F.col("later_bars") != F.col("known"))
         )

@@ -28,11 +28,10 @@ class LiveHistories:
     def update(self, responses: DataFrame) -> None:
         """Set the unusable responses aside, and store those newer than their symbol's history."""
         version = F.struct(*histories.RESPONSE_VERSION)
-        stored = self.table.read().select(
+        answered = responses.select(F.col("symbol").alias("code"))
+        stored = self.table.read(lambda codes: narrow_to_keys(codes, answered, ["code"])).select(
             F.col("code").alias("symbol"), version.alias("stored_version")
         )
-        if self.table.last_commit():
-            stored = narrow_to_keys(stored, responses, ["symbol"])
         with cached(histories.grade_responses(responses)) as grades:
             self.rejects.commit(histories.unusable_responses(grades))
             newer = (

@@ -33,6 +33,7 @@ class LiveLabels:
     def update(self, deliveries: DataFrame) -> None:
         """Merge the deliveries into the tails that they reach, and label those again."""
         arrived = deliveries.select(*BAR_KEY, *BAR_VERSION, "close")
+        tails = self.table.read(lambda stored: _affected_tails(stored, arrived))
         ordered = series()
         # A tail starts with an unchanged stored bar, or else with the code's very first bar.
         before_tail = F.coalesce(F.first("bars_before").over(ordered), F.lit(0))
@@ -42,7 +43,7 @@ class LiveLabels:
             "hit_time": at_first_hit(lambda ahead: F.lead("time", ahead).over(ordered), self.rule),
         }
         self.table.commit(
-            overlay(self._affected_tails(arrived), arrived)
+            overlay(tails, arrived)
             .withColumn("revised", F.struct(*[value.alias(name) for name, value in state.items()]))
             .where(~F.col("is_stored") | (F.col("revised") != F.struct(*state)))
             .select(*arrived.columns, "revised.*")
@@ -57,10 +58,9 @@ class LiveLabels:
         )
         return labels.where(F.col("settled_time").isNotNull())
 
-    def _affected_tails(self, arrived: DataFrame) -> DataFrame:
-        """The batch's earliest day prunes the scan; each code's own earliest day does the rest."""
-        if not self.table.last_commit():
-            return self.table.read()
-        earliest = F.lit(arrived.agg(F.min("time")).first()[0])
-        recent = self.table.read().where(F.isnull("frame_end") | (F.col("frame_end") >= earliest))
-        return within_reach(recent, reach_of(arrived))
+
+def _affected_tails(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The batch's earliest day prunes the scan; each code's own earliest day does the rest."""
+    earliest = F.lit(arrived.agg(F.min("time")).first()[0])
+    recent = stored.where(F.isnull("frame_end") | (F.col("frame_end") >= earliest))
+    return within_reach(recent, reach_of(arrived))

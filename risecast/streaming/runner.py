@@ -6,6 +6,7 @@ arrives with what it holds: order does not matter, and a batch that is replayed
 changes nothing.
 """
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -38,3 +39,14 @@ def catch_up(stream: DataFrame, store: Store) -> DataFrame:
     """Update the store with all that has landed so far, and read it."""
     follow(stream, store).awaitTermination()
     return store.read()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()

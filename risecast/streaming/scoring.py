@@ -7,7 +7,7 @@ from risecast.learning.examples import with_vectors
 from risecast.learning.models import Model, score
 from risecast.operators.features import unusable_rows
 from risecast.sources.results import result_lines
-from risecast.streaming.runner import resumable
+from risecast.streaming.runner import await_all, resumable
 
 SCORES = (
     "index string, code string, bid double, target double, probability array<double>, "
@@ -36,8 +36,7 @@ def start_scoring(
 
 def catch_up_scores(rows: DataFrame, model: Model, path: str) -> DataFrame:
     """Score all that has landed so far, and read all scores."""
-    for query in start_scoring(rows, model, path):
-        query.awaitTermination()
+    await_all(start_scoring(rows, model, path))
     return read_scores(rows.sparkSession, path)
 
 

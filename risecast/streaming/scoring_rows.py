@@ -31,14 +31,12 @@ class LiveScoringRows:
 
     def update(self, deliveries: DataFrame) -> None:
         """Store the codes whose latest three bars the deliveries change."""
-        stored = self.table.read().withColumnRenamed("latest", "known")
-        if self.table.last_commit():
-            stored = narrow_to_keys(stored, deliveries, ["code"])
+        stored = self.table.read(lambda codes: narrow_to_keys(codes, deliveries, ["code"]))
         known, arrived = F.col("known"), F.col("latest")
         merged = last_elements(merge_bar_lists(known, arrived), ROW_BARS)
         self.table.commit(
             latest_versioned_bars(current_series(deliveries))
-            .join(stored, "code", "left")
+            .join(stored.withColumnRenamed("latest", "known"), "code", "left")
             .withColumn("latest", F.when(known.isNull(), arrived).otherwise(merged))
             .where(~F.col("latest").eqNullSafe(known))
             .drop("known")

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from risecast.operators import groups
-from risecast.session import build_session
+from risecast.session import build_session, temporary_setting
 from tests.odd_market import odd_tables
 from tests.support import write_tables
 
@@ -16,12 +16,14 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "3",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any date that depends on the session's zone comes out wrong.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -44,7 +46,9 @@ def odd_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch):
-    """Make small tables take the routes that are meant for hot keys and large lookups."""
+def as_if_large(spark, monkeypatch):
+    """Keep small tables in several partitions, on the routes for hot keys and large lookups."""
     monkeypatch.setattr(groups, "HOT_KEY_ROWS", groups.SIGHTINGS)
     monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 0)
+    with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield

@@ -78,6 +78,7 @@ def test_a_table_is_narrowed_to_a_small_batch_and_left_whole_for_a_large_one(spa
     assert kept() == (3, 3)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_running_totals_carry_over_the_slices_of_a_long_key(spark):
     rows = keyed(spark, {"a": 3, "long": 500, "z": 1})
     totals = with_running_totals(rows, ["key"], F.desc("id"), {"total": "id"})
@@ -86,11 +87,14 @@ def test_running_totals_carry_over_the_slices_of_a_long_key(spark):
         ids, sums = zip(*[(row["id"], row["total"]) for row in group])
         assert list(sums) == list(itertools.accumulate(ids))
     assert totals.count() == 504
+    assert len(totals.inputFiles()) > 1
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_previous_values_carry_over_the_slices_of_a_long_key(spark):
     rows = keyed(spark, {"a": 3, "long": 500, "z": 1})
     linked = with_previous(rows, ["key"], ["id"], "id", "previous").orderBy("id")
+    assert len(linked.inputFiles()) > 1
     starts = (0, 3, 503)
     assert column(linked, "previous") == [None if n in starts else n - 1 for n in range(504)]
 

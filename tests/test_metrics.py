@@ -10,6 +10,8 @@ from risecast.queries.outcomes import OUTCOME_CTES, model_roc_curve
 from risecast.sources.tables import small_table
 from tests.support import assert_is_quantile, pairwise_auc, records, run_sql
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 LABELLED_SCORES_SQL = f"""
     WITH series AS ({STORED_SERIES}), {OUTCOME_CTES}
     SELECT model, label, p AS p_rise FROM outcomes WHERE end_time IS NOT NULL AND p IS NOT NULL

@@ -6,32 +6,35 @@ from risecast.queries.catalog import QUERIES
 from risecast.schemas import INPUT_TABLES
 from tests.support import assert_same_rows, physical_plan, records, run_sql, sql_of, write_tables
 
-STATED = [name for name in QUERIES if sql_of(name)]
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+@pytest.fixture(scope="module", params=[name for name in QUERIES if sql_of(name)])
+def name(request):
+    """The tests of one query run in a row, so that Spark reuses its generated code."""
+    return request.param
+
+
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in INPUT_TABLES})
 
 
-@pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_market(spark, sample_dir, name):
     result = QUERIES[name](spark, sample_dir)
     expected = run_sql(sql_of(name), sample_dir)
     assert result.columns == list(expected[0])
-    assert not [operator for operator in SLOW_OPERATORS if operator in physical_plan(result)]
+    plan = physical_plan(result)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
     assert_same_rows(records(result), expected)
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATED)
 def test_on_odd_rows_with_hot_keys(spark, odd_dir, name):
     expected = run_sql(sql_of(name), odd_dir)
     assert expected
     assert_same_rows(records(QUERIES[name](spark, odd_dir)), expected)
 
 
-@pytest.mark.parametrize("name", STATED)
 def test_on_empty_tables(spark, empty_dir, name):
     assert_same_rows(records(QUERIES[name](spark, empty_dir)), run_sql(sql_of(name), empty_dir))

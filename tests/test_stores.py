@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 from risecast.operators.bars import current_bars, current_series
 from risecast.operators.datasets import training_rows
 from risecast.plans.stores import BarStore, TrainingStore
+from risecast.session import temporary_setting
 from risecast.sources import keyed_table
 from risecast.sources.keyed_table import DELETED, KeyedTable
 from risecast.sources.tables import read_table, small_table
-from tests.support import assert_same_rows, column, deliveries, delivery, records, table
+from tests.support import (
+    assert_same_rows,
+    column,
+    deliveries,
+    delivery,
+    physical_plan,
+    records,
+    table,
+)
 
 SCHEMA = "key string, value int"
 
@@ -41,6 +50,18 @@ def test_the_newest_change_of_a_key_wins(spark, store):
     assert content(earlier_reader) == {"a": 1, "b": 1, "c": 1}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_filter_runs_before_the_shuffle_and_brings_no_old_row_back(spark, store):
+    store.commit(changes(spark, a=1, b=1, c=2, d=2))
+    store.commit(changes(spark, a=2, c=1))
+    wanted = F.broadcast(small_table(spark, [(1,)], "value int"))
+    rows = store.read(lambda part: part.join(wanted, "value", "left_semi"))
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = physical_plan(rows)
+    assert "LeftSemi" in plan[plan.index("LeftAnti") :].split("Exchange hashpartitioning")[1]
+    assert content(rows) == {"b": 1, "c": 1}
+
+
 def test_a_commit_that_fails_leaves_the_table_as_it_was(spark, store):
     store.commit(changes(spark, a=1))
     failing = spark.range(1).select(F.lit("a").alias("key"), F.expr("int(1 div id) AS value"))

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from risecast.operators.datasets import flatten
 from risecast.plans.stores import BarStore
@@ -12,7 +13,7 @@ from risecast.streaming.alerts import TargetAlerts
 from risecast.streaming.feed_monitor import FeedMonitor
 from risecast.streaming.histories import LiveHistories
 from risecast.streaming.labels import LiveLabels
-from risecast.streaming.runner import catch_up
+from risecast.streaming.runner import await_all, catch_up, resumable
 from risecast.streaming.scoring_rows import LiveScoringRows
 from tests.odd_market import odd_tables
 from tests.support import (
@@ -82,7 +83,7 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_doubled(spark, tmp_
 
     folder = write_tables(tmp_path / "landed", daily_bars=deliveries("A", [10.0]))
     stream, path = stream_table(spark, folder, "daily_bars"), str(tmp_path / "store")
-    with pytest.raises(Exception, match="stopped before"):
+    with pytest.raises(StreamingQueryException, match="stopped before"):
         catch_up(stream, StoppingMonitor(spark, path))
     assert column(catch_up(stream, FeedMonitor(spark, path)), "deliveries") == [1]
 
@@ -96,6 +97,18 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
     assert store.table.last_commit() == 3
 
 
+def test_a_failing_query_stops_those_that_run_beside_it(spark, tmp_path):
+    folder = write_tables(tmp_path / "landed", daily_bars=deliveries("A", [10.0]))
+    stream = stream_table(spark, folder, "daily_bars")
+    queries = [
+        resumable(stream.selectExpr(value), str(tmp_path / name), "1 second").format("noop").start()
+        for name, value in [("sound", "code"), ("failing", "string(raise_error(code))")]
+    ]
+    with pytest.raises(StreamingQueryException):
+        await_all(queries)
+    assert not any(query.isActive for query in queries)
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, str(tmp_path), "daily_bars")
