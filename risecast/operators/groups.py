@@ -10,7 +10,7 @@ MAX_FILTER_VALUES = 1000
 # From about this many rows, over a century of trading days, a key's rows must not meet in one task.
 HOT_KEY_ROWS = 30_000
 MAX_HOT_KEYS = 1000
-# Hot keys are found by an estimate that sees this many rows of a key with HOT_KEY_ROWS.
+# Hot keys are found in a sample that holds this many rows of a key with HOT_KEY_ROWS.
 SIGHTINGS = 100
 
 Step = Callable[[DataFrame], DataFrame]
@@ -101,7 +101,7 @@ def narrow_to_periods(rows: DataFrame, batch: DataFrame, period: str) -> DataFra
 
 
 def _hottest(rows: DataFrame, key: Column, count: int) -> list:
-    """Up to ``count`` hot keys. The estimate picks a key's route and never changes a result."""
+    """Up to ``count`` hot keys. The sample picks a key's route and never changes a result."""
     seen = rows.select(key.alias("key")).sample(min(1.0, SIGHTINGS / HOT_KEY_ROWS), seed=0)
     hot = seen.groupBy("key").count().where(F.col("count") >= SIGHTINGS)
     return [row.key for row in hot.orderBy(F.desc("count")).take(count)]
