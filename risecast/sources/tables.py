@@ -15,12 +15,13 @@ from risecast.sources.files import Folder
 # Tables of JSON texts, which take far longer to parse than to read, and their unique columns.
 PAYLOAD_KEYS = {"listing_pages": "page_id", "history_responses": "fetch_id", "raw_files": "path"}
 BYTES_PER_BATCH = 256 << 30
+ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     rows = spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _spread(rows, data_dir, name)
+    return _spread_payloads(rows, data_dir, name)
 
 
 def stream_table(
@@ -36,7 +37,7 @@ def stream_table(
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     rows = reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
-    return _spread(rows, data_dir, name)
+    return _spread_payloads(rows, data_dir, name)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -65,10 +66,16 @@ def replace_tables(tables: Mapping[str, DataFrame]) -> None:
     side_by_side(spark, [partial(replace_table, rows, path) for path, rows in tables.items()])
 
 
-def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal JSON texts that lie in too few files out to all cores. Other tables stay as they are."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if name in PAYLOAD_KEYS and Folder(spark, data_dir).files_in(f"{name}.parquet") < cores:
-        return rows.repartition(cores, PAYLOAD_KEYS[name])
-    return rows
+def spread(rows: DataFrame, data_dir: str, name: str, key: str) -> DataFrame:
+    """Deal a table's rows out by ``key`` if its scan has too few pieces to occupy all cores.
+
+    A scan splits at files and row groups, so a few large files need no shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    folder, table = Folder(rows.sparkSession, data_dir), f"{name}.parquet"
+    pieces = max(folder.files_in(table), folder.size_of(table) // ROW_GROUP_BYTES)
+    return rows.repartition(cores, key) if pieces < cores else rows
+
+
+def _spread_payloads(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    return spread(rows, data_dir, name, PAYLOAD_KEYS[name]) if name in PAYLOAD_KEYS else rows
