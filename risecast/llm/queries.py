@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from risecast.llm.chat import format_conversations, loss_text, parse_turns
 from risecast.llm.corpus import read_corpus, text_or_empty
 from risecast.llm.decontamination import find_contamination
+from risecast.llm.labelled import is_held_out
 from risecast.llm.mixing import mix_sources
+from risecast.llm.quality_classifier import fit_quality, score_quality
 from risecast.llm.quality_rules import apply_quality_rules
 from risecast.llm.sharding import assign_shards
 from risecast.llm.simhash import near_duplicate_groups
 from risecast.llm.substrings import remove_repeated_passages
 from risecast.llm.tokens import count_tokens, tokenizer_file
+from risecast.llm.toxicity import fit_toxicity, score_toxicity
 
+TOXIC_FROM, GOOD_FROM = 0.7, 0.5
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -23,6 +27,20 @@ BIT_RADIUS = 3
 BENCHMARK_WINDOW_WORDS = 10
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of the held-out ones."""
+    docs = read_corpus(spark, data_dir)
+    scored = score_toxicity(docs, fit_toxicity(docs, _training_labels(spark, data_dir)))
+    return _predictions(scored, TOXIC_FROM, "n_terms", "n_excused")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that never saw the labels of the held-out ones."""
+    docs = read_corpus(spark, data_dir)
+    scored = score_quality(docs, fit_quality(docs, _training_labels(spark, data_dir)))
+    return _predictions(scored, GOOD_FROM, "n_passages", "key_passage")
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format the conversations, and digest what a reader of the output recovers from each.
 
@@ -105,6 +123,54 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUALITY_VERDICTS_SQL = r"""
+    WITH docs AS MATERIALIZED (
+        SELECT row_number() OVER () AS row_no, doc_id, source, coalesce(text, '') AS body,
+            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+        FROM documents
+    ),
+    lines AS (
+        SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n,
+            coalesce(nullif(lower(regexp_replace(line, '[^\pL\pM]+', '', 'g')), ''), line) AS plain
+        FROM (
+            SELECT row_no, source, md5(body) AS content, unnest(string_split(body, chr(10))) AS line
+            FROM docs
+        )
+        WHERE n > 0
+    ),
+    line_counts AS (
+        SELECT row_no, count(*) - count(DISTINCT line) AS dup_lines,
+            count(*) FILTER (is_frequent) AS cut_lines, sum(n) FILTER (is_frequent) AS cut_words
+        FROM (
+            SELECT *, count(DISTINCT content) OVER (PARTITION BY source, plain) > greatest(10,
+                least(1000, 0.005 * count(DISTINCT content) OVER (PARTITION BY source))
+            ) AS is_frequent
+            FROM lines
+        )
+        GROUP BY row_no
+    ),
+    windows AS (
+        SELECT row_no, place, string_agg(word, ' ') OVER eight AS phrase
+        FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
+        WINDOW eight AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+        QUALIFY count(*) OVER eight = 8
+    ),
+    repeats AS (
+        SELECT row_no, count(DISTINCT place + ahead) AS repeat_words
+        FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1), range(8) t(ahead)
+        GROUP BY row_no
+    )
+    SELECT doc_id, len(words) AS n_words,
+        length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+        coalesce(dup_lines, 0) AS n_dup_lines, coalesce(repeat_words, 0) AS n_repeat_words,
+        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
+        NOT base_failed AND n_words - coalesce(cut_words, 0) >= greatest(20, n_words / 4) AS kept,
+        coalesce(cut_lines, 0) AS n_removed_lines, coalesce(cut_words, 0)::BIGINT AS n_removed_words
+    FROM docs LEFT JOIN line_counts USING (row_no) LEFT JOIN repeats USING (row_no)
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the first document of its group."""
     groups = near_duplicate_groups(read_corpus(spark, data_dir), SHINGLE_WORDS, BIT_RADIUS)
@@ -136,3 +202,52 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+BENCHMARK_OVERLAP_SQL = r"""
+    WITH texts AS MATERIALIZED (
+        SELECT row_number() OVER () AS row_no, is_item, id, regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+        FROM (
+            SELECT false AS is_item, doc_id AS id, text FROM documents
+            UNION ALL SELECT true, item_id, text FROM benchmark
+        )
+    ),
+    placed AS MATERIALIZED (
+        SELECT *, list(word) OVER (
+            PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ten
+        FROM (
+            SELECT row_no, is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+            FROM texts
+        )
+    ),
+    windows AS (SELECT id, ten AS phrase FROM placed WHERE is_item AND (len(ten) = 10 OR place = 1)),
+    candidates AS (
+        SELECT row_no, place, n, ten[:n] AS phrase
+        FROM placed, (SELECT DISTINCT len(phrase) AS n FROM windows)
+        WHERE NOT is_item AND len(ten) >= n
+    ),
+    hits AS (
+        SELECT row_no, count(DISTINCT hit) AS hit_words,
+            list_sort(list_distinct(list(id::VARCHAR))) AS items
+        FROM (
+            SELECT row_no, id, unnest(range(place, place + n)) AS hit
+            FROM candidates JOIN windows USING (phrase)
+        )
+        GROUP BY row_no
+    )
+    SELECT id AS doc_id, len(words) AS n_words, coalesce(hit_words, 0) AS n_hit,
+        coalesce(len(items), 0) AS n_items,
+        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+    FROM texts LEFT JOIN hits USING (row_no) WHERE NOT is_item
+"""
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus(spark, data_dir, "labels").where(~is_held_out())
+
+
+def _predictions(scored: DataFrame, threshold: float, *details: str) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *details)
