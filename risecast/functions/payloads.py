@@ -18,16 +18,23 @@ def parse_document(text: Column, data_type: str) -> Column:
 
     A field of another type than declared is null and leaves the rest intact. On its own,
     ``from_json`` ignores whatever follows the first value and takes a lone object for an array.
-    Parsing inside an envelope, whose last field has to be reached, rules both out.
+    Parsing inside an envelope rules both out. The envelope must end up with just its own two keys,
+    of which the last is a hash of the text, so that no text can close it early.
     """
 
-    def only_value(envelope: Column) -> Column:
-        values = envelope["values"]
-        return F.when(envelope["is_whole"] & (F.size(values) == 1), values[0])
+    def parsed(bound: Column) -> Column:
+        seal = F.xxhash64(bound).cast("string")
 
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"is_whole":true}'))
-    schema = f"values array<{data_type}>, is_whole boolean"
-    return bind(F.from_json(wrapped, schema, JSON_OPTIONS), only_value)
+        def only_value(envelope: Column) -> Column:
+            values = F.get(F.map_values(envelope), 0)
+            is_intact = F.map_keys(envelope) == F.array(F.lit("values"), seal)
+            return F.when(is_intact & (F.size(values) == 1), values[0])
+
+        wrapped = F.concat(F.lit('{"values":['), bound, F.lit('],"'), seal, F.lit('":[]}'))
+        schema = f"map<string, array<{data_type}>>"
+        return bind(F.from_json(wrapped, schema, JSON_OPTIONS), only_value)
+
+    return bind(text, parsed)
 
 
 def is_json_object(text: Column) -> Column:
@@ -38,7 +45,7 @@ def response_dates(body: Column) -> Column:
     """The date of each element of a history response's chartlist, null without a chartlist."""
     of_objects = _chartlist(body, "struct<time string>")["time"]
     of_any_elements = F.transform(
-        _chartlist(body, "string"), lambda element: F.get_json_object(element, "$.time")
+        _chartlist(body, "variant"), lambda element: F.try_variant_get(element, "$.time", "string")
     )
     return F.transform(F.coalesce(of_objects, of_any_elements), vendor_date)
 
@@ -77,9 +84,13 @@ def file_bars(content: Column) -> Column:
 
 
 def bar_json() -> Column:
-    """The row's bar as a raw file holds it: nulls spelled out, NaN as a bare number."""
-    bar = F.struct(F.col("time").cast("string").alias("time"), *BAR_VALUES, "volume")
-    text = F.to_json(bar, {"ignoreNullFields": "false"})
+    """The row's bar as a raw file holds it."""
+    return plain_json(F.struct(F.col("time").cast("string").alias("time"), *BAR_VALUES, "volume"))
+
+
+def plain_json(record: Column) -> Column:
+    """A struct as JSON with nulls spelled out, and NaN as a bare number."""
+    text = F.to_json(record, {"ignoreNullFields": "false"})
     return F.regexp_replace(text, QUOTED_NON_FINITE, ":$1")
 
 
