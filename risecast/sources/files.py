@@ -14,9 +14,15 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def absolute_path(self) -> str:
-        """The path from the root of the file system, without scheme and host."""
-        return self._files.makeQualified(self._locate("")).toUri().getPath().rstrip("/")
+    def resolved(self) -> tuple[str, str]:
+        """Where it really is, behind any mounts: the store's URI, and the path in that store."""
+        if not self.has(""):
+            raise FileNotFoundError(self.path)
+        uri = self._files.resolvePath(self._locate("")).toUri()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}/", uri.getPath().rstrip("/")
+
+    def create(self) -> None:
+        self._files.mkdirs(self._locate(""))
 
     def names(self) -> list[str]:
         """The names of the entries directly inside."""
@@ -46,9 +52,12 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create(self._locate(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -60,5 +69,9 @@ class Folder:
         self._files.deleteOnExit(self._locate(name))
         return self.child(name)
 
+    def remove(self, name: str) -> None:
+        """Remove an entry. It must be one that the caller has made in this run."""
+        self._files.delete(self._locate(name), True)
+
     def _locate(self, name: str):
         return self._hadoop_path(self.child(name))

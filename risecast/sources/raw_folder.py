@@ -3,17 +3,16 @@
 All readers give one row per file: ``path``, ``code`` (null for a stray file) and ``content``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from risecast.functions.payloads import bar_json
-from risecast.session import temporary_setting
+from risecast.sources import plain_files
 from risecast.sources.files import Folder
-from risecast.sources.tables import read_table, replacing
+from risecast.sources.tables import read_table
 
 RAW_ROOT = "raw_data"
 RAW_PATH = rf"\A{RAW_ROOT}/code=([^/]+)/[^/]+\z"
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,45 +30,21 @@ def read_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_raw_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read the files below ``path``, which stands for ``raw_data`` in the paths returned.
+    """Read every file below ``path``, which stands for ``raw_data`` in the paths returned.
 
-    The code is cut from the folder name and not discovered as a partition, which would take
-    "000001" for a number and fail on stray files. Escapes like ``%2F`` in it are undone. As
-    everywhere in Spark, files without bytes and names that start with "_" or "." are not seen.
+    The code is the folder's name as it stands, unless ``write_raw_folder`` had to escape it.
     """
-    # By default Spark starts one task for each code folder, only to list its one file.
-    with temporary_setting(spark, LISTING_TASKS, str(4 * spark.sparkContext.defaultParallelism)):
-        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    on_disk = _unescape(F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", ""))
-    below_root = F.substr(on_disk, F.lit(len(Folder(spark, path).absolute_path()) + 1))
-    located = files.select(F.concat(F.lit(RAW_ROOT), below_root).alias("path"), "value")
-    return located.select(
-        "path", _unescape(_code_in(F.col("path"))).alias("code"), F.col("value").alias("content")
-    )
+    in_root = F.concat(F.lit(f"{RAW_ROOT}/"), "path")
+    code = plain_files.unescaped(spark, path, _code_in(in_root))
+    files = plain_files.read_files(spark, path)
+    return files.select(in_root.alias("path"), code.alias("code"), "content")
 
 
 def write_raw_folder(bars: DataFrame, path: str) -> None:
-    """Replace ``path`` by one single-line file per code, from one bar per code and time.
-
-    Each bar is a record of its own with the array's punctuation around it, and records are parted
-    by a blank instead of a line break. So a history streams to its file and is never one value.
-    """
-    series = Window.partitionBy("code").orderBy("time")
-    before = F.when(F.lag("time").over(series).isNull(), "[").otherwise("")
-    after = F.when(F.lead("time").over(series).isNull(), "]").otherwise(",")
-    records = (
-        bars.where(F.col("code") != "")
-        .select("code", "time", F.concat(before, bar_json(), after).alias("value"))
-        .sortWithinPartitions("code", "time")
-        .drop("time")
-    )
-    replacing(records).option("maxRecordsPerFile", 0).partitionBy("code").text(path, lineSep=" ")
+    """Replace ``path`` by one single-line file per code, from one bar per code and time."""
+    elements = bars.select("code", F.col("time").alias("place"), bar_json().alias("text"))
+    plain_files.replace_code_files(plain_files.json_arrays(elements), path)
 
 
 def _code_in(path: Column) -> Column:
     return F.nullif(F.regexp_extract(path, RAW_PATH, 1), F.lit(""))
-
-
-def _unescape(text: Column) -> Column:
-    """Undo percent escapes. A plus sign is a plus sign, and a lone percent sign stays."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

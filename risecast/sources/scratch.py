@@ -1,9 +1,14 @@
 """Intermediate results that are used more than once and must outlive any executor."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +16,8 @@ from risecast.sources.files import Folder
 from risecast.sources.tables import replace_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PACKAGE_ARCHIVE = "risecast-tasks.zip"
+_sharing = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -30,6 +37,23 @@ def shared_folder(spark: SparkSession) -> str:
     raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package, also on executors that do not have it installed."""
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    with _sharing:
+        # A package that is no folder runs from an archive, which was submitted with the job.
+        if not package.is_dir() or any(name.endswith(PACKAGE_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Folder(spark, scratch_folder(spark, "code"))
+        folder.write_bytes(PACKAGE_ARCHIVE, content.getvalue())
+        store, path = folder.resolved()
+        context.addPyFile(f"{store}{quote(path.lstrip('/'))}/{PACKAGE_ARCHIVE}")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table, which cuts their lineage and fixes their size."""
     return replace_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
