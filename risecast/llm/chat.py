@@ -22,6 +22,8 @@ ROLE_MARKS = {
     "user": ("[INST]", "[/INST]"),
     "assistant": ("[ANSWER]", "</s>"),
 }
+# What is escaped, mildest first: nothing, whole control strings, or all that could begin one.
+ESCAPES = ("nothing", "marks", "characters")
 
 
 @dataclass(frozen=True)
@@ -163,33 +165,37 @@ def _render_faithfully(source: Column, template: Template) -> Column:
     def if_faithful(rendered: Column) -> Column:
         return F.when(parse_turns(rendered, template) == F.array(source), rendered)
 
-    def attempt(escape) -> Column:
-        role, text = escape(source["role"], template), escape(source["text"], template)
-        before, between, after = map(F.lit, template.other)
-        rendered = F.concat(before, role, between, text, after)
-        for name, (opening, closing) in template.roles.items():
-            marked = F.concat(F.lit(opening), text, F.lit(closing))
-            rendered = F.when(source["role"] == name, marked).otherwise(rendered)
-        return bind(rendered, if_faithful)
+    def attempt(done: Column, strength: Column) -> Column:
+        fields = F.array(source["role"], source["text"])
+        escaped = F.transform(fields, lambda content: _escape(content, strength, template))
+        rendered = bind(escaped, lambda both: _render(both[0], both[1], template))
+        return F.coalesce(done, bind(rendered, if_faithful))
 
-    attempts = map(attempt, (_escape_nothing, _escape_marks, _escape_characters))
-    return F.coalesce(*attempts, F.raise_error("the chat template is ambiguous"))
+    rendered = F.aggregate(F.lit(list(ESCAPES)), F.lit(None).cast("string"), attempt)
+    return F.coalesce(rendered, F.raise_error("the chat template is ambiguous"))
 
 
-def _escape_nothing(content: Column, template: Template) -> Column:
-    return content
-
+def _render(role: Column, text: Column, template: Template) -> Column:
+    before, between, after = map(F.lit, template.other)
+    known = [
+        F.when(role == name, F.concat(F.lit(opening), text, F.lit(closing)))
+        for name, (opening, closing) in template.roles.items()
+    ]
+    return F.coalesce(*known, F.concat(before, role, between, text, after))
 
-def _escape_marks(content: Column, template: Template) -> Column:
-    for mark in template.marks:
-        content = F.replace(content, F.lit(mark), F.lit(_reference(mark[0]) + mark[1:]))
-    return content
 
+def _escape(content: Column, strength: Column, template: Template) -> Column:
+    def defused(strings: list[str]) -> Column:
+        escaped = content
+        for one in strings:
+            escaped = F.replace(escaped, F.lit(one), F.lit(_reference(one[0]) + one[1:]))
+        return escaped
 
-def _escape_characters(content: Column, template: Template) -> Column:
-    for character in template.escaped_characters:
-        content = F.replace(content, F.lit(character), F.lit(_reference(character)))
-    return content
+    return (
+        F.when(strength == "marks", defused(template.marks))
+        .when(strength == "characters", defused(template.escaped_characters))
+        .otherwise(content)
+    )
 
 
 def _reference(character: str) -> str:

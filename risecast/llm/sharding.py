@@ -60,7 +60,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 42) -> DataFrame:
         "shard": _constant(shard_of, "int")[F.col(range_no)],
         "slot": _constant(first_slot_of, "long")[F.col(range_no)] + place,
     }
-    ranged = keyed.withColumn(range_no, _range_of(F.col(key), splitters))
+    ranged = keyed.withColumn(range_no, computed_once(_range_of(F.col(key), splitters)))
     return ranged.withColumns(placed).drop(key, range_no)
 
 

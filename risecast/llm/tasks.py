@@ -1,20 +1,17 @@
 """Run Python over the texts of a task, in pieces of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-import risecast
 from risecast.llm.corpus import text_or_empty, with_fields
+from risecast.sources.scratch import share_package
 
 # Working arrays are some tens of times as large as the texts that they describe.
 PIECE_BYTES = 1 << 19
@@ -49,19 +46,11 @@ def map_texts(
             results += compute(*[column[piece].to_pylist() for column in values])
         return pa.array(results, record)
 
-    _share_package(docs.sparkSession.sparkContext)
+    share_package(docs.sparkSession)
     return with_fields(docs, F.arrow_udf(over_batch, schema)(text_bytes(), *more))
 
 
 def map_batches(rows: DataFrame, convert: Callable[[Batches], Batches], columns: str) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
-    _share_package(rows.sparkSession.sparkContext)
+    share_package(rows.sparkSession)
     return rows.mapInArrow(convert, columns)
-
-
-@cache
-def _share_package(context: SparkContext) -> None:
-    """Let local workers import a package that is not installed. Clusters use ``--py-files``."""
-    folder = Path(risecast.__file__).parent
-    if context.master.partition("[")[0] == "local" and folder.is_dir():
-        context.addFile(folder.as_uri(), recursive=True)

@@ -34,9 +34,11 @@ def test_from_odd_documents_to_shards(spark, tmp_path):
     assert sharded.columns == [*columns, "size", "shard", "slot"]
     result = records(sharded)
 
-    # The long document's source gives most of the budget, and all others stop at three epochs.
+    # Of 84,260 words, b and the null source stop at three epochs. Source a gets five sixths of the
+    # rest, which 35 of its documents meet best. One sixth is under half of c's one long document.
     copies = Counter(row["doc_id"] for row in result)
-    assert copies == {**dict.fromkeys([*range(12), 23, None], 3), 9004: 6}
+    assert sorted(copies.pop(number) for number in range(12)) == [2] + [3] * 11
+    assert copies == {23: 3, None: 3, 9004: 6}
     assert {row["text"] for row in result if row["doc_id"] == 5} == {prose(5, 2000)}
     assert all(row["n_chars"] == len(row["text"]) for row in result)
     assert len({(row["shard"], row["slot"]) for row in result}) == len(result)
