@@ -3,11 +3,19 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from risecast.operators import groups
+from risecast.queries.catalog import QUERIES
 from risecast.session import build_session, temporary_setting
 from tests.odd_market import odd_tables
-from tests.support import write_tables
+from tests.support import physical_plan, write_tables
+
+
+def data_folder(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
@@ -31,12 +39,12 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A market large enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +60,40 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 0)
     with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         yield
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of each frame that is written during the test, by its path."""
+    plans = {}
+
+    def recording(write):
+        def record_and_write(writer, path, *arguments, **options):
+            plans[path] = physical_plan(writer._df)
+            return write(writer, path, *arguments, **options)
+
+        return record_and_write
+
+    for name in ("parquet", "json", "text"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
+@pytest.fixture
+def worked(spark, tmp_path):
+    """Run a query on a few given rows. Returns sorted tuples, with doubles to six decimals."""
+
+    def run(query, *columns, **tables):
+        rows = QUERIES[query](spark, write_tables(tmp_path, **tables)).select(*columns or "*")
+        return sorted(
+            tuple(round(value, 6) if isinstance(value, float) else value for value in row)
+            for row in rows.collect()
+        )
+
+    return run

@@ -129,6 +129,21 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_before_shuffle(plan, scanned):
+    """For each file scan that mentions ``scanned``, the plan's steps from it up to an exchange."""
+    steps = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
+    stages = []
+    for place, (depth, line) in enumerate(steps):
+        if "FileScan" in line and scanned in line:
+            stage = [line]
+            for above, text in reversed(steps[:place]):
+                if above < depth and "Exchange " not in stage[-1]:
+                    stage.append(text)
+                    depth = above
+            stages.append("\n".join(stage))
+    return stages
+
+
 def _arrow_table(name, rows):
     bar = pa.struct([(feature, pa.float64()) for feature in BAR_FEATURES])
     types = {

@@ -20,11 +20,11 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in INPUT_TABLES})
 
 
-def test_on_the_sample_market(spark, sample_dir, name):
+def test_on_the_sample_market(spark, sample_dir, name, written_plans):
     result = QUERIES[name](spark, sample_dir)
     expected = run_sql(sql_of(name), sample_dir)
     assert result.columns == list(expected[0])
-    plan = physical_plan(result)
+    plan = "".join([physical_plan(result), *written_plans.values()])
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
     assert_same_rows(records(result), expected)
 
