@@ -1,6 +1,7 @@
 """Ranking, splitting and joining by keys of which one may hold a large share of all rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ HOT_KEY_ROWS = 30_000
 MAX_HOT_KEYS = 1000
 # Hot keys are found in a sample that holds this many rows of a key with HOT_KEY_ROWS.
 SIGHTINGS = 100
+# A Bloom filter of 64-bit words. It lets about 1% through at five million keys, and 5% at ten.
+BLOOM_WORDS = 1 << 20
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -76,14 +79,22 @@ def join_lookup(
 
 
 def narrow_to_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Leave out the rows whose key the batch lacks, if its keys are few enough to broadcast.
+    """Leave out, without a shuffle, all or nearly all of the rows whose key the batch lacks.
 
     An outer join of a small batch to a large table then does not shuffle all of the table.
     """
     wanted = batch.select(*keys).distinct()
-    if not fits_broadcast(wanted):
-        return rows
-    return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    return _through_bloom_filter(rows, wanted, keys)
+
+
+def only_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows that match a table of keys. Those that do not are hardly ever shuffled."""
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    likely = _through_bloom_filter(rows, wanted, wanted.columns)
+    return likely.join(wanted, wanted.columns, "left_semi")
 
 
 def narrow_to_periods(rows: DataFrame, batch: DataFrame, period: str) -> DataFrame:
@@ -100,6 +111,20 @@ def narrow_to_periods(rows: DataFrame, batch: DataFrame, period: str) -> DataFra
     return rows.where(f"{period} IN ({literals})" if found else "false")
 
 
+def _through_bloom_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A key sets four bits of one word, so ``BLOOM_WORDS`` bounds the broadcast."""
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(BLOOM_WORDS))
+    bits = [
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, at).cast("int"))
+        for at in (40, 46, 52, 58)
+    ]
+    mask = reduce(Column.bitwiseOR, bits)
+    words = wanted.groupBy(word.alias("bloom_word")).agg(F.bit_or(mask).alias("bloom_bits"))
+    passes = (word == F.col("bloom_word")) & (mask.bitwiseAND(F.col("bloom_bits")) == mask)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def _hottest(rows: DataFrame, key: Column, count: int) -> list:
     """Up to ``count`` hot keys. The sample picks a key's route and never changes a result."""
     seen = rows.select(key.alias("key")).sample(min(1.0, SIGHTINGS / HOT_KEY_ROWS), seed=0)

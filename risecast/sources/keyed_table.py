@@ -1,19 +1,28 @@
 """A Parquet table that takes upserts and deletes without being rewritten."""
 
 import re
+import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from risecast.operators.groups import Step, fits_broadcast, latest_per_key, unchanged
+from risecast.operators.groups import (
+    Step,
+    fits_broadcast,
+    latest_per_key,
+    narrow_to_keys,
+    unchanged,
+)
 from risecast.sources.files import Folder
 from risecast.sources.tables import small_table
 
 DELETED = "is_deleted"
 COMMIT = "commit_no"
 MAX_LIVE_PARTS = 16
+# How long a reader may still use the folders that a compaction has replaced.
+RETENTION_SECONDS = 6 * 3600
 
 
 class Part(NamedTuple):
@@ -50,6 +59,8 @@ class KeyedTable:
         self._schema = f"{schema}, {DELETED} boolean, {COMMIT} int"
         self._keys = list(keys)
         self._sort_by = list(sort_by or keys)
+        self._written: set[Part] = set()
+        self._superseded_at: dict[Part, float] = {}
 
     def last_commit(self) -> int:
         """The number of the newest commit, counted from 1. It is 0 for a table never written."""
@@ -59,10 +70,11 @@ class KeyedTable:
     def read(self, keep: Step = unchanged) -> DataFrame:
         """The rows as of the newest commit.
 
-        ``keep`` filters them row by row, early enough that the bulk of those it drops is never
-        shuffled. Spark would not move a join that far down by itself.
+        ``keep`` filters them row by row, in the scan of every part. Versions are then resolved only
+        for the keys of the rows that it kept, so a small selection shuffles little.
         """
-        rows = self._net_changes(self._live_parts(), keep)
+        parts = self._live_parts()
+        rows = self._net_changes(parts) if keep is unchanged else self._selection(parts, keep)
         return rows.where(~F.col(DELETED)).drop(DELETED, COMMIT)
 
     def commit(self, changes: DataFrame) -> DataFrame:
@@ -71,9 +83,11 @@ class KeyedTable:
         A row replaces or adds its key, or removes it if it has a true ``is_deleted`` column.
         Columns that the table lacks stay in the change set, as a record of the change.
         """
-        if len(self._live_parts()) >= MAX_LIVE_PARTS:
+        parts = self._live_parts()
+        if len(parts) >= MAX_LIVE_PARTS:
             self.compact()
-        number = self.last_commit() + 1
+            self.expire()
+        number = parts[-1].last + 1 if parts else 1
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         return self._write(changes.withColumn(COMMIT, F.lit(number)), Part(number, number))
@@ -94,9 +108,18 @@ class KeyedTable:
         if parts[0].first == 1:
             rows = rows.where(~F.col(DELETED))
         self._write(rows, Part(parts[0].first, parts[-1].last))
+        self._superseded_at |= dict.fromkeys(self._written.intersection(parts), time.monotonic())
+
+    def expire(self, retention_seconds: float = RETENTION_SECONDS) -> None:
+        """Remove the folders that this very object wrote and, long enough ago, replaced."""
+        for part, since in list(self._superseded_at.items()):
+            if time.monotonic() - since >= retention_seconds:
+                self._folder.remove(part.name)
+                self._written.remove(part)
+                del self._superseded_at[part]
 
     def superseded_paths(self) -> list[str]:
-        """The folders that compaction has replaced, for a retention job to expire."""
+        """All replaced folders. Those of earlier runs are left to a retention job."""
         live, newest = self._live_parts(), self.last_commit()
         return [
             self._folder.child(part.name)
@@ -104,10 +127,20 @@ class KeyedTable:
             if part.last <= newest and part not in live
         ]
 
-    def _net_changes(self, parts: Sequence[Part], keep: Step = unchanged) -> DataFrame:
-        if not parts:
-            return small_table(self._spark, [], self._schema)
-        oldest, newer = keep(self._scan(parts[:1])), parts[1:]
+    def _selection(self, parts: Sequence[Part], keep: Step) -> DataFrame:
+        """The kept rows of all parts, less those whose key a later commit has changed."""
+        candidates = keep(self._scan(parts))
+        if len(parts) < 2:
+            return candidates
+        versions = narrow_to_keys(self._scan(parts[1:]), candidates, self._keys)
+        newest = versions.groupBy(*self._keys).agg(F.max(COMMIT).alias("newest"))
+        # Spark would move an anti join below the joins of ``keep``, and so shuffle every row.
+        resolved = candidates.join(newest, self._keys, "left")
+        is_current = F.col(COMMIT) == F.coalesce("newest", COMMIT)
+        return resolved.where(is_current).select(*candidates.columns)
+
+    def _net_changes(self, parts: Sequence[Part]) -> DataFrame:
+        oldest, newer = self._scan(parts[:1]), parts[1:]
         if not newer:
             return oldest
         changes = self._scan(newer)
@@ -116,9 +149,11 @@ class KeyedTable:
             changed_keys = F.broadcast(changed_keys)
         if len(newer) > 1:
             changes = latest_per_key(changes, self._keys, [COMMIT])
-        return keep(changes).unionByName(oldest.join(changed_keys, self._keys, "left_anti"))
+        return changes.unionByName(oldest.join(changed_keys, self._keys, "left_anti"))
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
+            return small_table(self._spark, [], self._schema)
         paths = [self._folder.child(part.name) for part in parts]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
@@ -130,6 +165,7 @@ class KeyedTable:
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(path)
         )
+        self._written.add(part)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def _parts(self) -> list[Part]:

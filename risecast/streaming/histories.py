@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from risecast.operators import histories
-from risecast.operators.groups import narrow_to_keys
+from risecast.operators.groups import narrow_to_keys, only_with_keys
 from risecast.schemas import VENDOR_BAR
 from risecast.sources.keyed_table import KeyedTable
 from risecast.sources.scratch import cached
@@ -39,7 +39,7 @@ class LiveHistories:
                 .join(stored, "symbol", "left")
                 .where(F.col("stored_version").isNull() | (version > F.col("stored_version")))
             )
-            parsed = histories.parse_histories(responses.join(newer, "fetch_id", "left_semi"))
+            parsed = histories.parse_histories(only_with_keys(responses, newer.select("fetch_id")))
             self.table.commit(parsed.withColumnRenamed("symbol", "code"))
 
     def read(self) -> DataFrame:

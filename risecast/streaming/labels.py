@@ -14,6 +14,7 @@ LABELLED_CLOSES = (
     "code string, time date, fetched_at timestamp, bar_id bigint, close double, "
     "bars_before int, frame_end date, hit_time date"
 )
+MAX_NAMED_CODES = 100
 
 
 class LiveLabels:
@@ -60,7 +61,17 @@ class LiveLabels:
 
 
 def _affected_tails(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The batch's earliest day prunes the scan; each code's own earliest day does the rest."""
-    earliest = F.lit(arrived.agg(F.min("time")).first()[0])
-    recent = stored.where(F.isnull("frame_end") | (F.col("frame_end") >= earliest))
-    return within_reach(recent, reach_of(arrived))
+    """A literal filter prunes the scan; each code's own earliest day does the rest.
+
+    The codes that reach furthest back are named in the filter, so that a few old corrections do not
+    open the past of all the others.
+    """
+    reach, frame_end = reach_of(arrived), F.col("frame_end")
+    earliest = reach.orderBy("since").take(MAX_NAMED_CODES + 1)
+    if not earliest:
+        return stored.limit(0)
+    usual = earliest[-1].since
+    is_named = F.col("code").isin([one.code for one in earliest if one.since < usual])
+    is_recent = frame_end.isNull() | (frame_end >= usual)
+    is_reopened = is_named & (frame_end >= earliest[0].since)
+    return within_reach(stored.where(is_recent | is_reopened), reach)

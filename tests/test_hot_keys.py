@@ -65,7 +65,7 @@ def test_a_polled_code_is_thinned_to_one_row_a_day(spark):
     assert sorted(column(bars.current_series(rows), "bar_id")) == [297, 298, 299, 901]
 
 
-def test_a_table_is_narrowed_to_a_small_batch_and_left_whole_for_a_large_one(spark, monkeypatch):
+def test_a_table_is_narrowed_to_a_batch_of_any_size_by_its_keys(spark, monkeypatch):
     rows, batch = keyed(spark, {"a": 1, "b": 1, "c": 1}), keyed(spark, {"a": 1, "b": 1})
 
     def kept():
@@ -75,7 +75,16 @@ def test_a_table_is_narrowed_to_a_small_batch_and_left_whole_for_a_large_one(spa
     assert kept() == (2, 2)
     monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 1)
     monkeypatch.setattr(groups, "MAX_FILTER_VALUES", 1)
-    assert kept() == (3, 3)
+    assert kept() == (2, 3)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_overfull_bloom_filter_loses_no_key_and_the_exact_join_adds_none(spark, monkeypatch):
+    monkeypatch.setattr(groups, "BLOOM_WORDS", 8)
+    rows, wanted = spark.range(2000), spark.range(0, 2000, 10)
+    narrowed = set(column(groups.narrow_to_keys(rows, wanted, ["id"]), "id"))
+    assert set(range(0, 2000, 10)) < narrowed < set(range(2000))
+    assert_same_rows(records(groups.only_with_keys(rows, wanted)), records(wanted))
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -18,6 +18,7 @@ from tests.support import (
     delivery,
     physical_plan,
     records,
+    steps_before_shuffle,
     table,
 )
 
@@ -58,7 +59,8 @@ def test_a_filter_runs_before_the_shuffle_and_brings_no_old_row_back(spark, stor
     rows = store.read(lambda part: part.join(wanted, "value", "left_semi"))
     with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         plan = physical_plan(rows)
-    assert "LeftSemi" in plan[plan.index("LeftAnti") :].split("Exchange hashpartitioning")[1]
+    stages = steps_before_shuffle(plan, "key#")
+    assert len(stages) > 1 and all("LeftSemi" in stage for stage in stages)
     assert content(rows) == {"b": 1, "c": 1}
 
 
@@ -87,6 +89,17 @@ def test_compaction_keeps_the_content_and_bounds_what_is_read(spark, store, monk
     assert not folders_read & {f"file://{path}" for path in store.superseded_paths()}
 
 
+def test_a_table_expires_only_what_it_wrote_and_replaced_itself(spark, store, tmp_path):
+    KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"]).commit(changes(spark, a=1))
+    store.commit(changes(spark, b=2))
+    store.compact()
+    store.expire()
+    assert len(store.superseded_paths()) == 2
+    store.expire(retention_seconds=0)
+    assert [path[-19:] for path in store.superseded_paths()] == ["000000001-000000001"]
+    assert content(store.read()) == {"a": 1, "b": 2}
+
+
 def test_merging_the_same_updates_again_changes_nothing(spark, odd_dir, tmp_path):
     stored, updates = (read_table(spark, odd_dir, name) for name in ("daily_bars", "bar_updates"))
     bars = BarStore(spark, str(tmp_path))
