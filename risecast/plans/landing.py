@@ -1,25 +1,31 @@
 """Before stage one: fetch from the vendor and append the raw responses to the landed tables.
 
 Nothing is judged here. Failed requests land too, with a null body, for the audits to show.
+Requests go out in waves, and each wave lands before the next starts, so a stop loses one at most.
 """
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from risecast.functions.dates import utc_date
 from risecast.operators.histories import grade_responses, history_coverage
 from risecast.operators.listing import PAGE_SIZE, crawl_extents, listed_symbols
+from risecast.operators.long_windows import with_running_totals
 from risecast.sources.files import Folder
-from risecast.sources.scratch import materialize
-from risecast.sources.tables import read_table, small_table
+from risecast.sources.scratch import materialize, scratch_folder
+from risecast.sources.tables import read_table, replace_table, small_table
 from risecast.sources.vendor import Vendor, download, fill_url
 
 # A full history is asked for from this day on.
 HISTORY_BEGIN = datetime.date(1900, 1, 1)
 ANSWER = ("fetched_at", "body", "error")
+# Requests per connection in a wave. The first waves are small, so that something lands soon.
+FIRST_WAVE, WAVE_GROWTH, FULL_WAVE = 5, 4, 500
+PAGES_PER_BLOCK = 1000
+# First pages that are fetched this close together belong to one pass over the boards.
+SAME_PASS = datetime.timedelta(hours=1)
 
 
 def new_crawls(spark: SparkSession, boards: Sequence[str]) -> DataFrame:
@@ -31,24 +37,42 @@ def new_crawls(spark: SparkSession, boards: Sequence[str]) -> DataFrame:
 def land_listings(crawls: DataFrame, vendor: Vendor, data_dir: str) -> DataFrame:
     """Crawl each board's symbol list into ``listing_pages``, and return the new rows.
 
-    The first pages tell how many more there are; those are then all fetched in parallel.
+    The first pages land first and tell how many more there are. If that is more than the vendor can
+    have, the crawl goes no further, and its second page lands as failed with that reason.
     """
     url = fill_url(
         vendor.listing_url, board=F.col("board"), page=F.col("page_no"), size=F.lit(PAGE_SIZE)
     )
+    table = f"{data_dir}/listing_pages.parquet"
     page_id = F.xxhash64("crawl_id", "page_no", "fetched_at").alias("page_id")
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        pages = download(wanted.select("crawl_id", "page_no", url.alias("url")), vendor)
-        return materialize(pages.select(page_id, "crawl_id", "page_no", *ANSWER), "fetched-pages")
+        requests = wanted.select("crawl_id", "page_no", url.alias("url"))
+        return _land_in_waves(requests, vendor, page_id, table)
 
     first = fetch(crawls.withColumn("page_no", F.lit(1)))
+    extents = materialize(crawls.join(crawl_extents(first), "crawl_id"), "extents")
+    is_possible = F.col("expected_pages") <= vendor.max_pages
+    reason = f"impossible count: %d symbols need more than {vendor.max_pages} pages"
+    failure = {
+        "page_no": F.lit(2),
+        "fetched_at": F.lit(_now()),
+        "body": F.lit(None).cast("string"),
+        "error": F.format_string(reason, "declared_count"),
+    }
+    refused = extents.where(~is_possible).withColumns(failure).select(page_id, *first.columns[1:])
+    if not refused.isEmpty():
+        refused.write.mode("append").parquet(table)
+
+    last, block = F.col("expected_pages").cast("int"), F.col("block")
+    block_end = F.least(block + PAGES_PER_BLOCK - 1, last)
     others = (
-        crawls.join(crawl_extents(first), "crawl_id")
-        .where(F.col("expected_pages") > 1)
-        .withColumn("page_no", F.explode(F.sequence(F.lit(2), F.col("expected_pages").cast("int"))))
+        extents.where(is_possible & (F.col("expected_pages") > 1))
+        .withColumn("block", F.explode(F.sequence(F.lit(2), last, F.lit(PAGES_PER_BLOCK))))
+        .repartition("crawl_id", block)
+        .withColumn("page_no", F.explode(F.sequence(block, block_end)))
     )
-    return _land(first.unionByName(fetch(others)), data_dir, "listing_pages")
+    return first.unionByName(refused).unionByName(fetch(others))
 
 
 def land_histories(
@@ -61,18 +85,21 @@ def land_histories(
         begin=F.lit(HISTORY_BEGIN),
         end=F.lit(until or datetime.date.today()),
     )
-    responses = download(symbols.select("symbol", url.alias("url")), vendor).select(
-        F.xxhash64("symbol", "fetched_at").alias("fetch_id"), "symbol", *ANSWER
-    )
-    return _land(materialize(responses, "fetched-histories"), data_dir, "history_responses")
+    requests = symbols.select("symbol", url.alias("url"))
+    fetch_id = F.xxhash64("symbol", "fetched_at").alias("fetch_id")
+    return _land_in_waves(requests, vendor, fetch_id, f"{data_dir}/history_responses.parquet")
 
 
 def symbols_to_fetch(
-    spark: SparkSession, data_dir: str, since: datetime.date | None = None
+    spark: SparkSession, data_dir: str, since: datetime.datetime | None = None
 ) -> DataFrame:
-    """The symbols listed since a UTC day (default: today) that have no usable history as new."""
-    is_recent = utc_date(F.col("fetched_at")) >= (since or _now().date())
-    symbols = listed_symbols(read_table(spark, data_dir, "listing_pages").where(is_recent))
+    """The symbols listed since an instant that have no usable history as new.
+
+    By default that is the start of the latest landed pass over the boards, however long ago.
+    """
+    pages, fetched_at = read_table(spark, data_dir, "listing_pages"), F.col("fetched_at")
+    is_recent = fetched_at >= (F.lit(since) if since else _start_of_latest_pass(pages))
+    symbols = listed_symbols(pages.where(is_recent))
     if not Folder(spark, data_dir).has("history_responses.parquet"):
         return symbols
     grades = grade_responses(read_table(spark, data_dir, "history_responses").where(is_recent))
@@ -80,9 +107,36 @@ def symbols_to_fetch(
     return coverage.where(F.col("status").isin("missing", "failed")).select("symbol")
 
 
-def _land(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
-    rows.write.mode("append").parquet(f"{data_dir}/{table}.parquet")
-    return rows
+def _start_of_latest_pass(pages: DataFrame) -> Column:
+    first_pages = pages.where(F.col("page_no") == 1)
+    latest = first_pages.agg(F.max("fetched_at")).scalar()
+    of_pass = first_pages.where(F.col("fetched_at") >= latest - SAME_PASS)
+    micros = of_pass.agg(F.unix_micros(F.min("fetched_at"))).first()[0]
+    if micros is None:
+        raise ValueError("no crawl has landed, so there is no fetch to resume")
+    return F.timestamp_micros(F.lit(micros))
+
+
+def _land_in_waves(requests: DataFrame, vendor: Vendor, row_id: Column, table: str) -> DataFrame:
+    """Fetch each request's ``url``, append the answers to the table, and return them."""
+    keys = requests.drop("url").columns
+    counted = requests.withColumn("one", F.lit(1))
+    numbered = with_running_totals(counted, [], F.struct(*keys), {"number": "one"})
+    numbered = materialize(numbered, "requests")
+    folder = scratch_folder(requests.sparkSession, "fetched")
+    for first, last in _waves(numbered.count(), vendor.connections):
+        answers = download(numbered.where(F.col("number").between(first, last)), vendor)
+        fetched = replace_table(answers.select(row_id, *keys, *ANSWER), f"{folder}/from-{first}")
+        fetched.write.mode("append").parquet(table)
+    return requests.sparkSession.read.parquet(folder, recursiveFileLookup=True)
+
+
+def _waves(requests: int, connections: int) -> Iterator[tuple[int, int]]:
+    """The first and last request of each wave, counted from 1. There is at least one wave."""
+    done, size = 0, FIRST_WAVE
+    while done < max(requests, 1):
+        yield done + 1, done + size * connections
+        done, size = done + size * connections, min(size * WAVE_GROWTH, FULL_WAVE)
 
 
 def _now() -> datetime.datetime:

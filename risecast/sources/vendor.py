@@ -22,7 +22,8 @@ class Vendor:
 
     ``listing_url`` may hold ``{board}``, ``{page}`` and ``{size}``; ``history_url`` may hold
     ``{symbol}``, ``{begin}`` and ``{end}``. Each connection first visits ``session_url``, if there
-    is one, and keeps its cookies. A ``transport`` takes the place of plain HTTP.
+    is one, and keeps its cookies. A ``transport`` takes the place of plain HTTP. A listing that
+    declares more than ``max_pages`` pages is reported as broken.
     """
 
     listing_url: str
@@ -34,6 +35,7 @@ class Vendor:
     retry_seconds: float = 1.0
     timeout_seconds: float = 30.0
     transport: Transport | None = None
+    max_pages: int = 1_000_000
 
 
 def fill_url(template: str, **values: Column) -> Column:

@@ -1,17 +1,19 @@
 """Fetching, from a made-up vendor whose answers are local files or a function."""
 
+import datetime
 import json
 from collections import Counter
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.errors import PythonException
 
 from risecast import cli
 from risecast.plans import landing
 from risecast.queries.runs import ingest_market_history
 from risecast.sources.tables import read_table, small_table
 from risecast.sources.vendor import Vendor
-from tests.support import column, day, records, vendor_bar
+from tests.support import column, day, instant, records, vendor_bar, write_tables
 
 
 @pytest.fixture
@@ -46,6 +48,41 @@ def test_a_fetch_lands_the_listed_symbols_and_a_resumed_one_only_the_rest(spark,
     assert sorted(column(ingest_market_history(spark, data_dir), "code")) == sorted(fetches)
 
 
+def test_a_fetch_that_stops_midway_is_resumed_days_later_with_only_the_rest(spark, tmp_path):
+    def page(page_id, symbols, fetched_at):
+        body = json.dumps({"stocks": [{"symbol": symbol} for symbol in symbols]})
+        keys = {"page_id": page_id, "crawl_id": page_id, "page_no": 1}
+        return {**keys, "fetched_at": fetched_at, "body": body}
+
+    def answer(url):
+        if url == "S17":
+            raise RuntimeError("stopped")
+        return b'{"chartlist":[]}'
+
+    symbols = [f"S{number:02}" for number in range(30)]
+    boards = [page(1, symbols[:20], instant(0, 23.99)), page(2, symbols[20:], instant(1, 0.01))]
+    data_dir = write_tables(tmp_path, listing_pages=[page(0, ["DELISTED"], instant(-1)), *boards])
+    vendor = Vendor("", "{symbol}", connections=2, transport=answer)
+    with pytest.raises(PythonException, match="stopped"):
+        landing.land_histories(landing.symbols_to_fetch(spark, data_dir), vendor, data_dir)
+    assert sorted(column(landing.symbols_to_fetch(spark, data_dir), "symbol")) == symbols[10:]
+    long_ago = datetime.datetime(2000, 1, 1, tzinfo=datetime.timezone.utc)
+    assert "DELISTED" in column(landing.symbols_to_fetch(spark, data_dir, long_ago), "symbol")
+
+
+def test_an_impossible_count_costs_only_its_own_crawl(spark, tmp_path, monkeypatch):
+    def answer(url):
+        return json.dumps({"count": {"count": int(url.split("/")[0])}, "stocks": []}).encode()
+
+    monkeypatch.setattr(landing, "PAGES_PER_BLOCK", 3)
+    crawls = small_table(spark, [(1, "240"), (2, "999999999999")], "crawl_id bigint, board string")
+    vendor = Vendor("{board}/{page}", "", connections=1, transport=answer)
+    [failed] = records(landing.land_listings(crawls, vendor, str(tmp_path)).where("body IS NULL"))
+    assert failed["error"].startswith("impossible count: 999999999999 symbols")
+    landed = read_table(spark, str(tmp_path), "listing_pages").select("crawl_id", "page_no")
+    assert sorted(map(tuple, landed.collect())) == [*((1, n) for n in range(1, 9)), (2, 1), (2, 2)]
+
+
 def test_failed_requests_are_retried_in_a_new_session(spark, tmp_path):
     asked = []
 
