@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from risecast.operators.groups import join_lookup
 from risecast.operators.long_windows import with_running_totals
 from risecast.operators.signals import is_signal
+from risecast.sources.scratch import materialize
 
 
 def confusion(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -61,9 +63,10 @@ def roc_curve(scores: DataFrame, by: Sequence[str], points: int = 1000) -> DataF
     totals = thresholds.groupBy(*by).agg(
         F.sum("positives_at").alias("positives"), F.sum("negatives_at").alias("negatives")
     )
+    both_labels = totals.where("positives > 0 AND negatives > 0")
     passing, tied = "true_pos + false_pos", "positives_at + negatives_at"
     spans = (
-        thresholds.join(totals.where("positives > 0 AND negatives > 0"), list(by))
+        join_lookup(thresholds, materialize(both_labels, "totals"), by)
         .selectExpr(
             "*",
             f"({passing} - ({tied})) * {points} div (positives + negatives) + 1 AS first_point",

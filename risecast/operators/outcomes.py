@@ -8,6 +8,7 @@ from risecast.operators.bars import newest_in_series, thin_hot_codes
 from risecast.operators.groups import top_per_key
 from risecast.rules import TEN_PERCENT, RiseRule
 from risecast.schemas import BAR_KEY, BAR_VERSION
+from risecast.sources.scratch import materialize
 
 # A code usually has one index per run date, and so uses one salt. One with very many is spread.
 SALTS = 256
@@ -17,8 +18,9 @@ def with_later_bars(scores: DataFrame, deliveries: DataFrame, bar: Column, count
     """Add ``later_bars``: ``bar`` for each of the code's first current bars after ``run_date``.
 
     A range join would pair every score with every later bar. Instead each distinct run date is
-    slotted into its code's series, where it sees the next bars through a window. Deliveries up to
-    the earliest run date are filtered out at the scan.
+    slotted into its code's series, which the calendar bounds, and picks the next bars from it.
+    Deliveries up to the earliest run date are filtered out at the scan. ``bar`` starts with the
+    time, and the scores should be cheap to read three times.
     """
     salted = scores.withColumn("salt", F.pmod(F.xxhash64("index"), F.lit(SALTS)))
     runs = salted.select("code", F.col("run_date").alias("time"), "salt").distinct()
@@ -29,14 +31,20 @@ def with_later_bars(scores: DataFrame, deliveries: DataFrame, bar: Column, count
     )
     # A bar has no salt, and so comes before the runs of its own day.
     slot = ["time", "salt"]
-    code = Window.partitionBy("code")
-    next_bars = code.orderBy("bars_so_far").rangeBetween(1, count)
+    bars_so_far = F.count("bar").over(Window.partitionBy("code").orderBy(*slot)).cast("int")
+    run = F.when(F.isnull("bar"), F.struct(F.col("time").alias("run_date"), "salt", "bars_so_far"))
+
+    def with_next_bars(one: Column) -> Column:
+        following = [F.get("bars", one["bars_so_far"] + ahead) for ahead in range(count)]
+        return one.withField("later_bars", F.filter(F.array(*following), F.isnotnull))
+
     outlooks = (
         newest_in_series(timeline, slot, BAR_VERSION)
-        .withColumn("bars_so_far", F.count("bar").over(code.orderBy(*slot)))
-        .withColumn("later_bars", F.collect_list("bar").over(next_bars))
-        .where(F.isnull("bar"))
-        .select("code", F.col("time").alias("run_date"), "salt", "later_bars")
+        .withColumn("bars_so_far", bars_so_far)
+        .groupBy("code")
+        .agg(F.sort_array(F.collect_list("bar")).alias("bars"), F.collect_list(run).alias("runs"))
+        .select("code", F.inline(F.transform("runs", with_next_bars)))
+        .drop("bars_so_far")
     )
     return (
         salted.join(outlooks, ["code", "run_date", "salt"], "left")
@@ -78,7 +86,8 @@ def with_outcomes(
 ) -> DataFrame:
     """Judge each score by the current bars after its run date."""
     bar = F.struct("time", "close")
-    return judge(with_later_bars(scores, deliveries, bar, rule.last_bar), rule)
+    stored = materialize(scores.drop("probability"), "scores")
+    return judge(with_later_bars(stored, deliveries, bar, rule.last_bar), rule)
 
 
 def with_true_labels(
