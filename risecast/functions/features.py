@@ -12,21 +12,24 @@ NULL_FEATURE = "null_feature"
 NON_FINITE_FEATURE = "non_finite_feature"
 
 
-def bar_features() -> Column:
-    """The row's bar as a struct: its range around the open and the close, then its indicators."""
-    high, low = F.col("high"), F.col("low")
+def bar_features(bar: Column | None = None) -> Column:
+    """Of a bar struct, or else the row's bar: its range around open and close, its indicators."""
+    field = F.col if bar is None else bar.getField
+    high, low = field("high"), field("low")
     ratios = [
         guarded_ratio(distance, price)
-        for price in (F.col("open"), F.col("close"))
+        for price in (field("open"), field("close"))
         for distance in (high - price, price - low)
     ]
-    values = ratios + [F.col(name) for name in INDICATORS]
+    values = ratios + [field(name) for name in INDICATORS]
     return F.struct(*[value.alias(name) for value, name in zip(values, BAR_FEATURES)])
 
 
-def has_null_price() -> Column:
-    """Whether the row's bar lacks one of its four prices. NaN is not null."""
-    return _any_null(PRICES)
+def has_null_price(bar: Column | None = None) -> Column:
+    """Whether a bar struct, or else the row's bar, lacks one of its prices. NaN is not null."""
+    if bar is None:
+        return _any_null(PRICES)
+    return F.greatest(*[bar[name].isNull() for name in PRICES])
 
 
 def feature_defect(features: Sequence[str] = NESTED_FEATURES) -> Column:

@@ -17,6 +17,7 @@ from risecast.functions.bar_lists import (
     versioned_bar,
 )
 from risecast.functions.dates import utc_date
+from risecast.functions.evaluation import bind
 from risecast.functions.features import (
     NON_FINITE_FEATURE,
     NULL_FEATURE,
@@ -26,6 +27,7 @@ from risecast.functions.features import (
     has_null_price,
 )
 from risecast.functions.keys import row_index
+from risecast.functions.numbers import nan_to_null, reaches
 from risecast.operators.bars import current_series, position, recency, series, whole_series
 from risecast.operators.groups import top_per_key
 from risecast.operators.labels import BARS_BEFORE_BASE, is_labelled, with_labels
@@ -37,24 +39,38 @@ ROW_BARS = len(BAR_SLOTS)
 LATEST_BAR = (
     f"struct<{VERSIONED_BAR_FIELDS}, close double, features struct<{doubles(BAR_FEATURES)}>>"
 )
+# What sliding says of each bar: of itself, of the row that it ends, and of its forward frame.
+SLID_COLUMNS = (
+    *("code", "pos", "time", "close", "lacks_price", "is_spoiled", "is_last"),
+    *(*BAR_SLOTS, "row_defect"),
+    *("frame_bars", "frame_end", "label"),
+)
 
 
 def training_rows(
     bars: DataFrame, rule: RiseRule = TEN_PERCENT, order_by: str = "time"
 ) -> DataFrame:
     """One labelled row for every three consecutive bars that a forward frame follows."""
-    return dated_training_rows(bars, rule, order_by).drop("time", "frame_end")
+    return training_rows_of(slide(bars, rule, order_by))
 
 
 def dated_training_rows(
     bars: DataFrame, rule: RiseRule = TEN_PERCENT, order_by: str = "time"
 ) -> DataFrame:
     """Training rows with the third bar's ``time`` and the ``frame_end``, null if it is to come."""
-    rows = _slide(bars, rule, order_by).where(
-        is_labelled() & ~F.col("is_spoiled") & F.col("row_defect").isNull()
-    )
-    index = row_index(F.col("pos") - BARS_BEFORE_BASE, F.col("code"))
-    return rows.select(index.alias("index"), "code", *BAR_SLOTS, "label", "time", "frame_end")
+    return _dated_training_rows(slide(bars, rule, order_by))
+
+
+def training_rows_of(slid: DataFrame) -> DataFrame:
+    """The ``training_rows`` of bars that have been slid over already."""
+    return _dated_training_rows(slid).drop("time", "frame_end")
+
+
+def scoring_rows_of(slid: DataFrame, rule: RiseRule = TEN_PERCENT) -> DataFrame:
+    """The ``scoring_rows`` of bars that have been slid over already."""
+    rows = slid.where(F.col("is_last") & (F.col("pos") >= BARS_BEFORE_BASE) & _is_sound())
+    index = row_index(F.col("pos"), F.col("code")).alias("index")
+    return rows.select(index, "code", *BAR_SLOTS, *_prices(F.col("close"), rule))
 
 
 def scorable_positions(bars: DataFrame, rule: RiseRule = TEN_PERCENT) -> DataFrame:
@@ -123,6 +139,11 @@ def find_rejects(
     bars: DataFrame, rule: RiseRule = TEN_PERCENT, order_by: str = "time"
 ) -> DataFrame:
     """Every code, training row and scoring row that bad or too few bars cost, with the reason."""
+    return rejects_of(slide(bars, rule, order_by))
+
+
+def rejects_of(slid: DataFrame) -> DataFrame:
+    """The rejects of bars that have been slid over already."""
     pos, defect = F.col("pos"), F.col("row_defect")
     trusted, whole_row = ~F.col("is_spoiled"), pos >= BARS_BEFORE_BASE
 
@@ -137,9 +158,7 @@ def find_rejects(
         reject(trusted & is_labelled(), "training", pos - BARS_BEFORE_BASE, defect),
         reject(trusted & F.col("is_last") & whole_row, "scoring", pos, defect),
     )
-    suspects = _slide(bars, rule, order_by).where(
-        F.col("lacks_price") | F.col("is_last") | defect.isNotNull()
-    )
+    suspects = slid.where(F.col("lacks_price") | F.col("is_last") | defect.isNotNull())
     return suspects.select("code", F.inline(rejects)).where(F.col("reason").isNotNull())
 
 
@@ -157,7 +176,7 @@ def stack_kinds(**kinds: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
 
-def _slide(bars: DataFrame, rule: RiseRule, order_by: str) -> DataFrame:
+def slide(bars: DataFrame, rule: RiseRule = TEN_PERCENT, order_by: str = "time") -> DataFrame:
     """Each bar as the third of a row. All windows share one shuffle, one sort and one pass."""
     ordered = series(order_by)
     row = ordered.rowsBetween(-BARS_BEFORE_BASE, 0)
@@ -174,7 +193,55 @@ def _slide(bars: DataFrame, rule: RiseRule, order_by: str) -> DataFrame:
     )
     worst = F.col("has_null_feature")
     row_defect = F.when(worst, NULL_FEATURE).when(~worst, NON_FINITE_FEATURE)
-    return slid.withColumn("row_defect", row_defect)
+    return slid.withColumn("row_defect", row_defect).select(*SLID_COLUMNS)
+
+
+def slide_histories(histories: DataFrame, rule: RiseRule = TEN_PERCENT) -> DataFrame:
+    """The same from one row per ``code`` with its ordered ``bars``, which needs no shuffle."""
+
+    def best_closes(closes: Column) -> Column:
+        frame = range(rule.first_bar, rule.last_bar + 1)
+        return F.transform(
+            closes, lambda _, pos: F.array_max(F.array(*[F.get(closes, pos + n) for n in frame]))
+        )
+
+    bars, pos, bar = F.col("bars"), F.col("pos"), F.col("row")[BAR_SLOTS[-1]]
+    shifted = [F.concat(F.array_repeat(F.get(bars, -1), back), bars) for back in (2, 1, 0)]
+    aligned = F.arrays_zip(
+        *[array.alias(slot) for array, slot in zip(shifted, BAR_SLOTS)],
+        bind(F.transform(bars["close"], nan_to_null), best_closes).alias("best_close"),
+        F.slice(bars["time"], rule.last_bar + 1, F.size(bars)).alias("frame_end"),
+    )
+    rows = histories.select(
+        "code",
+        F.size(bars).alias("length"),
+        F.exists(bars, lambda one: has_null_price(one)).alias("is_spoiled"),
+        F.slice(aligned, 1, F.size(bars)).alias("rows"),
+    ).select("code", "length", "is_spoiled", F.posexplode("rows").alias("pos", "row"))
+    described = {
+        **{slot: bar_features(F.col("row")[slot]) for slot in BAR_SLOTS},
+        "time": bar["time"],
+        "close": bar["close"],
+        "lacks_price": has_null_price(bar),
+        "is_last": pos == F.col("length") - 1,
+        "frame_bars": F.greatest(
+            F.lit(0), F.least(F.col("length") - pos - rule.first_bar, F.lit(rule.horizon))
+        ),
+        "frame_end": F.col("row.frame_end"),
+        "label": reaches(F.col("row.best_close"), rule.target(bar["close"])).cast("double"),
+    }
+    slid = rows.withColumns(described).withColumn("row_defect", feature_defect())
+    return slid.select(*SLID_COLUMNS)
+
+
+def _dated_training_rows(slid: DataFrame) -> DataFrame:
+    index = row_index(F.col("pos") - BARS_BEFORE_BASE, F.col("code")).alias("index")
+    rows = slid.where(is_labelled() & _is_sound())
+    return rows.select(index, "code", *BAR_SLOTS, "label", "time", "frame_end")
+
+
+def _is_sound() -> Column:
+    return ~F.col("is_spoiled") & F.col("row_defect").isNull()
 
 
 def _with_features(bars: DataFrame) -> DataFrame:

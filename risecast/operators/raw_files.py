@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from risecast.functions.evaluation import computed_once
+from risecast.functions.features import has_null_price
 from risecast.functions.payloads import file_bars
 from risecast.operators.groups import join_lookup
 from risecast.operators.histories import unpack_bars
-from risecast.schemas import BAR_SLOTS, PRICES
+from risecast.schemas import BAR_SLOTS
 
 
 def scan_files(files: DataFrame) -> DataFrame:
@@ -28,9 +29,7 @@ def check_files(files: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("files"))
         .where(F.col("files") > 1)
     )
-    lacks_price = F.transform(
-        "bars", lambda bar: F.greatest(*[bar[name].isNull() for name in PRICES])
-    )
+    lacks_price = F.transform("bars", lambda bar: has_null_price(bar))
     reason = (
         F.when(F.col("code").isNull(), "stray")
         .when(F.col("files") > 1, "several_files")
@@ -59,6 +58,6 @@ def rejected_files(checked: DataFrame) -> DataFrame:
     )
 
 
-def accepted_bars(checked: DataFrame) -> DataFrame:
-    """The bars of the checked files that were not rejected."""
-    return unpack_bars(checked.where(F.col("reason").isNull()), "code")
+def accepted_histories(checked: DataFrame) -> DataFrame:
+    """The ``code`` and ``bars`` of the checked files that were not rejected."""
+    return checked.where(F.col("reason").isNull()).select("code", "bars")
