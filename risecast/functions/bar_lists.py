@@ -1,11 +1,15 @@
 """Short arrays of versioned bars, which let a job keep a few bars instead of a whole history."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from risecast.functions.evaluation import bind
 from risecast.schemas import BAR_VERSION
 
 VERSIONED_BAR_FIELDS = "time date, version struct<fetched_at timestamp, bar_id bigint>"
+FOLD_BLOCK = 64
 
 
 def versioned_bar(*payload: Column | str) -> Column:
@@ -32,3 +36,26 @@ def merge_bar_lists(known: Column, arrived: Column) -> Column:
 def last_elements(elements: Column, count: int) -> Column:
     """The last ``count`` elements in their order, or all if there are fewer."""
     return F.reverse(F.slice(F.reverse(elements), 1, count))
+
+
+def running_fold(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state after each value of a non-empty array.
+
+    Appending to an array copies it, so the states are gathered in short blocks.
+    """
+
+    def with_state(states: Column, value: Column) -> Column:
+        latest = F.element_at(states, -1)
+        return F.concat(states, F.transform(F.array(latest), lambda before: step(before, value)))
+
+    def fold(bound: Column) -> Column:
+        def with_block(blocks: Column, first: Column) -> Column:
+            latest = F.slice(F.element_at(blocks, -1), -1, 1)
+            states = F.aggregate(F.slice(bound, first, FOLD_BLOCK), latest, with_state)
+            return F.concat(blocks, F.array(F.slice(states, 2, FOLD_BLOCK)))
+
+        firsts = F.sequence(F.lit(1), F.size(bound), F.lit(FOLD_BLOCK))
+        states = F.flatten(F.aggregate(firsts, F.array(F.array(start)), with_block))
+        return F.slice(states, 2, F.size(bound))
+
+    return bind(values, fold)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from risecast.functions.features import bar_features
 from risecast.functions.keys import row_index
-from risecast.operators import bars, quality
+from risecast.operators import bars, indicators, quality
 from risecast.plans.stores import BarStore
 from risecast.queries.histories import VALUE_LIST
 from risecast.queries.inputs import read_series
@@ -137,6 +137,38 @@ BAR_VALUE_AUDIT_SQL = f"""
 """
 
 
+def indicator_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four indicators rebuilt from each code's closes, and how many gaps they could fill."""
+    return indicators.rebuild_indicators(read_series(spark, data_dir))
+
+
+INDICATOR_REBUILD_SQL = f"""
+    WITH RECURSIVE series AS MATERIALIZED ({STORED_SERIES}),
+    closes AS MATERIALIZED (
+        SELECT code, time, close, row_number() OVER (PARTITION BY code ORDER BY time) AS step
+        FROM series WHERE isfinite(close)
+    ),
+    averages(code, time, step, close, chg, fast, slow, dea) AS (
+        SELECT code, time, step, close, NULL::DOUBLE, close, close, 0::DOUBLE
+        FROM closes WHERE step = 1
+        UNION ALL
+        SELECT c.code, c.time, c.step, c.close, c.close - a.close,
+            a.fast + (c.close - a.fast) * 2 / 13 AS next_fast,
+            a.slow + (c.close - a.slow) * 2 / 27 AS next_slow,
+            a.dea + (next_fast - next_slow - a.dea) * 2 / 10
+        FROM averages a JOIN closes c ON c.code = a.code AND c.step = a.step + 1
+    ),
+    rebuilt AS (
+        SELECT code, time, chg, 2 * (fast - slow - dea) AS macd, fast - slow AS dif, dea
+        FROM averages
+    )
+    SELECT code, time, r.chg, r.macd, r.dif, r.dea,
+        len([pair FOR pair IN [[r.chg, s.chg], [r.macd, s.macd], [r.dif, s.dif], [r.dea, s.dea]]
+            IF isfinite(pair[1]) AND isfinite(pair[2]) IS NOT TRUE])::INT AS fillable
+    FROM series s LEFT JOIN rebuilt r USING (code, time)
+"""
+
+
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspensions and lost bars: neighbours in a series that are really market days apart."""
     return bars.find_gaps(read_table(spark, data_dir, "daily_bars"))
