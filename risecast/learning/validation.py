@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from risecast.learning.examples import SEED, NoTrainingRows, deal, run_fits, training_examples
 from risecast.learning.models import Boosted, Forest, score
 from risecast.learning.tuning import FOLDS
-from risecast.sources.scratch import checkpointed
+from risecast.sources.scratch import cached
 from risecast.sources.tables import small_table
 
 QUARTER_SCORES = "index string, quarter_start date, label double, p_rise double, prediction double"
@@ -45,12 +45,12 @@ def score_walking_forward(
     Quarters whose past lacks one of the labels give no rows.
     """
     spark = dated_training.sparkSession
-    rows = checkpointed(dated_training.withColumn("quarter_start", F.trunc("time", "quarter")))
     no_scores = small_table(spark, [], QUARTER_SCORES)
-    quarters = _quarters_with_a_past(rows)
-    if not quarters:
-        return no_scores
-    examples = training_examples(rows, "quarter_start", "frame_end")
+    with cached(dated_training.withColumn("quarter_start", F.trunc("time", "quarter"))) as rows:
+        quarters = _quarters_with_a_past(rows)
+        if not quarters:
+            return no_scores
+        examples = training_examples(rows, "quarter_start", "frame_end")
 
     def score_quarter(start: datetime.date) -> DataFrame:
         model = settings.fit(examples.where(F.col("frame_end") < start), seed)
