@@ -5,20 +5,23 @@ import datetime
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from risecast.learning.models import Boosted, Forest
+from risecast.learning.packages import Package
 from risecast.operators.listing import listed_symbols
-from risecast.operators.signals import report_signals
-from risecast.plans import datasets, landing, training
-from risecast.plans.daily import STAGES, DailyRun
+from risecast.operators.signals import final_scores, report_signals
+from risecast.plans import daily, landing
+from risecast.plans.export import export_folder
 from risecast.plans.outputs import Outputs
-from risecast.plans.stores import BarStore
+from risecast.plans.progress import STAGES
+from risecast.plans.stores import BarStore, TrainingStore
 from risecast.queries.catalog import QUERIES
-from risecast.queries.inputs import read_signals
+from risecast.queries.inputs import read_series, read_signals
 from risecast.rules import TEN_PERCENT, RiseRule
 from risecast.session import build_session
 from risecast.sources import dataset_json
-from risecast.sources.raw_folder import read_raw_files
+from risecast.sources.scratch import cached
 from risecast.sources.tables import read_table, stream_table
 from risecast.sources.vendor import Vendor
 from risecast.streaming.alerts import TargetAlerts
@@ -37,7 +40,8 @@ LIVE_STORES = {
     "labels": (LiveLabels, "daily_bars"),
     "feed": (FeedMonitor, "daily_bars"),
 }
-MODELS = {kind.published_as: kind for kind in (Forest, Boosted)}
+MODELS = (Forest.published_as, Boosted.published_as)
+SHOWN_ROWS = 20
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -63,7 +67,8 @@ def build_parser() -> argparse.ArgumentParser:
     fetch.add_argument("--header", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     fetch.add_argument("--boards", nargs="+", default=[""], help="the lists to crawl")
     fetch.add_argument("--connections", type=int, default=Vendor.connections)
-    fetch.add_argument("--resume", action="store_true", help="only fetch what today still lacks")
+    fetch.add_argument("--resume", action="store_true", help="fetch what the last crawl lacks")
+    fetch.add_argument("--since", type=datetime.datetime.fromisoformat, help="resume from then on")
 
     run = command("run", _run, "data_dir", "output_dir")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
@@ -74,9 +79,13 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--json", nargs=2, metavar=("TRAINING_DIR", "SCORING_DIR"))
     train.add_argument("--save-models", metavar="MODELS_DIR", help="a new folder for the winners")
 
-    for dated in (run, train):
-        dated.add_argument("--date", type=datetime.date.fromisoformat, help="default: today")
-    for labelling in (run, build):
+    export = command("export", _export, "data_dir", "folder")
+    refresh = command("refresh", _refresh, "data_dir", "store_dir")
+
+    today = datetime.date.today()
+    for dated in (run, build, train):
+        dated.add_argument("--date", type=datetime.date.fromisoformat, default=today)
+    for labelling in (run, build, export, refresh):
         labelling.add_argument("--factor", type=float, default=TEN_PERCENT.factor)
         labelling.add_argument("--horizon", type=int, default=TEN_PERCENT.horizon)
 
@@ -104,7 +113,7 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
         options.connections,
     )
     if options.resume:
-        symbols = landing.symbols_to_fetch(spark, options.data_dir)
+        symbols = landing.symbols_to_fetch(spark, options.data_dir, options.since)
     else:
         crawls = landing.new_crawls(spark, options.boards)
         pages = landing.land_listings(crawls, vendor, options.data_dir)
@@ -115,16 +124,16 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Go from the landed responses to the day's published signals."""
-    run = DailyRun(spark, options.data_dir, options.output_dir, options.date, _rule(options))
+    run = daily.DailyRun(spark, options.data_dir, options.output_dir, options.date, _rule(options))
     print("stages run:", ", ".join(run.run(options.stages, options.resume)) or "none")
     if run.is_finished("signals"):
-        _print_signals(run.scores())
+        _print_signals(run.scores(), run.outputs)
 
 
 def _build_datasets(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the training and scoring sets from a raw folder of history files."""
-    files = read_raw_files(spark, options.data_dir)
-    datasets.build_from_raw_files(files, Outputs(options.output_dir), _rule(options))
+    outputs = Outputs(options.output_dir)
+    daily.build_sets(spark, options.data_dir, outputs, options.date, _rule(options))
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -134,12 +143,25 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         labelled = dataset_json.read_training_json(spark, options.json[0])
         latest = dataset_json.read_scoring_json(spark, options.json[1])
     else:
-        labelled = datasets.read_training_set(spark, outputs)
-        latest = datasets.read_scoring_set(spark, outputs)
-    scores = training.train_and_publish(
-        labelled, latest, outputs, options.date, models_dir=options.save_models
-    )
-    _print_signals(scores)
+        labelled, latest = daily.finished_sets(spark, outputs, options.date)
+    scores = daily.publish_signals(labelled, latest, outputs, options.date, options.save_models)
+    _print_signals(scores, outputs)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the bars, both sets and the published results as a folder of plain JSON files."""
+    scores = final_scores(read_table(spark, options.data_dir, "past_scores"))
+    export_folder(read_series(spark, options.data_dir), scores, options.folder, _rule(options))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply the bar updates to a stored training set, which is built first if it is new."""
+    store = TrainingStore(spark, options.store_dir, _rule(options))
+    deliveries = read_table(spark, options.data_dir, "daily_bars")
+    if not store.table.last_commit():
+        store.create(deliveries)
+    changes = store.refresh(deliveries, read_table(spark, options.data_dir, "bar_updates"))
+    changes.groupBy("change_kind").count().show()
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -153,15 +175,16 @@ def _alert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Watch the published signals, and store an alert when a bar update makes one hit."""
     alerts = TargetAlerts(spark, options.store_dir)
     deliveries = read_table(spark, options.data_dir, "daily_bars")
-    alerts.watch(read_signals(spark, options.data_dir), deliveries)
+    landed = read_table(spark, options.data_dir, "bar_updates")
+    alerts.watch(read_signals(spark, options.data_dir), deliveries, landed)
     updates = stream_table(spark, options.data_dir, "bar_updates")
     follow(updates, alerts, options.interval).awaitTermination()
-    alerts.read().show(truncate=False)
+    _print_first(alerts.read(), f"alerts, all stored in {options.store_dir}")
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score rows with a saved model as they land, and publish the predicted rises."""
-    model = MODELS[options.model].load(f"{options.models_dir}/{options.model}")
+    model = Package.load(f"{options.models_dir}/{options.model}")
     rows = stream_table(spark, options.data_dir, "scoring_rows")
     await_all(start_scoring(rows, model, options.store_dir, options.interval))
 
@@ -172,17 +195,24 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show(truncate=False)
+        _print_first(rows, "rows; --output keeps them all")
 
 
 def _rule(options: argparse.Namespace) -> RiseRule:
     return RiseRule(factor=options.factor, horizon=options.horizon)
 
 
-def _print_signals(scores: DataFrame) -> None:
-    """Show the most confident signals. All of them are in the published results."""
-    lines = report_signals(scores).orderBy("p_rise", ascending=False)
-    lines.select("model", "line").show(truncate=False)
+def _print_signals(scores: DataFrame, outputs: Outputs) -> None:
+    signals = report_signals(scores).orderBy(F.desc("p_rise"), "index")
+    for model in MODELS:
+        lines = signals.where(F.col("model") == model).select("line")
+        _print_first(lines, f"signals, all published in {outputs.results}/model={model}")
+
+
+def _print_first(rows: DataFrame, what: str) -> None:
+    with cached(rows):
+        print(rows.count(), what)
+        rows.show(SHOWN_ROWS, truncate=False)
 
 
 def _print_landed(kind: str, responses: DataFrame) -> None:

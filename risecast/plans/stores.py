@@ -16,6 +16,7 @@ from risecast.operators.datasets import dated_training_rows
 from risecast.operators.groups import join_lookup, narrow_to_keys, narrow_to_periods
 from risecast.rules import TEN_PERCENT, RiseRule
 from risecast.schemas import BAR_KEY, BAR_SLOTS, BAR_VERSION, DELIVERIES, TRAINING_ROWS
+from risecast.sources.files import Folder
 from risecast.sources.keyed_table import DELETED, KeyedTable
 from risecast.sources.scratch import materialize
 
@@ -68,6 +69,7 @@ class TrainingStore:
 
     def __init__(self, spark: SparkSession, path: str, rule: RiseRule = TEN_PERCENT) -> None:
         self.rule = rule
+        self._folder = Folder(spark, path)
         schema = f"{TRAINING_ROWS}, frame_end date"
         self.table = KeyedTable(spark, f"{path}/rows", schema, ["index"], sort_by=["code"])
 
@@ -75,6 +77,7 @@ class TrainingStore:
         """Fill a new store from all the bars."""
         if self.table.last_commit():
             raise ValueError("the training store exists already; refresh it instead")
+        self._folder.write_text("rule", str(self.rule))
         self.table.commit(dated_training_rows(current_series(deliveries), self.rule).drop("time"))
 
     def refresh(self, deliveries: DataFrame, updates: DataFrame) -> DataFrame:
@@ -83,6 +86,8 @@ class TrainingStore:
         Only the updated codes are rebuilt. Of their rows, only those within reach of an update
         are compared, and only those that differ are written.
         """
+        if self._folder.read_text("rule") not in ("", str(self.rule)):
+            raise ValueError(f"the training store was not built by {self.rule}")
         reach = materialize(_reach(deliveries, updates), "updated-codes")
         touched = thin_hot_codes(join_lookup(deliveries, reach, ["code"], "left_semi"))
         rebuilt = within_reach(dated_training_rows(overlay(touched, updates), self.rule), reach)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from risecast.learning import inspection, tuning, validation
-from risecast.learning.examples import training_examples, with_vectors
-from risecast.learning.models import Boosted, Forest, score
-from risecast.operators.datasets import dated_training_rows, scorable_positions
+from risecast.learning.examples import training_examples
+from risecast.learning.models import Boosted, Forest
+from risecast.learning.packages import Package
+from risecast.operators.datasets import dated_training_rows, flatten, scorable_positions
 from risecast.plans.outputs import Outputs
-from risecast.plans.training import fit_and_save, fit_and_score
+from risecast.plans.training import fit_and_save, fit_and_score, package_and_compare
 from risecast.queries.inputs import read_series
 from risecast.sources.scratch import scratch_folder
 from risecast.sources.tables import read_table, replace_table
@@ -58,10 +59,19 @@ def saved_model_history_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs(scratch_folder(spark, "history-scores"))
     fit_and_save(Forest(), read_table(spark, data_dir, "training_rows"), outputs)
     positions = scorable_positions(read_series(spark, data_dir))
-    scores = score(Forest.load(outputs.model), with_vectors(positions))
+    scores = Package.load(outputs.model).score(flatten(positions))
     return replace_table(scores.drop("probability"), outputs.scores)
 
 
+def packaged_model_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Save both models with their feature assembly below ``path``, and score flat rows by them."""
+    return package_and_compare(
+        read_table(spark, data_dir, "training_rows"),
+        read_table(spark, data_dir, "scoring_rows"),
+        Outputs(path or scratch_folder(spark, "packages")),
+    )
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_examples(read_table(spark, data_dir, "training_rows"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from risecast.learning.models import Boosted
+from risecast.learning.packages import Package
 from risecast.operators.datasets import flatten
 from risecast.plans.outputs import Outputs
 from risecast.plans.stores import BarStore
@@ -119,7 +120,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs(scratch_folder(spark, "live-scores"))
     fit_and_save(Boosted(), read_table(spark, data_dir, "training_rows"), outputs)
     rows = stream_table(spark, data_dir, "scoring_rows")
-    scores = catch_up_scores(rows, Boosted.load(outputs.model), outputs.scores)
+    scores = catch_up_scores(rows, Package.load(outputs.model), outputs.scores)
     return scores.select("index", "bid", "target", "p_rise", "prediction")
 
 

@@ -8,7 +8,8 @@ from risecast.operators.bars import reach_of, within_reach
 from risecast.operators.outcomes import judge, with_later_bars
 from risecast.operators.signals import SCORE_KEY
 from risecast.rules import TEN_PERCENT, RiseRule
-from risecast.sources.keyed_table import KeyedTable
+from risecast.sources.keyed_table import DELETED, KeyedTable
+from risecast.sources.scratch import cached, materialize
 
 SIGNAL_COLUMNS = (*SCORE_KEY, "code", "target")
 WATCHED_SIGNALS = (
@@ -30,15 +31,28 @@ class TargetAlerts:
         self.rule = rule
         self.table = KeyedTable(spark, f"{path}/signals", WATCHED_SIGNALS, SCORE_KEY)
 
-    def watch(self, signals: DataFrame, deliveries: DataFrame) -> None:
-        """Start watching the signals that have no hit among the ``deliveries`` made so far.
+    def watch(
+        self, signals: DataFrame, deliveries: DataFrame, landed_updates: DataFrame | None = None
+    ) -> None:
+        """Watch exactly those of the signals that have no hit among the stored ``deliveries``.
 
         Missed signals are watched too, as a correction can still make them hit. Signals that are
-        already watched stay as they are. Call it while the stream is stopped.
+        already watched stay as they are. New ones first catch up on the ``landed_updates``, which
+        a restarted stream will not deliver again. Call it while the stream is stopped.
         """
-        new = signals.select(*SIGNAL_COLUMNS).join(self.table.read(), list(SCORE_KEY), "left_anti")
-        watched = self._with_alerts(self._with_later_bars(new, deliveries))
-        self.table.commit(watched.where(F.col("hit_time").isNull()))
+        identity = [*SCORE_KEY, "target"]
+        published, stored = signals.select(*SIGNAL_COLUMNS), self.table.read().select(*identity)
+        new = self._with_later_bars(published.join(stored, identity, "left_anti"), deliveries)
+        watched = materialize(self._with_alerts(new).where(F.isnull("hit_time")), "watched")
+        withdrawn = (
+            stored.join(published, identity, "left_anti")
+            .join(watched, list(SCORE_KEY), "left_anti")
+            .withColumn(DELETED, F.lit(True))
+        )
+        if landed_updates is not None:
+            watched = self._with_alerts(self._merged(watched, landed_updates))
+        added = watched.withColumn(DELETED, F.lit(False))
+        self.table.commit(added.unionByName(withdrawn, allowMissingColumns=True))
 
     def update(self, deliveries: DataFrame) -> None:
         """Merge the deliveries into the signals whose frame they can still change."""
@@ -47,20 +61,21 @@ class TargetAlerts:
         def changeable(signals: DataFrame) -> DataFrame:
             return within_reach(signals.withColumn("frame_end", frame_end), reach_of(deliveries))
 
-        known = F.col("later_bars").alias("known")
-        watched = self.table.read(changeable).select(*SIGNAL_COLUMNS, known)
-        merged = merge_bar_lists(F.col("known"), F.col("later_bars"))
-        changed = (
-            self._with_later_bars(watched, deliveries)
-            .withColumn("later_bars", F.slice(merged, 1, self.rule.last_bar))
-            .where(F.col("later_bars") != F.col("known"))
-        )
-        self.table.commit(self._with_alerts(changed))
+        with cached(self.table.read(changeable)) as watched:
+            changed = self._merged(watched, deliveries).where(F.col("later_bars") != F.col("known"))
+            self.table.commit(self._with_alerts(changed))
 
     def read(self) -> DataFrame:
         """One alert per watched signal that the current bars make hit."""
         return self.table.read().where(F.col("hit_time").isNotNull()).drop("later_bars")
 
+    def _merged(self, watched: DataFrame, deliveries: DataFrame) -> DataFrame:
+        """Add the deliveries to the signals' ``later_bars``, beside those ``known`` before."""
+        before = watched.select(*SIGNAL_COLUMNS, F.col("later_bars").alias("known"))
+        merged = merge_bar_lists(F.col("known"), F.col("later_bars"))
+        arrived = self._with_later_bars(before, deliveries)
+        return arrived.withColumn("later_bars", F.slice(merged, 1, self.rule.last_bar))
+
     def _with_later_bars(self, signals: DataFrame, deliveries: DataFrame) -> DataFrame:
         return with_later_bars(signals, deliveries, versioned_bar("close"), self.rule.last_bar)
 

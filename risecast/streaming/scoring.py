@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from risecast.learning.examples import with_vectors
-from risecast.learning.models import Model, score
+from risecast.learning.packages import Package
+from risecast.operators.datasets import flatten
 from risecast.operators.features import unusable_rows
 from risecast.sources.results import result_lines
 from risecast.streaming.runner import await_all, resumable
@@ -16,13 +16,13 @@ SCORES = (
 
 
 def start_scoring(
-    rows: DataFrame, model: Model, path: str, interval: str | None = None
+    rows: DataFrame, model: Package, path: str, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Start appending to ``scores``, ``signals`` (JSON lines) and ``rejects`` below ``path``.
 
     Scoring has no state and no shuffle, and Spark's file sink takes each batch exactly once.
     """
-    scores = score(model, with_vectors(rows))
+    scores = model.score(flatten(rows))
     outputs = [
         ("scores", "parquet", scores),
         ("signals", "text", result_lines(scores)),
@@ -34,7 +34,7 @@ def start_scoring(
     ]
 
 
-def catch_up_scores(rows: DataFrame, model: Model, path: str) -> DataFrame:
+def catch_up_scores(rows: DataFrame, model: Package, path: str) -> DataFrame:
     """Score all that has landed so far, and read all scores."""
     await_all(start_scoring(rows, model, path))
     return read_scores(rows.sparkSession, path)

@@ -6,16 +6,19 @@ from collections import defaultdict
 from statistics import fmean
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from risecast.learning import inspection, tuning, validation
 from risecast.learning.examples import NoTrainingRows, deal, training_examples, with_vectors
 from risecast.learning.models import Boosted, Forest, score, score_first_trees
+from risecast.learning.packages import Package
+from risecast.operators.datasets import flatten
 from risecast.queries import models
 from risecast.queries.labels import forward_target_labels
 from risecast.queries.streams import stream_model_scoring
 from risecast.schemas import FEATURES
-from risecast.sources.tables import stream_table
+from risecast.sources.tables import read_table, stream_table
 from risecast.streaming.scoring import catch_up_scores
 from tests.support import (
     assert_same_rows,
@@ -78,6 +81,59 @@ def test_the_model_does_not_depend_on_the_order_of_the_rows(spark, planted):
     assert column(score(first, planted), "p_rise") == column(score(second, planted), "p_rise")
 
 
+def test_the_models_do_not_depend_on_the_number_of_cores(spark, tmp_path, monkeypatch):
+    exact = planted_rows(20_000)
+    noisy = [{**row, "label": row["label"] * (n % 4 > 0)} for n, row in enumerate(exact)]
+    rows = read_table(spark, write_tables(tmp_path, training_rows=noisy), "training_rows")
+    unseen = with_vectors(table(spark, "training_rows", planted_rows(200, seed=1)))
+
+    def scores_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        examples = training_examples(rows)
+        assert examples.rdd.getNumPartitions() > 1
+        fitted = [settings.fit(examples) for settings in BOTH_MODELS]
+        return [p_rise for model in fitted for p_rise in column(score(model, unseen), "p_rise")]
+
+    assert scores_on(2) == pytest.approx(scores_on(4), abs=1e-12)
+
+
+def test_the_tuning_auc_is_exact_for_thousands_of_distinct_scores(spark, planted, monkeypatch):
+    label = (F.col("id") % 3 == 0).cast("double")
+    p_rise = (F.pmod(F.xxhash64("id"), F.lit(10**9)) / 10**9 + label / 4) / 2
+    scores = spark.range(4500).select(label.alias("label"), p_rise.alias("p_rise"))
+    monkeypatch.setattr(tuning, "score_first_trees", lambda *_: scores)
+    tuned = tuning.tune_boosted(planted, [Boosted(depth=0, rounds=1)])
+    assert tuned.metric == pytest.approx(pairwise_auc(records(scores)), abs=1e-12)
+
+
+def test_a_loaded_package_finds_its_features_by_name(spark, planted, tmp_path):
+    model = Forest().fit(planted)
+    Package.of(model).save(str(tmp_path / "package"))
+    package = Package.load(str(tmp_path / "package"))
+    bad = nested_row(0, "BAD", [None] * len(FEATURES))
+    rows = table(spark, "scoring_rows", [*planted_rows(30, seed=3), bad])
+    flat = flatten(rows).withColumn("prediction", F.lit("left over"))
+    shuffled = flat.select(*sorted(flat.columns))
+
+    assert_same_rows(records(package.score(shuffled)), records(score(model, with_vectors(rows))))
+    assert column(package.unusable(shuffled), "reason") == ["null_feature"]
+    with pytest.raises(ValueError, match="col19"):
+        package.score(flat.drop("col19"))
+
+
+def test_packaged_models_score_like_the_untuned_ones(spark, odd_dir):
+    packaged = records(models.packaged_model_scores(spark, odd_dir))
+    assert {row.pop("feature_names") for row in packaged} == {",".join(FEATURES)}
+    assert all(row.pop("p_fitted") == pytest.approx(row["p_rise"], abs=1e-12) for row in packaged)
+    untuned = {Forest: models.forest_scores, Boosted: models.boosted_scores}
+    expected = [
+        {"model": kind.published_as, **row}
+        for kind, query in untuned.items()
+        for row in records(query(spark, odd_dir).drop("bid", "target"))
+    ]
+    assert_same_rows(packaged, expected)
+
+
 def test_splits_follow_their_weights_and_keep_a_key_together(planted):
     assert deal(planted, "index", [80, 20]).sizes == pytest.approx((480, 120), abs=2)
     split = deal(planted, "code", [1, 1, 1])
@@ -156,7 +212,8 @@ def test_a_restarted_stream_scores_each_row_once_and_like_a_batch(spark, planted
     rows = [*planted_rows(60, seed=2), nested_row(0, "BAD", [None] * len(FEATURES))]
     for batch in (rows[:30], rows[30:]):
         folder = write_tables(tmp_path / "landed", scoring_rows=batch)
-        streamed = catch_up_scores(stream_table(spark, folder, "scoring_rows"), model, output)
+        stream = stream_table(spark, folder, "scoring_rows")
+        streamed = catch_up_scores(stream, Package.of(model), output)
 
     expected = score(model, with_vectors(table(spark, "scoring_rows", rows)))
     assert_same_rows(records(streamed), records(expected))
