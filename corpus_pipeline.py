@@ -28,7 +28,8 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     def kept(rows: DataFrame) -> DataFrame:
         return apply_quality_rules(rows).where("kept")
 
-    changes = {"text": F.col("clean_text"), "n_chars": F.length("clean_text")}
+    n_chars = F.when(F.col("n_removed_lines") > 0, F.length("clean_text"))
+    changes = {"text": F.col("clean_text"), "n_chars": n_chars.otherwise(F.col("n_chars"))}
     return with_own_columns(docs, kept, changes)
 
 
