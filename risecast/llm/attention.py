@@ -34,7 +34,7 @@ class GatedAttention(NamedTuple):
         return cls(layer(width, ENCODING_WIDTH), zeros, *attention, zeros.copy(), np.zeros(1))
 
     def predict(self, vectors: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of label 1 for each bag, and each vector's share of its bag's attention."""
+        """Each bag's probability of label 1, and each vector's share of its bag's attention."""
         return self._forward(vectors, sizes)[:2]
 
     def gradient(

@@ -30,7 +30,7 @@ ESCAPES = ("nothing", "marks", "characters")
 class Template:
     """The grammar ``begin (opening text closing | other[0] role other[1] text other[2])*``.
 
-    Escapes are character references such as ``&#91;``, so no control string survives in a text.
+    Escapes are numeric entities such as ``&#91;``, so no control string survives in a text.
     """
 
     begin: str = "<s>"
@@ -108,7 +108,7 @@ def parse_turns(formatted: Column, template: Template = Template()) -> Column:
         F.regexp_extract_all(formatted, F.lit(any_mark), 0).alias("marks"),
         F.split(formatted, any_mark).alias("contents"),
     )
-    found = bind(lexed, lambda tokens: F.transform(tokens["marks"], lambda _, i: turn_at(tokens, i)))
+    found = bind(lexed, lambda lex: F.transform(lex["marks"], lambda _, i: turn_at(lex, i)))
     return F.transform(
         F.array_compact(found),
         lambda turn: _turn(unescape(turn["role"], template), unescape(turn["text"], template)),
@@ -126,7 +126,7 @@ def loss_text(formatted: Column, loss_spans: Column, template: Template = Templa
 
 def unescape(content: Column, template: Template = Template()) -> Column:
     for character in reversed(template.escaped_characters):
-        content = F.replace(content, F.lit(_reference(character)), F.lit(character))
+        content = F.replace(content, F.lit(_entity(character)), F.lit(character))
     return content
 
 
@@ -188,7 +188,7 @@ def _escape(content: Column, strength: Column, template: Template) -> Column:
     def defused(strings: list[str]) -> Column:
         escaped = content
         for one in strings:
-            escaped = F.replace(escaped, F.lit(one), F.lit(_reference(one[0]) + one[1:]))
+            escaped = F.replace(escaped, F.lit(one), F.lit(_entity(one[0]) + one[1:]))
         return escaped
 
     return (
@@ -198,7 +198,7 @@ def _escape(content: Column, strength: Column, template: Template) -> Column:
     )
 
 
-def _reference(character: str) -> str:
+def _entity(character: str) -> str:
     return f"&#{ord(character)};"
 
 

@@ -62,5 +62,5 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_greater", "end"))
-    degrees = ends.groupBy("end").agg(F.count("*").alias("all"), F.sum("is_greater").alias("lesser"))
-    return degrees.where((F.col("lesser") > 0) & (F.col("all") > 1)).isEmpty()
+    is_inner = (F.sum("is_greater") > 0) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()

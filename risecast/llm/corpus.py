@@ -64,4 +64,4 @@ def with_own_columns(
     quoted = ["`" + name.replace("`", "``") + "`" for name in others]
     rows = operator(docs.withColumn(own, F.struct(*quoted)))
     values = {"text": F.col("text"), **{name: F.col(own)[name] for name in others}, **changes}
-    return rows.select(*[values[one.name].cast(one.dataType).alias(one.name) for one in docs.schema])
+    return rows.select([values[one.name].cast(one.dataType).alias(one.name) for one in docs.schema])

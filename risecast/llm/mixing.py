@@ -60,7 +60,8 @@ def mix_sources(
 def repeat_rows(mixed: DataFrame) -> DataFrame:
     """The mix itself: each row as often as its ``copies`` say, numbered from 0 in ``epoch``."""
     copies = F.col("copies")
-    return mixed.withColumn("epoch", F.explode(F.when(copies > 0, F.sequence(F.lit(0), copies - 1))))
+    epochs = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
+    return mixed.withColumn("epoch", F.explode(epochs))
 
 
 def _source_plans(

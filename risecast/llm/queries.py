@@ -151,13 +151,17 @@ QUALITY_VERDICTS_SQL = r"""
     ),
     windows AS (
         SELECT row_no, place, string_agg(word, ' ') OVER eight AS phrase
-        FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
-        WINDOW eight AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+        FROM (
+            SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
+        )
+        WINDOW eight AS (
+            PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
         QUALIFY count(*) OVER eight = 8
     ),
     repeats AS (
         SELECT row_no, count(DISTINCT place + ahead) AS repeat_words
-        FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1), range(8) t(ahead)
+        FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1),
+            range(8) t(ahead)
         GROUP BY row_no
     )
     SELECT doc_id, len(words) AS n_words,
@@ -207,7 +211,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 BENCHMARK_OVERLAP_SQL = r"""
     WITH texts AS MATERIALIZED (
         SELECT row_number() OVER () AS row_no, is_item, id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
         FROM (
             SELECT false AS is_item, doc_id AS id, text FROM documents
@@ -218,11 +223,14 @@ BENCHMARK_OVERLAP_SQL = r"""
         SELECT *, list(word) OVER (
             PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ten
         FROM (
-            SELECT row_no, is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+            SELECT row_no, is_item, id, unnest(words) AS word,
+                generate_subscripts(words, 1) AS place
             FROM texts
         )
     ),
-    windows AS (SELECT id, ten AS phrase FROM placed WHERE is_item AND (len(ten) = 10 OR place = 1)),
+    windows AS (
+        SELECT id, ten AS phrase FROM placed WHERE is_item AND (len(ten) = 10 OR place = 1)
+    ),
     candidates AS (
         SELECT row_no, place, n, ten[:n] AS phrase
         FROM placed, (SELECT DISTINCT len(phrase) AS n FROM windows)

@@ -43,9 +43,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 42) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
     text, key, range_no = text_or_empty(), spare_name(docs, "key"), spare_name(docs, "range")
-    size = (F.octet_length(text).cast("long") + RECORD_HEADER_BYTES).alias("size")
-    group = draw(seed, text).alias("group")
-    keyed = docs.withColumns({"size": size, key: F.struct(group, draw(seed, "doc_id").alias("tie"))})
+    size = F.octet_length(text).cast("long") + RECORD_HEADER_BYTES
+    group, tie = draw(seed, text).alias("group"), draw(seed, "doc_id").alias("tie")
+    keyed = docs.withColumns({"size": size, key: F.struct(group, tie)})
     keys = _key_sizes(keyed, key)
     if not keys.where(F.col("rows") > MAX_TIED_ROWS).isEmpty():
         # Row numbers differ from run to run, so they are written down before they are used.

@@ -66,8 +66,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     they are the first occurrence.
 
     Repeats within one document stay. Null, empty and short texts are unchanged, and so are rows
-    without ``doc_id``, which have no place in the order. Rows with equal ``doc_id`` are not compared
-    with each other, and each is cut by its own text.
+    without ``doc_id``, which have no place in the order. Rows with equal ``doc_id`` are not
+    compared with each other, and each is cut by its own text.
     """
     passages = materialize(repeated_passages(docs, rules), "passages")
     later = passages.select(

@@ -66,7 +66,8 @@ class TokenCounter:
         # Where white space only separates, a text counts as much as its words, which repeat.
         probe = " a  b\t.\n.\r1\v1\f'"
         by_word = [token for word in probe.split() for token in self._pre_tokens(word)]
-        self._by_word = self._pre_tokens(probe) == by_word and not re.search(r"\s", "".join(specials))
+        specials_are_words = not re.search(r"\s", "".join(specials))
+        self._by_word = specials_are_words and self._pre_tokens(probe) == by_word
 
     def count(self, text: bytes) -> int:
         if self._by_word:

@@ -1,8 +1,8 @@
 """Score toxicity by lexicon terms, misspelled ones too, each weighed by the words around it.
 
 A term's weight is lowered for every edit, lowered much inside quotation marks or reported speech,
-and raised where it is aimed at the reader. A logistic curve turns a text's summed weights, its worst
-stretch and its length into a probability. Both the lexicon and the curve can be learned from labels.
+and raised where it is aimed at the reader. A logistic curve turns a text's summed weights, its
+worst stretch and its length into a probability. Lexicon and curve can be learned from labels.
 """
 
 import math

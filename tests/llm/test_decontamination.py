@@ -44,7 +44,7 @@ def test_hits_equal_a_plain_search(spark, broadcast_bytes):
     chance = random.Random(9)
     bits = ["a ", "A_", "b, ", "b\n", "é-", "É ", "7 ", "averyveryverylongword "]
     rows = [(n, "".join(chance.choices(bits, k=n % 40)), "web") for n in range(300)] + odd_rows()
-    items = [(10, "a b a b a 7"), (10, "a b a b a 7"), (9, "B-A.b a"), (100, "É é"), (None, "7 7 7")]
+    items = [(10, "a b a b a 7")] * 2 + [(9, "B-A.b a"), (100, "É é"), (None, "7 7 7")]
     items += [(1, None), (2, "?!"), (3, "AVERYVERYVERYLONGWORD 7"), (4, "漢字")]
     docs = with_clashing_columns(documents(spark, rows), "n_hit", "Item_Ids", "_earlier")
     found = find_contamination(docs, small_table(spark, items, ITEMS), 4, broadcast_bytes)

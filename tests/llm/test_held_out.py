@@ -26,7 +26,7 @@ def test_accuracy_owes_nothing_to_held_out_labels(spark, sample_dir, tmp_path, q
     texts = read_corpus(spark, sample_dir).select("doc_id", "text").repartition(4)
     texts.write.parquet(str(tmp_path / "documents.parquet"))
     again = by_id(query(spark, str(tmp_path)))
-    assert [again[n]["score"] for n in scores] == pytest.approx([r["score"] for r in scores.values()])
+    assert all(again[n]["score"] == pytest.approx(row["score"]) for n, row in scores.items())
 
 
 def test_the_training_sample_keeps_its_bound(spark, tiny_dir):

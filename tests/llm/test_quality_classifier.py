@@ -41,7 +41,8 @@ def test_the_gradient_equals_finite_differences():
 
 def test_one_bad_passage_decides_a_long_document(spark):
     rows = [(n, text_with_junk(n, 6, n % 6 if n % 5 < 2 else None), "web") for n in range(120)]
-    labels = [(n, int(n % 5 >= 2)) for n in range(120)] + [(None, 0), (3, None), (9001, 1), (9005, 1)]
+    labels = [(n, int(n % 5 >= 2)) for n in range(120)]
+    labels += [(None, 0), (3, None), (9001, 1), (9005, 1)]
     docs = with_clashing_columns(documents(spark, rows + odd_rows()), "score", "label", "bag")
     model = fit_quality(docs, small_table(spark, labels, LABELS), max_passages=600)
 
@@ -60,4 +61,5 @@ def test_no_rows_and_no_labels(spark):
     nothing = documents(spark, [])
     model = fit_quality(nothing, small_table(spark, [], LABELS))
     assert score_quality(nothing, model).isEmpty()
-    assert column(score_quality(documents(spark, [(1, "a b"), (2, None)]), model), "score") == [0.5] * 2
+    scored = score_quality(documents(spark, [(1, "a b"), (2, None)]), model)
+    assert column(scored, "score") == [0.5, 0.5]

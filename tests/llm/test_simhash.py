@@ -48,7 +48,8 @@ def near_pairs(prints, radius):
 
 
 def test_the_query_equals_comparing_all_pairs(spark, tiny_dir):
-    prints = {n: plain_fingerprint(r["text"]) for n, r in by_id(read_corpus(spark, tiny_dir)).items()}
+    docs = by_id(read_corpus(spark, tiny_dir))
+    prints = {number: plain_fingerprint(row["text"]) for number, row in docs.items()}
     roots = plain_roots(prints, near_pairs(prints, 3))
     assert len(set(roots.values())) < len(roots)
     assert by_id(near_duplicates(spark, tiny_dir)) == {

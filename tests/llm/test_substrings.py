@@ -101,7 +101,8 @@ def test_planted_passages_among_odd_rows(spark):
     assert (cut[7]["source_ids"], cut[100]["clean_text"]) == ([1, 6], "")
     whole = [r for r in result if not r["n_removed_words"]]
     assert all(r["clean_text"] == r["text"] for r in whole)
-    assert {r["doc_id"]: r["n_shared_words"] for r in whole if r["n_shared_words"]} == {1: 120, 6: 60}
+    first_holders = {r["doc_id"]: r["n_shared_words"] for r in whole if r["n_shared_words"]}
+    assert first_holders == {1: 120, 6: 60}
 
 
 def test_the_query_cuts_every_window_of_fifty_words_that_came_before(spark, sample_dir):
