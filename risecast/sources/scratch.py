@@ -42,7 +42,7 @@ def share_package(spark: SparkSession) -> None:
     package, context = Path(__file__).parents[1], spark.sparkContext
     with _sharing:
         # A package that is no folder runs from an archive, which was submitted with the job.
-        if not package.is_dir() or any(name.endswith(PACKAGE_ARCHIVE) for name in context.listFiles):
+        if not package.is_dir() or any(uri.endswith(PACKAGE_ARCHIVE) for uri in context.listFiles):
             return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
