@@ -82,7 +82,7 @@ def train(bags: list[np.ndarray], labels: np.ndarray, width: int, seed: int) ->
     sizes = np.array([len(bag) for bag in bags])
     moments = [np.zeros((2, *parameter.shape)) for parameter in network]
     for step in range(1, STEPS + 1):
-        chosen = random.integers(len(bags), size=BAGS_PER_STEP)
+        chosen = random.choice(len(bags), min(BAGS_PER_STEP, len(bags)), replace=False)
         vectors = np.concatenate([bags[one] for one in chosen]) - centre
         slopes = network.gradient(vectors, sizes[chosen], labels[chosen])
         rate = LEARNING_RATE * (1 - step / STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)

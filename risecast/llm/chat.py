@@ -69,10 +69,10 @@ def format_conversations(
 
     Null texts and roles are empty. Turns are ordered by number, null last, and ties by role and
     text. Repeated rows are repeated turns. Rows without ``conv_id`` form one conversation. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, bytes that are not UTF-8 become U+FFFD, and no rows give no rows.
     """
     place = F.struct(F.col("turn").isNull().alias("unnumbered"), F.col("turn").alias("number"))
-    source = _turn(text_or_empty("role"), text_or_empty())
+    source = _turn(*[F.make_valid_utf8(text_or_empty(name)) for name in ("role", "text")])
     rows = turns.select(
         "conv_id", F.struct(place.alias("place"), source.alias("source")).alias("turn")
     )

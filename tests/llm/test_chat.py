@@ -96,6 +96,8 @@ def test_digests_and_no_rows(spark):
     assert row["turns_sha256"] == hashlib.sha256(transcript.encode()).hexdigest()
     assert row["loss_sha256"] == hashlib.sha256("é[INST]".encode()).hexdigest()
     assert (row["n_turns"], row["loss_chars"]) == (2, 7)
+    broken = turns.withColumn("text", F.expr("CAST(X'61FF' AS STRING)"))
+    assert records(conversation_digests(broken))[0]["loss_chars"] == 2
     assert format_conversations(turns.limit(0)).isEmpty()
 
 
