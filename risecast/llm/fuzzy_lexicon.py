@@ -1,6 +1,6 @@
 """Find the terms of a lexicon that a word is, or misspells."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 MAX_STATES = 100_000
@@ -11,7 +11,7 @@ def edits_allowed(term: str) -> int:
     return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class _Node:
     """A trie node, with the most edits that any term through it allows."""
 
@@ -20,7 +20,7 @@ class _Node:
     children: dict[str, "_Node"] = field(default_factory=dict)
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class _State:
     """The trie nodes that the letters read so far can stand for, each with its fewest edits."""
 
@@ -30,25 +30,49 @@ class _State:
 
 
 class FuzzyLexicon:
-    """The Levenshtein automata of all words, intersected with a trie of the terms.
+    """Terms in two tries, one of them spelled backwards.
+
+    One half of a misspelled term has at most half of its edits. So each trie allows only few edits
+    until the middle of a term, where it still branches widely, and together they miss nothing
+    (Mihov and Schulz, "Fast Approximate Search in Large Dictionaries", 2004).
+    """
+
+    def __init__(self, terms: Iterable[str], allowed: Callable[[str], int] = edits_allowed) -> None:
+        limits = {term: allowed(term) for term in terms}
+        self._forward = _Automaton({term: (most // 2, most) for term, most in limits.items()})
+        self._backward = _Automaton(
+            {term[::-1]: ((most - 1) // 2, most) for term, most in limits.items() if most}
+        )
+
+    def matches(self, word: str) -> dict[str, int]:
+        """Each term within its allowed edits of the word, and its distance."""
+        found = self._forward.matches(word)
+        for backwards, edits in self._backward.matches(word[::-1]).items():
+            term = backwards[::-1]
+            found = found | {term: min(edits, found.get(term, edits))}
+        return found
+
+
+class _Automaton:
+    """The Levenshtein automata of all words, intersected with a trie of terms.
 
     The product is made deterministic as words arrive. Words share their beginnings, so nearly
     every letter costs one lookup, and most words are given up after a few.
     """
 
-    def __init__(self, terms: Iterable[str], allowed: Callable[[str], int] = edits_allowed) -> None:
-        self._allowed, self._root = allowed, _Node()
-        for term in terms:
+    def __init__(self, limits: Mapping[str, tuple[int, int]]) -> None:
+        """Each term comes with the edits allowed in its first half, and in all of it."""
+        self._limits, self._root = limits, _Node()
+        for term, (early, most) in limits.items():
             path = [self._root]
             for letter in term:
                 path.append(path[-1].children.setdefault(letter, _Node()))
-            for node in path:
-                node.budget = max(node.budget, allowed(term))
+            for depth, node in enumerate(path):
+                node.budget = max(node.budget, early if depth < len(term) // 2 else most)
             path[-1].term = term
         self._restart()
 
     def matches(self, word: str) -> dict[str, int]:
-        """Each term within its allowed edits of the word, and its distance."""
         if len(self._states) > MAX_STATES:
             self._restart()
         state = self._start
@@ -85,6 +109,6 @@ class FuzzyLexicon:
         key = frozenset(fewest.items())
         if key not in self._states:
             ends = [(node.term, edits) for node, edits in fewest.items() if node.term is not None]
-            matches = {term: edits for term, edits in ends if edits <= self._allowed(term)}
+            matches = {term: edits for term, edits in ends if edits <= self._limits[term][1]}
             self._states[key] = _State(fewest, matches)
         return self._states[key]

@@ -20,6 +20,7 @@ from risecast.llm.fuzzy_lexicon import FuzzyLexicon
 from risecast.llm.labelled import training_sample
 from risecast.llm.memo import WordMemo
 from risecast.llm.tasks import map_texts
+from risecast.operators.groups import join_lookup, top_per_key
 from risecast.sources.scratch import materialize
 
 # Signs that are written for the letters they resemble.
@@ -38,6 +39,7 @@ FOLDS = 5
 # documents labelled toxic.
 TERM_PRIOR, TERM_PRECISION = 0.001, 0.8
 MIN_TERM_WEIGHT = 0.1
+TERMS_PER_DOCUMENT = 8
 CURVE_PRIOR_STRENGTH = 0.02
 
 
@@ -66,6 +68,8 @@ class Lexicon:
         words = text.lower().split()
         found = list(map(self._memo.__getitem__, words))
         places = [place for place in compress(count(), found) if found[place][version]]
+        if not places:
+            return [1.0, 0.0, 0.0, math.log1p(len(words))], 0, 0
         factors = [context_factor(words, place) for place in places]
         sums = np.cumsum([0, *(found[at][version] * by for at, by in zip(places, factors))])
         stretch_ends = np.searchsorted(places, np.add(places, STRETCH_WORDS))
@@ -81,12 +85,11 @@ class Lexicon:
         """What a run of non-space characters weighs in each version. Empty if it is harmless."""
         options = []
         for reading in _readings(written.decode(errors="replace").lower()):
-            own = self.known.get(reading)
             for term, edits in self.automaton.matches(reading).items():
                 guessed = [(weight or 0.0) * EDIT_DISCOUNT**edits for weight in self.known[term]]
-                options.append([b if a is None else a for a, b in zip(own or guessed, guessed)])
-        weights = tuple(map(max, zip(*options)))
-        return weights if any(weights) else ()
+                own = self.known.get(reading, guessed)
+                options.append([b if a is None else a for a, b in zip(own, guessed)])
+        return tuple(map(max, zip(*options))) if options and any(map(any, options)) else ()
 
 
 @dataclass(frozen=True)
@@ -133,7 +136,7 @@ def fit_toxicity(
     sample = training_sample(docs, labels, label, max_examples, seed)
     sample = sample.withColumn("fold", (F.col("draw") % FOLDS).cast("int"))
     vocabulary = materialize(_vocabulary(sample), "vocabulary")
-    strongest = vocabulary.where(F.array_max("weights") > 0).orderBy(F.desc("support"), "text")
+    strongest = _needed_terms(sample, vocabulary).orderBy(F.desc("support"), "text")
     known = {word.text: word.weights for word in strongest.take(max_terms)}
     known |= {term: [weight] * (FOLDS + 1) for term, weight in (terms or {}).items()}
 
@@ -181,22 +184,35 @@ def _closes_quote(word: bytes) -> bool:
     return word.rstrip(PUNCTUATION).endswith(QUOTE_MARKS)
 
 
-def _readings(written: str) -> set[str]:
+def _readings(written: str) -> Iterable[str]:
     """Its runs of letters and digits, and all of it with lookalikes and fillers undone."""
-    if written.isalpha():
-        return {written}
+    plain = written.rstrip(".,;:!?")
+    if plain.isalpha():
+        return (plain,)
     undisguised = re.sub(r"[\W_]", "", written.rstrip("!").translate(LOOKALIKES))
     return {*re.findall(r"[^\W_]+", written), undisguised}
 
 
+def _distinct_words(sample: DataFrame) -> DataFrame:
+    """One row for each document and word, with the word as its ``text``."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return sample.withColumn("text", F.explode(F.array_distinct(words)))
+
+
+def _needed_terms(sample: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The weighted words that are among the strongest of some toxic document.
+
+    Otherwise every rare word of a toxic document that has many near copies would become a term.
+    """
+    candidates = vocabulary.where(F.array_max("weights") > 0)
+    held = join_lookup(_distinct_words(sample.where("label = 1")), candidates, ["text"])
+    needed = top_per_key(held, ["draw"], [F.desc("support"), "text"], TERMS_PER_DOCUMENT, "place")
+    return needed.select(*vocabulary.columns).distinct()
+
+
 def _vocabulary(sample: DataFrame) -> DataFrame:
     """Each word as ``text``, with its ``weights``: one without each fold, then one with all."""
-    toxic, words = F.col("label") == 1, F.lit(r"[\p{L}\p{N}]+")
-    held = sample.select(
-        "label",
-        "fold",
-        F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), words, 0))).alias("text"),
-    )
+    toxic, held = F.col("label") == 1, _distinct_words(sample)
     versions = range(FOLDS + 1)
     counts = held.groupBy("text").agg(
         F.array(*[F.count_if(toxic & (F.col("fold") != v)) for v in versions]).alias("toxic"),
