@@ -39,6 +39,7 @@ FOLDS = 5
 # documents labelled toxic.
 TERM_PRIOR, TERM_PRECISION = 0.001, 0.8
 MIN_TERM_WEIGHT = 0.1
+MAX_TERM_LENGTH = 40
 TERMS_PER_DOCUMENT = 8
 CURVE_PRIOR_STRENGTH = 0.02
 
@@ -204,7 +205,8 @@ def _needed_terms(sample: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     Otherwise every rare word of a toxic document that has many near copies would become a term.
     """
-    candidates = vocabulary.where(F.array_max("weights") > 0)
+    is_word_like = F.length("text") <= MAX_TERM_LENGTH
+    candidates = vocabulary.where(is_word_like & (F.array_max("weights") > 0))
     held = join_lookup(_distinct_words(sample.where("label = 1")), candidates, ["text"])
     needed = top_per_key(held, ["draw"], [F.desc("support"), "text"], TERMS_PER_DOCUMENT, "place")
     return needed.select(*vocabulary.columns).distinct()
