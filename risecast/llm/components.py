@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from risecast.operators.groups import join_lookup
 from risecast.sources.scratch import materialize
 
 
@@ -42,9 +43,9 @@ def spanning_links(links: np.ndarray) -> np.ndarray:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's greater neighbours on to its least one."""
-    onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    joined = edges.join(onward, "root", "left")
+    """Hand each node's greater neighbours, of which a root has very many, on to its least one."""
+    onward = materialize(_least_neighbours(edges).withColumnRenamed("node", "root"), "onward")
+    joined = join_lookup(edges, onward, ["root"], "left")
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 

@@ -2,13 +2,14 @@
 
 Distinct fingerprints are ordered by population count and cut into tiles. A pair of tiles is
 compared exactly, by exclusive-or and bit count, unless their population counts alone differ by more
-than the radius. To spare most comparisons, tiles are formed within cells: the 64 bits are cut into
-``radius + 1`` bands, and two fingerprints within the radius agree on a whole band. No link is lost
-that way, and a crowded cell simply has more tiles, which spread over the cluster.
+than the radius. To spare most comparisons, tiles are formed within cells of fingerprints that agree
+on certain bits, chosen so that any two within the radius share a cell. No link is lost that way,
+and a crowded cell simply has more tiles, which spread over the cluster.
 """
 
+import math
 from functools import partial
-from itertools import repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,13 @@ from xxhash import xxh64_intdigest
 from risecast.llm.components import component_roots, spanning_links
 from risecast.llm.corpus import spare_name
 from risecast.llm.tasks import Batches, map_batches, map_texts
-from risecast.operators.groups import top_per_key
+from risecast.operators.groups import join_lookup, top_per_key
 from risecast.sources.scratch import materialize
 
 HASH_SEED = 42
 # Comparing two full tiles takes 8 MB and a few milliseconds.
 TILE_SIZE = 1024
+MAX_CELLS_PER_FINGERPRINT = 64
 
 
 def near_duplicate_groups(
@@ -49,18 +51,21 @@ def near_duplicate_groups(
 
     # Exact copies become one node here, mostly before the shuffle.
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("own")), "nodes")
+    nodes = prints.groupBy("fingerprint").agg(F.min(rank).alias("own"), F.count("*").alias("rows"))
+    nodes = materialize(nodes, "nodes")
     roots = component_roots(near_links(nodes, radius, tile_size)).toDF("fingerprint", "root")
     members = roots.unionByName(roots.select(F.col("root").alias("fingerprint"), "root").distinct())
     firsts = members.join(nodes, "fingerprint").groupBy("root").agg(F.min("own").alias("first"))
-    linked = members.join(firsts, "root")
-
-    first = F.coalesce("first", "own")
-    decided = nodes.join(linked, "fingerprint", "left").select("fingerprint", first.alias("first"))
-    return prints.join(materialize(decided, "groups"), "fingerprint").select(
-        *prints.columns,
-        F.col("first.doc_id").alias("component_id"),
-        (rank == F.col("first")).alias("is_first"),
+    linked = join_lookup(members, materialize(firsts, "firsts"), ["root"])
+
+    grouped = (
+        nodes.join(linked, "fingerprint", "left")
+        .where((F.col("rows") > 1) | F.col("first").isNotNull())
+        .select("fingerprint", F.coalesce("first", "own").alias("first"))
+    )
+    first = F.coalesce("first", rank)
+    return join_lookup(prints, materialize(grouped, "groups"), ["fingerprint"], "left").select(
+        *prints.columns, first["doc_id"].alias("component_id"), (rank == first).alias("is_first")
     )
 
 
@@ -115,17 +120,30 @@ def tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
     return within.unionByName(across.select("left", "right"))
 
 
+def cell_masks(fingerprints: int, radius: int, tile_size: int) -> list[int]:
+    """Signed bit masks, under one of which any two fingerprints within the radius are equal.
+
+    The differing bits spoil at most ``radius`` bands, so every choice of that many bands is left
+    out once. Larger corpora get more bands, which keeps an average cell within a tile: at radius 3,
+    4 masks of 16 bits do for 67 million fingerprints, and 10 of about 26 bits for 50 billion.
+    """
+    for bands in range(radius + 1, 65):
+        is_enough = fingerprints <= tile_size * 2 ** (64 * (bands - radius) / bands)
+        if is_enough or math.comb(bands + 1, radius) > MAX_CELLS_PER_FINGERPRINT:
+            break
+    cuts = pairwise(64 * band // bands for band in range(bands + 1))
+    masks = map(sum, combinations([(1 << high) - (1 << low) for low, high in cuts], bands - radius))
+    return [mask - (mask >> 63 << 64) for mask in masks]
+
+
 def _tiles(nodes: DataFrame, radius: int, tile_size: int) -> DataFrame:
     """Tiles of about ``tile_size`` fingerprints, numbered in each cell by rising population count.
 
     A fingerprint's place comes from the cell's histogram and a hash, so no cell is sorted.
     """
     value, ones, count = F.col("fingerprint"), F.col("ones"), F.col("count")
-    cuts = [64 * band // (radius + 1) for band in range(radius + 2)]
-    cells = [
-        F.xxhash64(F.lit(low), F.shiftrightunsigned(F.shiftleft(value, low), 64 - (high - low)))
-        for low, high in zip(cuts, cuts[1:])
-    ]
+    masks = cell_masks(nodes.count(), radius, tile_size)
+    cells = [F.xxhash64(F.lit(mask), value.bitwiseAND(mask)) for mask in masks]
     members = nodes.select(
         value, F.bit_count(value).alias("ones"), F.explode(F.array(*cells)).alias("cell")
     )
@@ -159,7 +177,7 @@ def _compare_tiles(batches: Batches, radius: int) -> Batches:
 
 def _arrays(lists: pa.ListArray) -> list[np.ndarray]:
     values, offsets = lists.values.to_numpy(), lists.offsets.to_pylist()
-    return [values[start:end] for start, end in zip(offsets, offsets[1:])]
+    return [values[start:end] for start, end in pairwise(offsets)]
 
 
 def _text_hash() -> Column:

@@ -11,7 +11,13 @@ from xxhash import xxh64_intdigest
 from risecast.llm.components import component_roots, spanning_links
 from risecast.llm.corpus import read_corpus
 from risecast.llm.queries import near_duplicates
-from risecast.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, tile_pairs
+from risecast.llm.simhash import (
+    cell_masks,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    near_links,
+    tile_pairs,
+)
 from risecast.sources.tables import small_table
 from tests.llm.support import (
     assert_extras_survive,
@@ -71,6 +77,14 @@ def test_small_tiles_in_crowded_cells_lose_no_link(spark, radius):
     assert plain_roots(signed, links) == plain_roots(signed, expected)
 
 
+@pytest.mark.parametrize("fingerprints, count", [(0, 4), (10**7, 4), (10**10, 10), (10**12, 20)])
+def test_any_three_differing_bits_spare_a_mask(fingerprints, count):
+    masks = cell_masks(fingerprints, radius=3, tile_size=1024)
+    assert len(masks) == count
+    for differing in map(sum, combinations([1 << bit for bit in range(64)], 3)):
+        assert not all(mask & differing for mask in masks)
+
+
 def test_tiles_whose_bit_counts_are_too_far_apart_are_not_compared(spark):
     columns = "cell long, tile long, fewest_ones int, most_ones int, members array<long>"
     rows = [(1, 0, 1, 1, [1]), (1, 1, 4, 4, [15]), (1, 2, 5, 5, [31]), (2, 0, 2, 2, [3])]
@@ -78,9 +92,10 @@ def test_tiles_whose_bit_counts_are_too_far_apart_are_not_compared(spark):
     assert sorted((*pair["left"], *pair["right"]) for pair in pairs) == [(1, 15), (15, 31)]
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_components_of_a_path_and_a_star(spark):
     path = random.Random(2).sample(range(-20, 20), 40)
-    links = [*zip(path, path[1:]), *((500, n) for n in range(100, 200)), (1000, 1000), (500, 100)]
+    links = [*zip(path, path[1:]), *((500, n) for n in range(100, 250)), (1000, 1000), (500, 100)]
     roots = plain_roots({node for link in links for node in link}, links)
     expected = {node: root for node, root in roots.items() if node != root}
     found = records(component_roots(small_table(spark, links, "a long, b long")))
