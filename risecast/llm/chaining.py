@@ -143,9 +143,17 @@ def _extensions(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
         attainable = min(len(a), len(b)) - EXTENSION_EDIT_COST * (edits + 1)
         if attainable <= best or edits - found[-1][2] >= MAX_FRUITLESS_EDITS:
             break
+        if not edits and not _share_a_paying_run(a[paired:], b[paired:]):
+            break
     return found
 
 
+def _share_a_paying_run(a: list[int], b: list[int]) -> bool:
+    """Unrelated texts have no run in common that could pay for an edit, which is quickly seen."""
+    runs_a, runs_b = (zip(*[side[at:] for at in range(EXTENSION_EDIT_COST)]) for side in (a, b))
+    return not set(runs_a).isdisjoint(runs_b)
+
+
 def _wavefronts(a: list[int], b: list[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2... edits, the longest ``a[:i]`` that they turn into ``b[:i + diagonal]``."""
     n, m, front = len(a), len(b), {0: 0}

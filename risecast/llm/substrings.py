@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from risecast.llm import spans
 from risecast.llm.chaining import Passage, align_chain, collinear_chains
 from risecast.llm.corpus import WHITE_SPACE, spare_name, text_or_empty
+from risecast.llm.salting import with_shared_keys
 from risecast.llm.tasks import Batches, map_batches, map_texts, pieces, text_bytes
 from risecast.llm.words import RollingHash, Words, mixed
 from risecast.sources.scratch import materialize
 
+PLACE = ("doc_id", "position")
 CONTEXTS = ("near_context", "far_context")
 # Alignment compares words by 16-bit codes, and so overlooks one edit in 65,536.
 WORD_CODE = np.dtype("<u2")
@@ -33,9 +35,10 @@ WORD_CODE = np.dtype("<u2")
 class PassageRules:
     """A passage has ``min_words`` or more, and at most ``1 - min_similarity`` edits per word.
 
-    An exact repeat of ``min_words + seed_spacing - 1`` words is always found. A shorter one is
-    found too, unless nearly all of it also stands in a still earlier document as a fragment below
-    ``min_words``. An edited repeat needs one seed that its edits have spared.
+    An exact repeat of ``min_words + seed_spacing - 1`` words is always found, unless it is a mere
+    stutter, whose seeds are thinned. A shorter one is found too, unless most of it also stands in a
+    still earlier document as a fragment below ``min_words``. An edited repeat needs one seed that
+    its edits have spared.
     """
 
     min_words: int = 50
@@ -136,29 +139,28 @@ def _shared_seeds(docs: DataFrame, rules: PassageRules) -> DataFrame:
     columns = ", ".join(["seed long, doc_id long, position int", *(f"{c} int" for c in CONTEXTS)])
     texts = docs.select("doc_id", text_bytes().alias("text"))
     seeds = map_batches(texts, partial(_find_seeds, rules=rules), columns)
-    repeated = seeds.groupBy("seed").count().where("count > 1")
-    return materialize(seeds.join(repeated, "seed", "left_semi"), "seeds")
+    return materialize(with_shared_keys(seeds, ["seed"], PLACE), "seeds")
 
 
 def _matches(seeds: DataFrame) -> DataFrame:
-    """Join seeds to their first occurrence, and again with each longer context that differs."""
-    matches, keys = [], ["seed"]
+    """Join seeds to their first occurrence, and again by each longer context that it lacks."""
+
+    def differs(context: str) -> Column:
+        return F.col(context).isNotNull() & ~F.col(context).eqNullSafe(F.col("first")[context])
+
+    first = F.min(F.struct(*PLACE, *CONTEXTS)).alias("first")
+    unsettled = F.greatest(*map(differs, CONTEXTS))
+    # A later source is worth a match only if it shares more context than the one before it.
+    is_match = (F.col("doc_id") != F.col("first.doc_id")) & (F.col("gains") | ~unsettled)
+    matches, keys, seeds = [], ["seed"], seeds.withColumn("gains", F.lit(True))
     for context in (*CONTEXTS, None):
-        first = F.min(F.struct("doc_id", "position", *CONTEXTS)).alias("first")
-        agrees = F.array(*CONTEXTS) == F.array(*[f"first.{name}" for name in CONTEXTS])
-        joined = seeds.join(seeds.groupBy(*keys).agg(first), keys).select(
-            *seeds.columns,
-            F.col("first.doc_id").alias("source_id"),
-            F.col("first.position").alias("source_position"),
-            agrees.alias("settled"),
-        )
-        is_match = F.col("doc_id") != F.col("source_id")
+        joined = with_shared_keys(seeds, keys, PLACE, first)
         if context:
-            joined = materialize(joined.where(is_match | ~F.col("settled")), "matches")
-            unsettled = joined.where(~F.col("settled") & F.col(context).isNotNull())
-            seeds, keys = unsettled.select(*seeds.columns), [*keys, context]
-        matches.append(joined.where(is_match))
-    return reduce(DataFrame.unionByName, matches)
+            joined = materialize(joined.where(is_match | unsettled), "matches")
+            rest = joined.where(unsettled & F.col(context).isNotNull())
+            seeds, keys = rest.withColumn("gains", differs(context)).drop("first"), [*keys, context]
+        matches.append(joined.where(is_match).select(*PLACE, "first.doc_id", "first.position"))
+    return reduce(DataFrame.union, matches).toDF(*PLACE, "source_id", "source_position")
 
 
 def _excerpt(codes: str, positions: str, rules: PassageRules) -> Column:

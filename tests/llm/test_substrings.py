@@ -4,7 +4,9 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from risecast.llm import salting
 from risecast.llm.chaining import PrefixMaximum, align_chain, collinear_chains, edit_distance
 from risecast.llm.corpus import read_corpus
 from risecast.llm.queries import deduplicated_passages
@@ -19,7 +21,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import records
+from tests.support import assert_same_rows, records
 
 few_words = st.lists(st.integers(0, 2), max_size=12)
 unrecorded = settings(deadline=None, database=None)
@@ -66,7 +68,18 @@ def test_aligned_passages_are_as_similar_as_they_claim(replaced, deleted):
         assert levenshtein(own, other) <= found.edits <= len(own) / 5
 
 
-def test_planted_passages_among_odd_rows(spark):
+def test_salting_joins_each_row_of_a_shared_key_once(spark, monkeypatch):
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(salting, "MAX_SALTED_KEYS", 4)
+    rows = spark.range(100).selectExpr("id", "int(sqrt(id)) AS key")
+    joined = salting.with_shared_keys(rows, ["key"], ["id"], F.min("id").alias("least"))
+    expected = rows.where("id > 0").selectExpr("*", "key * key AS least")
+    assert_same_rows(records(joined), records(expected))
+
+
+def test_planted_passages_among_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(salting, "MAX_SALTED_KEYS", 8)
     passage, second = invented_words("passage", 120), invented_words("second", 60)
     # Corrupted on purpose: every twelfth word replaced, one left out and one put in.
     edited = ["typo" if at % 12 == 6 else word for at, word in enumerate(passage)]
