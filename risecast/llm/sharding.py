@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from risecast.functions.evaluation import computed_once
 from risecast.llm.corpus import DRAW_BITS, draw, spare_name, text_or_empty
+from risecast.operators.long_windows import with_running_totals
 from risecast.sources.scratch import materialize
 
 RECORD_HEADER_BYTES = 8
@@ -114,7 +115,7 @@ def _sampled_splitters(
     for one in overfull:
         inside_group[one.number] = one.one_group
     step = planned / DRAWS_PER_RANGE
-    inside, weight = F.col("inside"), F.col("weight")
+    inside, weight, total = F.col("inside"), F.col("weight"), F.col("total")
     sample = (
         keys.where(draw(seed, "key") / 2**DRAW_BITS * step < F.col("bytes"))
         .withColumn("number", computed_once(_range_of(F.col("key"), splitters)))
@@ -124,10 +125,10 @@ def _sampled_splitters(
         .groupBy("number", inside, F.col("key.group").alias("group"), "tie")
         .agg(F.sum(F.greatest("bytes", F.lit(round(step)))).alias("weight"))
     )
-    so_far = F.sum(weight).over(Window.partitionBy("number").orderBy("group", "tie"))
-    holds_quantile = F.floor(so_far / planned) > F.floor((so_far - weight) / planned)
+    running = with_running_totals(sample, ["number"], F.struct("group", "tie"), {"total": "weight"})
+    holds_quantile = F.floor(total / planned) > F.floor((total - weight) / planned)
     found = []
-    for key in sample.withColumn("chosen", holds_quantile).where("chosen").collect():
+    for key in running.where(holds_quantile).collect():
         found.append((key.group, key.tie))
         if key.weight >= planned:
             found.append((key.group, key.tie + 1) if key.inside else (key.group + 1, 0))
