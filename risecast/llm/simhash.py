@@ -74,11 +74,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     key, copy_no = spare_name(docs, "key"), spare_name(docs, "copy_no")
     groups = near_duplicate_groups(docs, shingle_words, radius)
     firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias(key))
-    keyed = docs.withColumn(key, F.struct("doc_id", _text_hash()))
+    keyed = docs.withColumn(key, F.struct("doc_id", _text_hash()).cast(firsts.schema[key].dataType))
     other_columns = F.to_json(F.struct("*").dropFields("text"))
     ordered = keyed.withColumn(copy_no, F.xxhash64(other_columns))
     single = top_per_key(ordered, [key], [copy_no], 1, copy_no)
-    return single.join(firsts, key, "left_semi").drop(key, copy_no)
+    # An inner join on keys of the very same type shares the window's shuffle of the texts.
+    return single.join(firsts.distinct(), key).drop(key, copy_no)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

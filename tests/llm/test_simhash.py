@@ -27,7 +27,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import records
+from tests.support import physical_plan, records
 
 ALL_BITS = (1 << 64) - 1
 
@@ -103,6 +103,7 @@ def test_components_of_a_path_and_a_star(spark):
     assert dict(spanning_links(np.array(links).T).T.tolist()) == expected
 
 
+@pytest.mark.usefixtures("no_automatic_broadcast")
 def test_odd_rows(spark):
     rows = [*odd_rows(), (5, prose("long", 60_000).upper().swapcase() + " more", "c")]
     docs = with_clashing_columns(documents(spark, rows), "fingerprint", "text_hash", "_copy_no")
@@ -113,6 +114,8 @@ def test_odd_rows(spark):
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    above_texts, _ = physical_plan(kept).split("LocalTableScan", 1)
+    assert above_texts.count("Exchange") == 1
     result = records(kept)
     assert Counter(r["doc_id"] for r in result) == Counter([9001, None, 9004, 9004, 5, 9006, 9007])
     assert_extras_survive(result)
