@@ -23,12 +23,15 @@ from risecast.llm.corpus import WHITE_SPACE, spare_name, text_or_empty
 from risecast.llm.salting import with_shared_keys
 from risecast.llm.tasks import Batches, map_batches, map_texts, pieces, text_bytes
 from risecast.llm.words import RollingHash, Words, mixed
+from risecast.session import temporary_setting
 from risecast.sources.scratch import materialize
 
 PLACE = ("doc_id", "position")
 CONTEXTS = ("near_context", "far_context")
 # Alignment compares words by 16-bit codes, and so overlooks one edit in 65,536.
 WORD_CODE = np.dtype("<u2")
+# Each step ends in a written table, so its shuffle files need not wait for a garbage collection.
+FREE_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     without ``doc_id``, which have no place in the order. Rows with equal ``doc_id`` are not
     compared with each other, and each is cut by its own text.
     """
-    passages = materialize(repeated_passages(docs, rules), "passages")
+    with temporary_setting(docs.sparkSession, FREE_FINISHED_SHUFFLES, "true"):
+        passages = materialize(repeated_passages(docs, rules), "passages")
     later = passages.select(
         _identity("doc_id", "text_hash").alias("doc"), "start", "end", "source_id"
     )
