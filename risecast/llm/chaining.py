@@ -87,14 +87,28 @@ def align_chain(
     """Verify the seeds, align the gaps between them, and extend the ends by up to ``reach`` words.
 
     A passage ends where a gap is too unlike, so that each keeps ``min_similarity``: one minus its
-    word edits per word.
+    word edits per word. Where the chain leaves a diagonal on which the texts go on alike, beyond
+    the passage, that exact run is a passage too.
     """
 
     def is_similar(passage: Passage) -> bool:
         length = passage.end - passage.start
         return (length - passage.edits) / length >= min_similarity
 
+    def ways_to_grow(core: Passage) -> Iterator[Passage]:
+        """The first one adds no edit."""
+        start, end, source_start, source_end, edits = core
+        leftward = _extensions(
+            words[max(0, start - reach) : start][::-1],
+            source[max(0, source_start - reach) : source_start][::-1],
+        )
+        rightward = _extensions(words[end : end + reach], source[source_end : source_end + reach])
+        for (a, b, left), (c, d, right) in product(leftward, rightward):
+            total = edits + left + right
+            yield Passage(start - a, end + c, source_start - b, source_end + d, total)
+
     cores: list[Passage] = []
+    turns: list[set[Match]] = []
     for x, y in chain:
         seed = Passage(x, x + seed_words, y, y + seed_words, 0)
         if seed.end > len(words) or words[x : seed.end] != source[y : seed.source_end]:
@@ -106,20 +120,20 @@ def align_chain(
             longer = Passage(start, seed.end, source_start, seed.source_end, edits + more)
             if more <= MAX_GAP_EDITS and is_similar(longer):
                 cores[-1] = longer
+                if end - source_end != x - y:
+                    turns[-1] |= {(end - seed_words, source_end - seed_words), (x, y)}
                 continue
         cores.append(seed)
-
-    for start, end, source_start, source_end, edits in cores:
-        leftward = _extensions(
-            words[max(0, start - reach) : start][::-1],
-            source[max(0, source_start - reach) : source_start][::-1],
-        )
-        rightward = _extensions(words[end : end + reach], source[source_end : source_end + reach])
-        grown = (
-            Passage(start - a, end + c, source_start - b, source_end + d, edits + left + right)
-            for (a, b, left), (c, d, right) in product(leftward, rightward)
-        )
-        yield max(filter(is_similar, grown), key=lambda passage: passage.end - passage.start)
+        turns.append(set())
+
+    for core, turning_seeds in zip(cores, turns):
+        best = max(filter(is_similar, ways_to_grow(core)), key=lambda one: one.end - one.start)
+        yield best
+        for x, y in turning_seeds:
+            if x - reach < best.start or x + seed_words + reach > best.end:
+                run = next(ways_to_grow(Passage(x, x + seed_words, y, y + seed_words, 0)))
+                if run.start < best.start or run.end > best.end:
+                    yield run
 
 
 def edit_distance(a: list[int], b: list[int], limit: int) -> int:

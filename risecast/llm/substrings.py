@@ -4,13 +4,14 @@
    gives equal seeds, wherever it stands.
 2. Matches: a shared seed is joined to its first occurrence in the corpus, not to all others, so a
    passage in n documents costs n matches. As a common k-mer may first occur in unrelated text, the
-   seed is also joined to its first occurrence with the same following words.
+   seed is also joined to its first occurrence with the same following words, its context. Where
+   those two texts part within a passage's length, each window around the seed is joined by itself.
 3. Chains: the matches of two documents are chained in order, with gap costs.
 4. Passages: each chain is aligned against the words of both documents.
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,6 @@ from risecast.session import temporary_setting
 from risecast.sources.scratch import materialize
 
 PLACE = ("doc_id", "position")
-CONTEXTS = ("near_context", "far_context")
 # Alignment compares words by 16-bit codes, and so overlooks one edit in 65,536.
 WORD_CODE = np.dtype("<u2")
 # Each step ends in a written table, so its shuffle files need not wait for a garbage collection.
@@ -38,10 +38,8 @@ FREE_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enable
 class PassageRules:
     """A passage has ``min_words`` or more, and at most ``1 - min_similarity`` edits per word.
 
-    An exact repeat of ``min_words + seed_spacing - 1`` words is always found, unless it is a mere
-    stutter, whose seeds are thinned. A shorter one is found too, unless most of it also stands in a
-    still earlier document as a fragment below ``min_words``. An edited repeat needs one seed that
-    its edits have spared.
+    An exact repeat of ``min_words`` words is always found. An edited repeat needs one seed that its
+    edits have spared.
     """
 
     min_words: int = 50
@@ -50,13 +48,13 @@ class PassageRules:
     seed_spacing: int = 16
 
     def __post_init__(self) -> None:
-        if not 1 <= self.seed_words <= self.context_words[0] <= self.min_words:
+        if not 1 <= self.seed_words <= self.context_words <= self.min_words:
             raise ValueError("a passage must have room for seed_spacing seeds")
 
     @property
-    def context_words(self) -> tuple[int, int]:
-        """What the shortest passage has left from its first seed on, and a whole passage."""
-        return self.min_words - self.seed_spacing + 1, self.min_words
+    def context_words(self) -> int:
+        """What the shortest passage has left from its first seed on."""
+        return self.min_words - self.seed_spacing + 1
 
     @property
     def reach(self) -> int:
@@ -114,17 +112,22 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     ``source_id``, ``source_text_hash``, ``source_start``, ``source_end``, and ``edits``.
     """
     named = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    match = F.struct("position", "source_position")
+    by_seed = _first_occurrences(_shared_seeds(named, rules))
+    coded = map_texts(named, _word_codes, "codes binary")
+    coded = coded.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), "codes")
+    coded = materialize(coded, "word-codes")
+
+    match = F.struct("position", F.col("first.position").alias("source_position"))
     pairs = (
-        _matches(_shared_seeds(named, rules))
-        .groupBy("doc_id", "source_id")
+        _places(by_seed)
+        .union(_first_windows(by_seed, coded, rules))
+        .where(F.col("doc_id") != F.col("first.doc_id"))
+        .groupBy("doc_id", F.col("first.doc_id").alias("source_id"))
         .agg(F.collect_set(match).alias("all"))
         .select("doc_id", "source_id", "all.position", "all.source_position")
     )
     chains = map_batches(pairs, partial(_chain_pairs, rules=rules), pairs.schema.toDDL())
 
-    coded = map_texts(named, _word_codes, "codes binary")
-    coded = coded.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), "codes")
     sources = coded.toDF("source_id", "source_text_hash", "source_codes")
     excerpts = (
         chains.join(coded, "doc_id")
@@ -140,31 +143,49 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 
 def _shared_seeds(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """The seeds that occur more than once. Finding seeds twice is cheaper than storing them all."""
-    columns = ", ".join(["seed long, doc_id long, position int", *(f"{c} int" for c in CONTEXTS)])
+    columns = "seed long, doc_id long, position int, context int, surroundings int"
     texts = docs.select("doc_id", text_bytes().alias("text"))
     seeds = map_batches(texts, partial(_find_seeds, rules=rules), columns)
     return materialize(with_shared_keys(seeds, ["seed"], PLACE), "seeds")
 
 
-def _matches(seeds: DataFrame) -> DataFrame:
-    """Join seeds to their first occurrence, and again by each longer context that it lacks."""
+def _first_occurrences(seeds: DataFrame) -> DataFrame:
+    """Join later seeds to their ``first`` occurrence, and again if that has another context."""
+    first = F.min(F.struct(*PLACE, "context", "surroundings")).alias("first")
+    is_later = F.struct(*PLACE) != F.struct("first.doc_id", "first.position")
+
+    def joined(rows: DataFrame, *keys: str) -> DataFrame:
+        return materialize(with_shared_keys(rows, keys, PLACE, first).where(is_later), "matches")
 
-    def differs(context: str) -> Column:
-        return F.col(context).isNotNull() & ~F.col(context).eqNullSafe(F.col("first")[context])
+    by_seed, context = joined(seeds, "seed"), F.col("context")
+    unrelated = by_seed.where(context.isNotNull() & ~context.eqNullSafe(F.col("first.context")))
+    return by_seed.unionByName(joined(unrelated.drop("first"), "seed", "context"))
 
-    first = F.min(F.struct(*PLACE, *CONTEXTS)).alias("first")
-    unsettled = F.greatest(*map(differs, CONTEXTS))
-    # A later source is worth a match only if it shares more context than the one before it.
-    is_match = (F.col("doc_id") != F.col("first.doc_id")) & (F.col("gains") | ~unsettled)
-    matches, keys, seeds = [], ["seed"], seeds.withColumn("gains", F.lit(True))
-    for context in (*CONTEXTS, None):
-        joined = with_shared_keys(seeds, keys, PLACE, first)
-        if context:
-            joined = materialize(joined.where(is_match | unsettled), "matches")
-            rest = joined.where(unsettled & F.col(context).isNotNull())
-            seeds, keys = rest.withColumn("gains", differs(context)).drop("first"), [*keys, context]
-        matches.append(joined.where(is_match).select(*PLACE, "first.doc_id", "first.position"))
-    return reduce(DataFrame.union, matches).toDF(*PLACE, "source_id", "source_position")
+
+def _first_windows(by_seed: DataFrame, coded: DataFrame, rules: PassageRules) -> DataFrame:
+    """Join the seeds whose first occurrence may be a mere fragment to that of each whole window.
+
+    If the first occurrence of a window's seed and context lacks the window, all that hold it have
+    other surroundings, and so meet here. The first occurrences take part, so that a window that
+    they do hold finds no second source.
+    """
+    parting = by_seed.where("context = first.context AND surroundings != first.surroundings")
+    both = _places(parting).select(F.inline(F.array(F.struct(*PLACE), "first")))
+    seeded = both.groupBy("doc_id").agg(F.collect_set("position").alias("seeds"))
+    windows = map_batches(
+        seeded.join(coded.drop("text_hash"), "doc_id"),
+        partial(_find_windows, rules=rules),
+        "window long, doc_id long, position int, lead int",
+    )
+    first = F.min(F.struct(*PLACE)).alias("first")
+    joined = with_shared_keys(materialize(windows, "windows"), ["window"], PLACE, first)
+    return _places(joined, F.col("lead"))
+
+
+def _places(joined: DataFrame, lead: Column | int = 0) -> DataFrame:
+    """Only where a match and its ``first`` occurrence stand, both ``lead`` words further on."""
+    own, first = ((F.col(name) + lead).alias("position") for name in ("position", "first.position"))
+    return joined.select("doc_id", own, F.struct("first.doc_id", first).alias("first"))
 
 
 def _excerpt(codes: str, positions: str, rules: PassageRules) -> Column:
@@ -186,32 +207,81 @@ def _find_seeds(batches: Batches, rules: PassageRules) -> Batches:
             places = np.arange(len(remaining))
             kmers = mixed(rolling.of(places, np.minimum(remaining, rules.seed_words)))
             room = remaining >= rules.seed_spacing + rules.seed_words - 1
-            chosen = _minimizers(kmers, places[room], rules.seed_spacing)
-            # In a stutter every k-mer is the least. One of each stretch is enough.
-            stretches = words.position[chosen] // rules.seed_spacing
-            marks = np.stack([kmers[chosen].view(np.int64), words.text_no[chosen], stretches])
-            chosen = chosen[np.diff(marks, prepend=-1).any(axis=0)]
-
+            chosen, starts, lasts = _minimizers(kmers, places[room], rules.seed_spacing)
+            # The surroundings are all windows of min_words that open with this seed's k-mers.
+            extent = np.minimum(remaining[starts], lasts - starts + rules.min_words)
+            around = mixed(rolling.of(starts, extent) + (chosen - starts).astype(np.uint64))
+            stretches = chosen - words.position[chosen] % rules.seed_spacing
+            needed = ~(_between_equals(around) & _between_equals(stretches))
+            chosen, around = chosen[needed], around[needed]
+
+            context = rolling.of(chosen, np.minimum(remaining[chosen], rules.context_words))
+            is_short = remaining[chosen] < rules.context_words
+            # A stuttered k-mer would match at every shift, so its whole context is the seed.
+            seeds = np.where(_recurs(kmers, chosen, remaining, rules), context, kmers[chosen])
             columns = {
-                "seed": kmers[chosen].view(np.int64),
+                "seed": seeds.view(np.int64),
                 "doc_id": batch["doc_id"][piece].take(words.text_no[chosen]),
                 "position": words.position[chosen].astype(np.int32),
+                "context": pa.array((context >> np.uint64(32)).astype(np.int32), mask=is_short),
+                "surroundings": around.astype(np.int32),
             }
-            for name, length in zip(CONTEXTS, rules.context_words):
-                context = rolling.of(chosen, np.minimum(remaining[chosen], length)) >> np.uint64(32)
-                columns[name] = pa.array(context.astype(np.int32), mask=remaining[chosen] < length)
             yield pa.record_batch(columns)
 
 
-def _minimizers(hashes: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
-    """Where the least hash of the window at each of ``firsts`` stands, without repeats."""
+def _minimizers(hashes: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Where the least hash of the window at each of ``firsts`` stands, without repeats.
+
+    Also returns the first and the last of the windows that chose it.
+    """
     place_bits = np.uint64(0xFFFFFFFF)
     least, covered = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64), 1
     while covered < width:
         step = min(covered, width - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     places = (least[firsts] & place_bits).astype(np.int64)
-    return places[np.diff(places, prepend=-1) != 0]
+    opens, closes = np.diff(places, prepend=-1) != 0, np.diff(places, append=-1) != 0
+    return places[opens], firsts[opens], firsts[closes]
+
+
+def _between_equals(values: np.ndarray) -> np.ndarray:
+    """Which values equal both their neighbours, as the seeds within a long stutter do."""
+    inner = np.zeros(len(values), np.bool_)
+    inner[1:-1] = (values[1:-1] == values[:-2]) & (values[1:-1] == values[2:])
+    return inner
+
+
+def _recurs(
+    kmers: np.ndarray, chosen: np.ndarray, remaining: np.ndarray, rules: PassageRules
+) -> np.ndarray:
+    """Which of the chosen k-mers come again right after themselves, inside their context."""
+    own, found = kmers[chosen], np.zeros(len(chosen), np.bool_)
+    room = np.minimum(remaining[chosen], rules.context_words) - rules.seed_words
+    for shift in range(1, rules.seed_spacing):
+        found |= (kmers.take(chosen + shift, mode="clip") == own) & (shift <= room)
+    return found
+
+
+def _find_windows(batches: Batches, rules: PassageRules) -> Batches:
+    """Hash each window of ``min_words`` that has one of the seeds ``lead`` words from its start."""
+    leads = np.arange(rules.seed_spacing, dtype=np.int32)
+    for batch in batches:
+        for piece in pieces(batch["codes"]):
+            texts, seeds = batch["codes"][piece].to_pylist(), batch["seeds"][piece]
+            bounds = np.cumsum([0, *map(len, texts)]) // WORD_CODE.itemsize
+            owners = np.repeat(np.arange(len(texts)), seeds.value_lengths().to_numpy())
+            starts = seeds.flatten().to_numpy()[:, None] - leads
+            fits = (starts >= 0) & (starts + rules.min_words <= np.diff(bounds)[owners, None])
+            seed_no, lead = np.nonzero(fits)
+            firsts, single = np.unique(bounds[owners[seed_no]] + starts[fits], return_index=True)
+            codes = np.frombuffer(b"".join(texts), WORD_CODE).astype(np.uint64)
+            columns = {
+                "window": RollingHash(mixed(codes)).of(firsts, rules.min_words).view(np.int64),
+                "doc_id": batch["doc_id"][piece].take(owners[seed_no[single]]),
+                "position": starts[fits][single],
+                "lead": leads[lead[single]],
+            }
+            yield pa.record_batch(columns)
 
 
 def _word_codes(texts: list[bytes]) -> list[tuple[bytes]]:

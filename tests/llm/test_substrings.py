@@ -1,5 +1,6 @@
 """Passages that repeat across documents are cut from all but the first."""
 
+import random
 from collections import Counter
 
 from hypothesis import given, settings
@@ -68,6 +69,18 @@ def test_aligned_passages_are_as_similar_as_they_claim(replaced, deleted):
         assert levenshtein(own, other) <= found.edits <= len(own) / 5
 
 
+def test_a_chain_that_turns_away_loses_no_exact_run():
+    words = [0, 0, 0, 0, 0, 0, 0, *range(1, 60)]
+    source = [*words[:7], 0, 0, 0, 0, 0, 0, 0, *words[7:]]
+    lead = list(range(100, 160))
+    chain = [(0, 0), (55, 55), (60, 67), (61, 68)]
+    found = align_chain(lead + words, lead + source, chain, 5, reach=66, min_similarity=0.8)
+    assert max(passage.end for passage in found) == len(lead + words)
+    chain = [(0, 0), (55, 55), (60, 68)]
+    found = align_chain(lead + source, lead + source, chain, 5, reach=66, min_similarity=0.8)
+    assert max(passage.end for passage in found) == 60 + 66
+
+
 def test_salting_joins_each_row_of_a_shared_key_once(spark, monkeypatch):
     monkeypatch.setattr(salting, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(salting, "MAX_SALTED_KEYS", 4)
@@ -118,19 +131,42 @@ def test_planted_passages_among_odd_rows(spark, monkeypatch):
     assert first_holders == {1: 120, 6: 60}
 
 
-def test_the_query_cuts_every_window_of_fifty_words_that_came_before(spark, sample_dir):
-    result, seen, repeats = by_id(deduplicated_passages(spark, sample_dir)), set(), 0
-    for number, row in sorted(by_id(read_corpus(spark, sample_dir)).items()):
+def assert_earlier_windows_are_cut(docs, result):
+    """Compare with a search of all windows of fifty words. Returns how many texts repeat one."""
+    seen, repeats = set(), 0
+    for number, row in sorted(by_id(docs).items()):
         words = row["text"].encode().split()
         windows = [hash(tuple(words[at : at + 50])) for at in range(len(words) - 49)]
         known = {at + i for at, window in enumerate(windows) if window in seen for i in range(50)}
         spans = result[number]["removed_spans"]
         removed = {at for span in spans for at in range(span["start"], span["end"])}
-        assert known <= removed
+        assert known <= removed, number
         left = [word for at, word in enumerate(words) if at not in removed]
         assert result[number]["clean_text"].encode().split() == left
         seen.update(windows)
         repeats += bool(known)
+    return repeats
+
+
+def test_earlier_fragments_and_stutters_hide_no_repeat(spark):
+    # Made up: overlapping cuts of a few passages, most just too short, and of stuttered phrases.
+    chance, wholes, rows = random.Random(5), [], []
+    for number in range(40):
+        period = chance.choice([1, 1, 2, 3, 7, 75, 75])
+        body = (invented_words(f"body {number}", period) * 150)[: chance.choice([45, 75, 150])]
+        wholes.append(invented_words(f"in {number}", 8) + body + invented_words(f"out {number}", 8))
+    for number in range(1200):
+        whole, length = chance.choice(wholes), chance.choice([40, 47, 49, 49, 50, 51, 54, 70, 120])
+        start = chance.randint(0, max(0, len(whole) - length))
+        before, after = (invented_words(f"{side} {number}", chance.randrange(25)) for side in "ab")
+        rows.append((number, " ".join(before + whole[start : start + length] + after)))
+    docs = documents(spark, rows)
+    assert assert_earlier_windows_are_cut(docs, by_id(remove_repeated_passages(docs))) > 400
+
+
+def test_the_query_cuts_every_window_of_fifty_words_that_came_before(spark, sample_dir):
+    result = by_id(deduplicated_passages(spark, sample_dir))
+    repeats = assert_earlier_windows_are_cut(read_corpus(spark, sample_dir), result)
     assert 0 < repeats <= sum(row["n_removed_words"] > 0 for row in result.values()) < 1.5 * repeats
 
 
