@@ -1,7 +1,8 @@
 """Chain the seed matches of two documents, and align a chain into passages."""
 
 from collections.abc import Iterator, Sequence
-from itertools import islice, product
+from itertools import compress, count, islice, product
+from operator import ne
 from typing import NamedTuple
 
 # Between two seeds of a passage there are at most this many edits.
@@ -52,6 +53,8 @@ def collinear_chains(matches: Sequence[Match], max_gap: int) -> list[list[Match]
     cost splits into a term for each end, so a match's best predecessor is a prefix maximum over
     source positions. Chains break at steps of more than ``max_gap`` words.
     """
+    if len(matches) == 1:
+        return [list(matches)]
     matches = sorted(matches, key=lambda match: (match[0], -match[1]))
     rank = {source: i for i, source in enumerate(sorted({source for _, source in matches}))}
     tree = PrefixMaximum(len(rank), least=(0, -1))
@@ -138,8 +141,11 @@ def align_chain(
 
 def edit_distance(a: list[int], b: list[int], limit: int) -> int:
     """The Levenshtein distance, or ``limit + 1`` if it is greater than ``limit``."""
-    if a == b:
-        return 0
+    if abs(len(a) - len(b)) > limit:
+        return limit + 1
+    # Between equal lengths, a shift takes two edits.
+    if len(a) == len(b) and (replaced := sum(map(ne, a, b))) <= 2:
+        return min(replaced, limit + 1)
     for edits, front in enumerate(islice(_wavefronts(a, b), limit + 1)):
         if front.get(len(b) - len(a)) == len(a):
             return edits
@@ -148,6 +154,8 @@ def edit_distance(a: list[int], b: list[int], limit: int) -> int:
 
 def _extensions(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
     """Ever better alignments of the two beginnings, as the words used of each and the edits."""
+    if a == b:
+        return [(len(a), len(b), 0)]
     found, best = [], -1
     for edits, front in enumerate(_wavefronts(a, b)):
         paired, diagonal = max((i + min(diagonal, 0), diagonal) for diagonal, i in front.items())
@@ -164,22 +172,25 @@ def _extensions(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
 
 def _share_a_paying_run(a: list[int], b: list[int]) -> bool:
     """Unrelated texts have no run in common that could pay for an edit, which is quickly seen."""
+    after_one = slice(1, 1 + EXTENSION_EDIT_COST)
+    if a[after_one] == b[after_one]:
+        return True
     runs_a, runs_b = (zip(*[side[at:] for at in range(EXTENSION_EDIT_COST)]) for side in (a, b))
     return not set(runs_a).isdisjoint(runs_b)
 
 
 def _wavefronts(a: list[int], b: list[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2... edits, the longest ``a[:i]`` that they turn into ``b[:i + diagonal]``."""
-    n, m, front = len(a), len(b), {0: 0}
-    while True:
-        for diagonal, i in front.items():
-            while i < n and i + diagonal < m and a[i] == b[i + diagonal]:
-                i += 1
+    n, m, before = len(a), len(b), {0: -1}.get
+    for edits in count():
+        front = {}
+        for diagonal in range(-min(edits, n), min(edits, m) + 1):
+            i = max(before(diagonal, -1) + 1, before(diagonal + 1, -1) + 1, before(diagonal - 1, 0))
+            end = min(n, m - diagonal)
+            if i >= end:
+                i = end
+            elif a[i] == b[i + diagonal]:
+                i = next(compress(count(i), map(ne, a[i:], b[i + diagonal :])), end)
             front[diagonal] = i
         yield front
-        following = dict(front)
-        for diagonal, i in front.items():
-            for onto, j in ((diagonal, i + 1), (diagonal - 1, i + 1), (diagonal + 1, i)):
-                if following.get(onto, -1) < j <= n and j + onto <= m:
-                    following[onto] = j
-        front = following
+        before = front.get

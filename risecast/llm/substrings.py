@@ -11,7 +11,8 @@
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from risecast.llm import spans
-from risecast.llm.chaining import Passage, align_chain, collinear_chains
+from risecast.llm.chaining import Match, Passage, align_chain, collinear_chains
 from risecast.llm.corpus import WHITE_SPACE, spare_name, text_or_empty
 from risecast.llm.salting import with_shared_keys
 from risecast.llm.tasks import Batches, map_batches, map_texts, pieces, text_bytes
@@ -292,32 +293,48 @@ def _word_codes(texts: list[bytes]) -> list[tuple[bytes]]:
 
 def _chain_pairs(batches: Batches, rules: PassageRules) -> Batches:
     for batch in batches:
-        chained = []
-        for pair in batch.to_pylist():
-            matches = list(zip(pair["position"], pair["source_position"]))
-            for chain in collinear_chains(matches, max_gap=2 * rules.reach):
-                positions, source_positions = zip(*chain)
-                chained.append(pair | {"position": positions, "source_position": source_positions})
-        yield pa.RecordBatch.from_pylist(chained, batch.schema)
+        # Copies have the same matches, which a batch chains once.
+        chains_of = cache(partial(collinear_chains, max_gap=2 * rules.reach))
+        rows, ends, chained = [], [0], []
+        for row, matches in enumerate(_matches_by_row(batch)):
+            for chain in chains_of(matches):
+                rows.append(row)
+                chained += chain
+                ends.append(len(chained))
+        if rows:
+            sides = [pa.ListArray.from_arrays(ends, side) for side in np.array(chained, np.int32).T]
+            pairs = batch.select(["doc_id", "source_id"]).take(rows)
+            yield pa.record_batch([*pairs.columns, *sides], names=batch.schema.names)
 
 
 def _align_chains(batches: Batches, ids: list[str], rules: PassageRules) -> Batches:
     for batch in batches:
-        rows, found = [], []
-        for row, chain in enumerate(batch.to_pylist()):
-            positions, source_positions = chain["position"], chain["source_position"]
-            x, y = max(0, positions[0] - rules.reach), max(0, source_positions[0] - rules.reach)
-            for start, end, source_start, source_end, edits in align_chain(
-                np.frombuffer(chain["codes"], WORD_CODE).tolist(),
-                np.frombuffer(chain["source_codes"], WORD_CODE).tolist(),
-                [(a - x, b - y) for a, b in zip(positions, source_positions)],
-                rules.seed_words,
-                rules.reach,
-                rules.min_similarity,
-            ):
-                if end - start >= rules.min_words:
-                    rows.append(row)
-                    found.append((start + x, end + x, source_start + y, source_end + y, edits))
+        rows, found, align = [], [], cache(partial(_align_excerpts, rules=rules))
+        excerpts = [batch[name].to_pylist() for name in ("codes", "source_codes")]
+        for row, (chain, codes, source_codes) in enumerate(zip(_matches_by_row(batch), *excerpts)):
+            x, y = max(0, chain[0][0] - rules.reach), max(0, chain[0][1] - rules.reach)
+            within = tuple([(a - x, b - y) for a, b in chain])
+            for start, end, source_start, source_end, edits in align(codes, source_codes, within):
+                rows.append(row)
+                found.append((start + x, end + x, source_start + y, source_end + y, edits))
         if found:
             columns = [*batch.select(ids).take(rows).columns, *np.array(found, np.int32).T]
             yield pa.record_batch(columns, names=[*ids, *Passage._fields])
+
+
+def _align_excerpts(
+    codes: bytes, source_codes: bytes, chain: tuple[Match, ...], rules: PassageRules
+) -> list[Passage]:
+    if codes == source_codes:
+        length = len(codes) // WORD_CODE.itemsize
+        found = [Passage(0, length, 0, length, 0)]
+    else:
+        sides = [np.frombuffer(side, WORD_CODE).tolist() for side in (codes, source_codes)]
+        found = align_chain(*sides, chain, rules.seed_words, rules.reach, rules.min_similarity)
+    return [passage for passage in found if passage.end - passage.start >= rules.min_words]
+
+
+def _matches_by_row(batch: pa.RecordBatch) -> list[tuple[Match, ...]]:
+    sides = [batch[name].flatten().to_numpy().tolist() for name in ("position", "source_position")]
+    matches, counts = zip(*sides), batch["position"].value_lengths().to_numpy().tolist()
+    return [tuple(islice(matches, count)) for count in counts]
