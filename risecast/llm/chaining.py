@@ -1,19 +1,19 @@
 """Chain the seed matches of two documents, and align a chain into passages."""
 
-from collections.abc import Iterator, Sequence
-from itertools import compress, count, islice, product
+from collections.abc import Callable, Iterator, Sequence
+from itertools import compress, count
 from operator import ne
 from typing import NamedTuple
 
-# Between two seeds of a passage there are at most this many edits.
-MAX_GAP_EDITS = 20
-# Beyond its outer seeds, a passage grows while each edit is followed by over two equal words,
+import numpy as np
+
+# Beyond its outer seeds, a passage grows while each edit is followed by over two equal words.
 EXTENSION_EDIT_COST = 3
-# and gives up after this many edits that did not pay.
-MAX_FRUITLESS_EDITS = 5
 
 # A position in the document and one in its source.
 Match = tuple[int, int]
+# Both positions, and the edits of an alignment up to there.
+Point = tuple[int, int, int]
 
 
 class Passage(NamedTuple):
@@ -89,108 +89,130 @@ def align_chain(
 ) -> Iterator[Passage]:
     """Verify the seeds, align the gaps between them, and extend the ends by up to ``reach`` words.
 
-    A passage ends where a gap is too unlike, so that each keeps ``min_similarity``: one minus its
-    word edits per word. Where the chain leaves a diagonal on which the texts go on alike, beyond
-    the passage, that exact run is a passage too.
+    The passage is the whole chain if that keeps ``min_similarity``: one minus its word edits per
+    word. Otherwise each longest part that does is a passage. Where the chain leaves a diagonal on
+    which the texts go on alike, beyond the passages, that exact run is a passage too.
     """
 
-    def is_similar(passage: Passage) -> bool:
-        length = passage.end - passage.start
-        return (length - passage.edits) / length >= min_similarity
-
-    def ways_to_grow(core: Passage) -> Iterator[Passage]:
-        """The first one adds no edit."""
-        start, end, source_start, source_end, edits = core
-        leftward = _extensions(
-            words[max(0, start - reach) : start][::-1],
-            source[max(0, source_start - reach) : source_start][::-1],
-        )
-        rightward = _extensions(words[end : end + reach], source[source_end : source_end + reach])
-        for (a, b, left), (c, d, right) in product(leftward, rightward):
-            total = edits + left + right
-            yield Passage(start - a, end + c, source_start - b, source_end + d, total)
-
-    cores: list[Passage] = []
-    turns: list[set[Match]] = []
+    def is_similar(length, edits):
+        return (length - edits) / length >= min_similarity
+
+    def starts(x: int, y: int, edits: int) -> list[Point]:
+        before = words[max(0, x - reach) : x][::-1], source[max(0, y - reach) : y][::-1]
+        return [(x - a, y - b, edits - more) for a, b, more in _extensions(*before, seed_words)]
+
+    def ends(x: int, y: int, edits: int) -> list[Point]:
+        x, y = x + seed_words, y + seed_words
+        after = words[x : x + reach], source[y : y + reach]
+        return [(x + a, y + b, edits + more) for a, b, more in _extensions(*after, seed_words)]
+
+    def between(start: Point, end: Point) -> Passage:
+        return Passage(start[0], end[0], start[1], end[1], end[2] - start[2])
+
+    def longest_parts() -> Iterator[Passage]:
+        closings = [ends(*last) for _, last in runs]
+        later = np.array([end for closing in closings for end in closing])
+        for (first, _), closing in zip(runs, closings):
+            for start in starts(*first):
+                fitting = later[is_similar(later[:, 0] - start[0], later[:, 2] - start[2])]
+                if len(fitting):
+                    yield between(start, fitting[fitting[:, 0].argmax()].tolist())
+            later = later[len(closing) :]
+
+    # The first and the last seed of each stretch without edits.
+    runs: list[list[Point]] = []
+    turns: set[Match] = set()
     for x, y in chain:
-        seed = Passage(x, x + seed_words, y, y + seed_words, 0)
-        if seed.end > len(words) or words[x : seed.end] != source[y : seed.source_end]:
+        if x + seed_words > len(words) or words[x : x + seed_words] != source[y : y + seed_words]:
             continue
-        if cores:
-            start, end, source_start, source_end, edits = cores[-1]
-            gap = words[end - seed_words : x], source[source_end - seed_words : y]
-            more = edit_distance(*gap, MAX_GAP_EDITS)
-            longer = Passage(start, seed.end, source_start, seed.source_end, edits + more)
-            if more <= MAX_GAP_EDITS and is_similar(longer):
-                cores[-1] = longer
-                if end - source_end != x - y:
-                    turns[-1] |= {(end - seed_words, source_end - seed_words), (x, y)}
+        last_x, last_y, edits = runs[-1][1] if runs else (x, y, 0)
+        if last_x - last_y != x - y:
+            turns |= {(last_x, last_y), (x, y)}
+            # A stutter matches at many shifts. Following one would count edits that are none.
+            straight = words[last_x : x + seed_words]
+            if straight == source[last_y : last_y + len(straight)]:
                 continue
-        cores.append(seed)
-        turns.append(set())
-
-    for core, turning_seeds in zip(cores, turns):
-        best = max(filter(is_similar, ways_to_grow(core)), key=lambda one: one.end - one.start)
-        yield best
-        for x, y in turning_seeds:
-            if x - reach < best.start or x + seed_words + reach > best.end:
-                run = next(ways_to_grow(Passage(x, x + seed_words, y, y + seed_words, 0)))
-                if run.start < best.start or run.end > best.end:
-                    yield run
-
-
-def edit_distance(a: list[int], b: list[int], limit: int) -> int:
-    """The Levenshtein distance, or ``limit + 1`` if it is greater than ``limit``."""
-    if abs(len(a) - len(b)) > limit:
-        return limit + 1
+        more = edit_distance(words[last_x:x], source[last_y:y])
+        if more or not runs:
+            runs.append([(x, y, edits + more)] * 2)
+        else:
+            runs[-1][1] = (x, y, edits)
+    if not runs:
+        return
+
+    whole = between(starts(*runs[0][0])[-1], ends(*runs[-1][1])[-1])
+    found = [whole] if is_similar(whole.end - whole.start, whole.edits) else longest_parts()
+    passages: list[Passage] = []
+    for passage in sorted(found, key=lambda one: (one.start, -one.end, one.edits)):
+        if not passages or passage.end > passages[-1].end:
+            passages.append(passage)
+    yield from passages
+
+    def is_inside(start: int, end: int) -> bool:
+        return any(passage.start <= start and end <= passage.end for passage in passages)
+
+    for x, y in turns:
+        if not is_inside(x - reach, x + seed_words + reach):
+            run = between(starts(x, y, 0)[0], ends(x, y, 0)[0])
+            if not is_inside(run.start, run.end):
+                yield run
+
+
+def edit_distance(a: list[int], b: list[int], limit: int | None = None) -> int:
+    """The Levenshtein distance, or ``limit + 1`` if it is greater than a given ``limit``."""
     # Between equal lengths, a shift takes two edits.
-    if len(a) == len(b) and (replaced := sum(map(ne, a, b))) <= 2:
-        return min(replaced, limit + 1)
-    for edits, front in enumerate(islice(_wavefronts(a, b), limit + 1)):
-        if front.get(len(b) - len(a)) == len(a):
-            return edits
-    return limit + 1
-
-
-def _extensions(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
-    """Ever better alignments of the two beginnings, as the words used of each and the edits."""
-    if a == b:
-        return [(len(a), len(b), 0)]
-    found, best = [], -1
-    for edits, front in enumerate(_wavefronts(a, b)):
-        paired, diagonal = max((i + min(diagonal, 0), diagonal) for diagonal, i in front.items())
-        if paired - EXTENSION_EDIT_COST * edits > best:
-            best = paired - EXTENSION_EDIT_COST * edits
-            found.append((front[diagonal], front[diagonal] + diagonal, edits))
-        attainable = min(len(a), len(b)) - EXTENSION_EDIT_COST * (edits + 1)
-        if attainable <= best or edits - found[-1][2] >= MAX_FRUITLESS_EDITS:
-            break
-        if not edits and not _share_a_paying_run(a[paired:], b[paired:]):
-            break
+    if len(a) != len(b) or (edits := sum(map(ne, a, b))) > 2:
+        edits = _prefix_distances(a, b)(len(a), len(b))
+    return edits if limit is None else min(edits, limit + 1)
+
+
+def _extensions(a: list[int], b: list[int], seed_words: int) -> list[Point]:
+    """Ever longer alignments of the two beginnings, as the words used of each and the edits.
+
+    The first has no edit. Each other ends in a whole seed, or in a run that pays for its edits.
+    """
+    same = next(compress(count(), map(ne, a, b)), min(len(a), len(b)))
+    a, b, found, best = a[same:], b[same:], [(same, same, 0)], 0
+    if runs := _common_runs(a, b):
+        distance = _prefix_distances(a[: max(runs)[0]], b)
+        for i, edits, j in sorted((i, distance(i, j), j) for i, j in runs):
+            score = min(i, j) - EXTENSION_EDIT_COST * edits
+            if same + i > found[-1][0] and (score > best or runs[i, j] >= seed_words):
+                found.append((same + i, same + j, edits))
+                best = score
     return found
 
 
-def _share_a_paying_run(a: list[int], b: list[int]) -> bool:
-    """Unrelated texts have no run in common that could pay for an edit, which is quickly seen."""
-    after_one = slice(1, 1 + EXTENSION_EDIT_COST)
-    if a[after_one] == b[after_one]:
-        return True
-    runs_a, runs_b = (zip(*[side[at:] for at in range(EXTENSION_EDIT_COST)]) for side in (a, b))
-    return not set(runs_a).isdisjoint(runs_b)
-
-
-def _wavefronts(a: list[int], b: list[int]) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2... edits, the longest ``a[:i]`` that they turn into ``b[:i + diagonal]``."""
-    n, m, before = len(a), len(b), {0: -1}.get
-    for edits in count():
-        front = {}
-        for diagonal in range(-min(edits, n), min(edits, m) + 1):
-            i = max(before(diagonal, -1) + 1, before(diagonal + 1, -1) + 1, before(diagonal - 1, 0))
-            end = min(n, m - diagonal)
-            if i >= end:
-                i = end
-            elif a[i] == b[i + diagonal]:
-                i = next(compress(count(i), map(ne, a[i:], b[i + diagonal :])), end)
-            front[diagonal] = i
-        yield front
-        before = front.get
+def _common_runs(a: list[int], b: list[int]) -> dict[Match, int]:
+    """The length of each common run that could pay for an edit, by where it ends in both."""
+    size, runs, places = EXTENSION_EDIT_COST, {}, {}
+    of_a, of_b = (list(zip(*[side[at:] for at in range(size)])) for side in (a, b))
+    if common := set(of_a).intersection(of_b):
+        for j in compress(count(size), map(common.__contains__, of_b)):
+            places.setdefault(of_b[j - size], []).append(j)
+        for i in compress(count(size), map(common.__contains__, of_a)):
+            for j in places[of_a[i - size]]:
+                runs[i, j] = runs.pop((i - 1, j - 1), size - 1) + 1
+    return runs
+
+
+def _prefix_distances(a: list[int], b: list[int]) -> Callable[[int, int], int]:
+    """The edit distance of any ``a[:i]`` and ``b[:j]``, by Myers' bit vectors.
+
+    A row of the distance table is kept as the places where it rises and those where it falls.
+    """
+    places, every = {}, (1 << len(b)) - 1
+    for j, word in enumerate(b):
+        places[word] = places.get(word, 0) | 1 << j
+    rows = [(every, 0)]
+    for word in a:
+        (rises, falls), equal = rows[-1], places.get(word, 0)
+        level = ((equal & rises) + rises ^ rises) | equal | falls
+        gains, losses = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rows.append(((losses | ~(level | gains)) & every, gains & level & every))
+
+    def distance(i: int, j: int) -> int:
+        (rises, falls), used = rows[i], (1 << j) - 1
+        return i + (rises & used).bit_count() - (falls & used).bit_count()
+
+    return distance
