@@ -86,25 +86,29 @@ def align_chain(
     seed_words: int,
     reach: int,
     min_similarity: float,
+    end_words: int | None = None,
 ) -> Iterator[Passage]:
     """Verify the seeds, align the gaps between them, and extend the ends by up to ``reach`` words.
 
     The passage is the whole chain if that keeps ``min_similarity``: one minus its word edits per
     word. Otherwise each longest part that does is a passage. Where the chain leaves a diagonal on
     which the texts go on alike, beyond the passages, that exact run is a passage too.
+
+    An extension need not pay for its edits if it ends in ``end_words`` equal words, or else a seed.
     """
+    end_words = end_words or seed_words
 
     def is_similar(length, edits):
         return (length - edits) / length >= min_similarity
 
     def starts(x: int, y: int, edits: int) -> list[Point]:
         before = words[max(0, x - reach) : x][::-1], source[max(0, y - reach) : y][::-1]
-        return [(x - a, y - b, edits - more) for a, b, more in _extensions(*before, seed_words)]
+        return [(x - a, y - b, edits - more) for a, b, more in _extensions(*before, end_words)]
 
     def ends(x: int, y: int, edits: int) -> list[Point]:
         x, y = x + seed_words, y + seed_words
         after = words[x : x + reach], source[y : y + reach]
-        return [(x + a, y + b, edits + more) for a, b, more in _extensions(*after, seed_words)]
+        return [(x + a, y + b, edits + more) for a, b, more in _extensions(*after, end_words)]
 
     def between(start: Point, end: Point) -> Passage:
         return Passage(start[0], end[0], start[1], end[1], end[2] - start[2])
@@ -166,10 +170,37 @@ def edit_distance(a: list[int], b: list[int], limit: int | None = None) -> int:
     return edits if limit is None else min(edits, limit + 1)
 
 
-def _extensions(a: list[int], b: list[int], seed_words: int) -> list[Point]:
+def extension_edits(a: np.ndarray, b: np.ndarray, end_words: int) -> np.ndarray:
+    """The fewest edits that extend a seed by 0, 1, 2... words of ``a``, for many pairs at once.
+
+    ``a`` and ``b`` have one shape and a column per pair. An extension ends in ``end_words`` equal
+    words, and costs infinitely much if it cannot. The tables are filled by anti-diagonals.
+    """
+    size, kind = len(a), np.min_scalar_type(2 * len(a) + end_words)
+    never = kind.type(np.iinfo(kind).max)
+    edits, runs = np.zeros((2, 3, size + 1, a.shape[1]), kind)
+    best = np.full_like(edits[0], never)
+    best[0], runs[0, 0], edits[1] = 0, end_words, 1
+    for total in range(2, 2 * size + 1):
+        now, last, before = total % 3, (total - 1) % 3, (total - 2) % 3
+        low, high = max(1, total - size), min(size, total - 1)
+        cells, above = slice(low, high + 1), slice(low - 1, high)
+        equal = (a[above] == b[above][::-1]).view(np.uint8)
+        skipping = np.minimum(edits[last, above], edits[last, cells]) + 1
+        np.minimum(skipping, edits[before, above] + 1 - equal, out=edits[now, cells])
+        np.multiply(runs[before, above] + 1, equal, out=runs[now, cells])
+        is_loose = (runs[now, cells] < end_words).view(np.uint8)
+        np.minimum(best[cells], edits[now, cells] | is_loose * never, out=best[cells])
+        if total <= size:
+            edits[now, 0] = edits[now, total] = total
+            runs[now, 0] = 0
+    return np.where(best == never, np.float32("inf"), best)
+
+
+def _extensions(a: list[int], b: list[int], end_words: int) -> list[Point]:
     """Ever longer alignments of the two beginnings, as the words used of each and the edits.
 
-    The first has no edit. Each other ends in a whole seed, or in a run that pays for its edits.
+    The first has no edit. Each other ends in a run that pays for its edits or has ``end_words``.
     """
     same = next(compress(count(), map(ne, a, b)), min(len(a), len(b)))
     a, b, found, best = a[same:], b[same:], [(same, same, 0)], 0
@@ -177,7 +208,7 @@ def _extensions(a: list[int], b: list[int], seed_words: int) -> list[Point]:
         distance = _prefix_distances(a[: max(runs)[0]], b)
         for i, edits, j in sorted((i, distance(i, j), j) for i, j in runs):
             score = min(i, j) - EXTENSION_EDIT_COST * edits
-            if same + i > found[-1][0] and (score > best or runs[i, j] >= seed_words):
+            if same + i > found[-1][0] and (score > best or runs[i, j] >= end_words):
                 found.append((same + i, same + j, edits))
                 best = score
     return found

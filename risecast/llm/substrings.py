@@ -8,6 +8,8 @@
    those two texts part within a passage's length, each window around the seed is joined by itself.
 3. Chains: the matches of two documents are chained in order, with gap costs.
 4. Passages: each chain is aligned against the words of both documents.
+5. The rest: those steps cover all exact repeats and most edited ones cheaply. The words that they
+   leave are searched from every k-mer and in all earlier documents, by ``uncovered_passages``.
 """
 
 from dataclasses import dataclass
@@ -20,17 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from risecast.llm import spans
-from risecast.llm.chaining import Match, Passage, align_chain, collinear_chains
+from risecast.llm.chaining import EXTENSION_EDIT_COST, Match, Passage, align_chain, collinear_chains
 from risecast.llm.corpus import WHITE_SPACE, spare_name, text_or_empty
 from risecast.llm.salting import with_shared_keys
 from risecast.llm.tasks import Batches, map_batches, map_texts, pieces, text_bytes
-from risecast.llm.words import RollingHash, Words, mixed
+from risecast.llm.uncovered import uncovered_passages
+from risecast.llm.words import WORD_CODE, RollingHash, Words, mixed
 from risecast.session import temporary_setting
 from risecast.sources.scratch import materialize
 
 PLACE = ("doc_id", "position")
-# Alignment compares words by 16-bit codes, and so overlooks one edit in 65,536.
-WORD_CODE = np.dtype("<u2")
 # Each step ends in a written table, so its shuffle files need not wait for a garbage collection.
 FREE_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -39,8 +40,8 @@ FREE_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enable
 class PassageRules:
     """A passage has ``min_words`` or more, and at most ``1 - min_similarity`` edits per word.
 
-    An exact repeat of ``min_words`` words is always found. An edited repeat needs one seed that its
-    edits have spared.
+    An exact repeat of ``min_words`` words is always found. An edited repeat needs any
+    ``seed_words`` words in a row that its edits have spared, whatever the ``seed_spacing``.
     """
 
     min_words: int = 50
@@ -62,6 +63,18 @@ class PassageRules:
         """How far a passage is followed beyond its outer seeds."""
         return self.min_words + self.seed_spacing
 
+    @property
+    def end_words(self) -> int:
+        """How many equal words a passage begins and ends with."""
+        return min(EXTENSION_EDIT_COST, self.seed_words)
+
+    @property
+    def radius(self) -> int:
+        """How far a lone seed is followed: over a piece too short to count, and a gap."""
+        edit_share = 1 - self.min_similarity
+        gap = round(2 * self.min_words * edit_share / max(self.min_similarity, edit_share))
+        return self.min_words + gap + self.seed_words
+
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Cut from each text the passages that a document with a lesser ``doc_id`` holds too.
@@ -139,7 +152,8 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     ids = ["doc_id", "text_hash", "source_id", "source_text_hash"]
     columns = [f"{name} long" for name in ids] + [f"{name} int" for name in Passage._fields]
     align = partial(_align_chains, ids=ids, rules=rules)
-    return map_batches(excerpts, align, ", ".join(columns)).distinct()
+    chained = materialize(map_batches(excerpts, align, ", ".join(columns)), "chained")
+    return chained.union(uncovered_passages(coded, chained, rules)).distinct()
 
 
 def _shared_seeds(docs: DataFrame, rules: PassageRules) -> DataFrame:
