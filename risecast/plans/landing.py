@@ -5,6 +5,7 @@ Requests go out in waves, and each wave lands before the next starts, so a stop
 """
 
 import datetime
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ HISTORY_BEGIN = datetime.date(1900, 1, 1)
 ANSWER = ("fetched_at", "body", "error")
 # Requests per connection in a wave. The first waves are small, so that something lands soon.
 FIRST_WAVE, WAVE_GROWTH, FULL_WAVE = 5, 4, 500
+# Each wave scans the requests and starts jobs of its own, so a long fetch takes larger ones.
+MAX_FULL_WAVES = 20
 PAGES_PER_BLOCK = 1000
 # First pages that are fetched this close together belong to one pass over the boards.
 SAME_PASS = datetime.timedelta(hours=1)
@@ -133,10 +136,11 @@ def _land_in_waves(requests: DataFrame, vendor: Vendor, row_id: Column, table: s
 
 def _waves(requests: int, connections: int) -> Iterator[tuple[int, int]]:
     """The first and last request of each wave, counted from 1. There is at least one wave."""
+    full = max(FULL_WAVE, math.ceil(requests / connections / MAX_FULL_WAVES))
     done, size = 0, FIRST_WAVE
     while done < max(requests, 1):
         yield done + 1, done + size * connections
-        done, size = done + size * connections, min(size * WAVE_GROWTH, FULL_WAVE)
+        done, size = done + size * connections, min(size * WAVE_GROWTH, full)
 
 
 def _now() -> datetime.datetime:

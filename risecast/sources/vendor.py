@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 # Returns the body behind a URL, or raises OSError.
 Transport = Callable[[str], bytes]
+ANSWERS = pa.schema(
+    [("fetched_at", pa.timestamp("us", "UTC")), ("body", pa.string()), ("error", pa.string())]
+)
+# A task hands its answers to Spark whenever their bodies have this many characters.
+BATCH_CHARACTERS = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -73,6 +78,7 @@ def download(requests: DataFrame, vendor: Vendor) -> DataFrame:
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = None
         for batch in batches:
+            answers, size = [], 0
             for row, url in enumerate(batch["url"].to_pylist()):
                 body = error = None
                 for pause in pauses:
@@ -87,12 +93,13 @@ def download(requests: DataFrame, vendor: Vendor) -> DataFrame:
                             break
                         get = None
                 now = datetime.datetime.now(datetime.timezone.utc)
-                yield (
-                    batch.slice(row, 1)
-                    .append_column("fetched_at", pa.array([now], pa.timestamp("us", "UTC")))
-                    .append_column("body", pa.array([body], pa.string()))
-                    .append_column("error", pa.array([error], pa.string()))
-                )
+                answers.append({"fetched_at": now, "body": body, "error": error})
+                size += len(body or "")
+                if size >= BATCH_CHARACTERS or row + 1 == len(batch):
+                    asked = batch[row + 1 - len(answers) : row + 1]
+                    columns = asked.columns + pa.RecordBatch.from_pylist(answers, ANSWERS).columns
+                    yield pa.record_batch(columns, names=asked.schema.names + ANSWERS.names)
+                    answers, size = [], 0
 
     schema = f"{requests.schema.toDDL()}, fetched_at timestamp, body string, error string"
     return requests.repartition(vendor.connections, "url").mapInArrow(fetch_all, schema)

@@ -12,7 +12,7 @@ from risecast import cli
 from risecast.plans import landing
 from risecast.queries.runs import ingest_market_history
 from risecast.sources.tables import read_table, small_table
-from risecast.sources.vendor import Vendor
+from risecast.sources.vendor import Vendor, download
 from tests.support import column, day, instant, records, vendor_bar, write_tables
 
 
@@ -102,3 +102,17 @@ def test_failed_requests_are_retried_in_a_new_session(spark, tmp_path):
         "GONE": (None, "HTTPError: HTTP Error 404: asked 1 time"),
         "DOWN": (None, "TimeoutError: asked 3 times"),
     }
+
+
+def test_a_long_fetch_takes_few_waves_and_leaves_no_request_out():
+    waves = list(landing._waves(5_000_000, connections=10))
+    assert len(waves) < 30
+    assert [first for first, _ in waves] == [1, *(last + 1 for _, last in waves[:-1])]
+    assert waves[-1][0] <= 5_000_000 <= waves[-1][1]
+    assert max(last - first + 1 for first, last in waves) == 5_000_000 // 20
+
+
+def test_answers_stay_with_their_requests_across_batches(spark):
+    vendor = Vendor("", "", connections=1, transport=lambda url: url.encode() * 1_500_000)
+    answers = download(spark.range(8).selectExpr("string(id) AS url"), vendor)
+    assert sorted(column(answers.where("body = repeat(url, 1500000)"), "url")) == list("01234567")
