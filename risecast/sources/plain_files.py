@@ -1,26 +1,33 @@
-"""Folders of many small files with names of their own, listed, read and named on the executors.
+"""Folders of many small files with names of their own, listed, read and written on the executors.
 
-Spark's readers skip files that are empty or start with "_" or ".", and its writers choose the file
-names. So these steps go through Arrow's file systems. Each of them may safely be repeated.
+Spark's readers skip files that are empty or start with "_" or ".". Its writers choose the file
+names, and commit the folders one by one in a single thread. So these steps go through Arrow's file
+systems. Each of them may safely be repeated.
 """
 
 import posixpath
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from risecast.sources.files import Folder
-from risecast.sources.scratch import materialize, scratch_folder, share_package
-from risecast.sources.tables import replacing
+from risecast.sources.scratch import materialize, share_package
+from risecast.sources.tables import replacing, small_table
 
 # A file at the top of a folder whose names are percent-escaped.
 ESCAPE_MARK = "_ESCAPED"
+# The characters that Spark and Hive escape in the name of a partition.
+UNSAFE_IN_NAMES = re.compile(r"""[\x00-\x1F"#%'*/:=?\\\x7F{\[\]^]""")
 FILES = pa.schema([("path", pa.string()), ("content", pa.string())])
 BATCH_BYTES = 16 << 20
 
@@ -60,7 +67,7 @@ class _Root:
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Pack every file below a folder into a scratch table of relative ``path`` and ``content``."""
-    return materialize(_for_each_entry(spark, path, _read), "files")
+    return materialize(_read_entries(spark, path), "files")
 
 
 def unescaped(spark: SparkSession, path: str, name: Column) -> Column:
@@ -85,32 +92,58 @@ def json_arrays(elements: DataFrame) -> DataFrame:
 
 def replace_code_files(pieces: DataFrame, path: str) -> None:
     """Make ``code=CODE/CODE.json`` all that ``path`` holds: each code's ``text`` by ``place``."""
-    _write_by_code(pieces, path)
-    _for_each_entry(pieces.sparkSession, path, _name_after_code).count()
-    _mark_escaped(_Root.of(pieces.sparkSession, path))
+    no_files = small_table(pieces.sparkSession, [], "code string, text string")
+    writer = replacing(no_files).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy("code").text(path)
+    _write_by_code(pieces, path, _in_code_folder)
 
 
 def put_named_files(pieces: DataFrame, path: str) -> None:
     """Write the same as ``CODE.json`` right into ``path``, whose other files stay."""
-    spark = pieces.sparkSession
-    staged = f"{scratch_folder(spark, 'staged')}/files"
-    _write_by_code(pieces, staged)
-    Folder(spark, path).create()
-    target = _Root.of(spark, path)
-    _for_each_entry(spark, staged, partial(_copy_out, target=target)).count()
-    _mark_escaped(target)
+    _write_by_code(pieces, path, _file_name)
 
 
-def _write_by_code(pieces: DataFrame, path: str) -> None:
+def _write_by_code(pieces: DataFrame, path: str, name_of: Callable[[str], str]) -> DataFrame:
+    """Stream each code's pieces, which share a partition, to its file. Returns the codes written.
+
+    A file is written as a draft and then moved, so a task that stops leaves no half of one.
+    """
+    spark, drafts = pieces.sparkSession, f"_drafts-{uuid.uuid4().hex}"
+    folder = Folder(spark, path)
+    folder.make_temporary(drafts)
+    root = _Root.of(spark, path)
+
+    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draft, codes = root.locate(f"{drafts}/{uuid.uuid4().hex}"), []
+        for code, parts in groupby(_joined_runs(batches), itemgetter(0)):
+            with root.files.open_output_stream(draft) as stream:
+                for _, text in parts:
+                    stream.write(text.as_buffer())
+            target = root.locate(name_of(code))
+            root.files.create_dir(posixpath.dirname(target))
+            root.files.move(draft, target)
+            codes.append(code)
+        yield pa.record_batch({"code": pa.array(codes, pa.string())})
+
+    share_package(spark)
+    _mark_escaped(root)
     ordered = pieces.where(F.col("code") != "").sortWithinPartitions("code", "place")
-    options = {"maxRecordsPerFile": 0, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    writer = replacing(ordered.select("code", "text")).options(**options)
-    writer.partitionBy("code").text(path, lineSep=" ")
+    try:
+        return materialize(ordered["code", "text"].mapInArrow(write_all, "code string"), "written")
+    finally:
+        folder.remove(drafts)
+
+
+def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.StringScalar]]:
+    """The ``code`` and the joined ``text`` of each run of rows with one code within a batch."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["code"])
+        texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
+        joined = pc.binary_join(texts, pa.scalar("", batch["text"].type))
+        yield from zip(runs.values.to_pylist(), joined)
 
 
-def _for_each_entry(
-    spark: SparkSession, path: str, visit: Callable[[_Root, str], Iterable[File]]
-) -> DataFrame:
+def _read_entries(spark: SparkSession, path: str) -> DataFrame:
     """One task lists the names at the top of the folder. All tasks share out what lies below."""
     root = _Root.of(spark, path)
 
@@ -119,14 +152,14 @@ def _for_each_entry(
         names = _without_checksums(one.base_name for one in found)
         return _batched((name, "") for name in names if name != ESCAPE_MARK)
 
-    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (entry for batch in batches for entry in batch["path"].to_pylist())
-        return _batched(file for entry in entries for file in visit(root, entry))
+        return _batched(file for entry in entries for file in _read(root, entry))
 
     share_package(spark)
     columns, cores = "path string, content string", spark.sparkContext.defaultParallelism
     top = spark.range(1, numPartitions=1).mapInArrow(list_top, columns)
-    return top.repartition(cores, "path").mapInArrow(visit_all, columns)
+    return top.repartition(cores, "path").mapInArrow(read_all, columns)
 
 
 def _read(root: _Root, entry: str) -> Iterator[File]:
@@ -135,32 +168,22 @@ def _read(root: _Root, entry: str) -> Iterator[File]:
             yield name, stream.read().decode(errors="replace")
 
 
-def _name_after_code(root: _Root, entry: str) -> Iterator[File]:
-    """Rename the part file that this job has just written, and drop its now orphaned checksum."""
-    wanted = f"{entry}/{_file_name(entry)}"
-    for part in set(root.walk(entry)) - {wanted}:
-        checksum = root.locate(_checksum_of(part))
-        if root.files.get_file_info(checksum).is_file:
-            root.files.delete_file(checksum)
-        root.files.move(root.locate(part), root.locate(wanted))
-    yield wanted, ""
-
-
-def _copy_out(root: _Root, entry: str, target: _Root) -> Iterator[File]:
-    [part], name = root.walk(entry), _file_name(entry)
-    fs.copy_files(root.locate(part), target.locate(name), root.files, target.files)
-    yield name, ""
-
-
 def _mark_escaped(root: _Root) -> None:
     with root.files.open_output_stream(root.locate(ESCAPE_MARK)) as mark:
         mark.write(b"true")
 
 
-def _file_name(code_folder: str) -> str:
+def _in_code_folder(code: str) -> str:
+    return f"code={UNSAFE_IN_NAMES.sub(_percent_escape, code)}/{_file_name(code)}"
+
+
+def _file_name(code: str) -> str:
     """A leading "_" or "." is escaped too, or Spark's own readers would skip the file."""
-    code = code_folder.removeprefix("code=")
-    return re.sub(r"^[._]", lambda sign: f"%{ord(sign[0]):02X}", code) + ".json"
+    return re.sub(r"^[._]", _percent_escape, UNSAFE_IN_NAMES.sub(_percent_escape, code)) + ".json"
+
+
+def _percent_escape(sign: re.Match) -> str:
+    return f"%{ord(sign[0]):02X}"
 
 
 def _checksum_of(name: str) -> str:
