@@ -20,7 +20,7 @@ from risecast.schemas import BAR_SLOTS
 from risecast.sources import plain_files
 from risecast.sources.raw_folder import RAW_ROOT, write_raw_folder
 from risecast.sources.results import result_lines
-from risecast.sources.scratch import cached
+from risecast.sources.scratch import cached, materialize
 
 TRAINING_ROOT, SCORING_ROOT, RESULT_ROOT = "clean_data", "test_data", "result_data"
 # Per folder: the field that orders a file's entries, and the one that a listing adds up.
@@ -55,7 +55,7 @@ def list_folder(spark: SparkSession, path: str) -> DataFrame:
 def _export_training(bars: DataFrame, rule: RiseRule, path: str) -> None:
     rows = datasets.dated_training_rows(bars, rule)
     elements = rows.select("code", F.col("time").alias("place"), _row_json("label"))
-    plain_files.replace_code_files(_array_for_each(bars.select("code"), elements), path)
+    plain_files.replace_code_files(plain_files.json_arrays(elements), path, bars.select("code"))
 
 
 def _export_scoring(bars: DataFrame, rule: RiseRule, path: str) -> None:
@@ -82,11 +82,11 @@ def _list_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
     key, amount = KEY_AND_AMOUNT[folder]
     fields = ", ".join(f"{field} string" for field in (key, amount) if field)
     entries = F.from_json("content", f"array<struct<{fields}>>", JSON_OPTIONS)
-    files = plain_files.read_files(spark, f"{path}/{folder}")
+    files = plain_files.open_files(spark, f"{path}/{folder}")
     name = F.regexp_extract("path", r"([^/]*)\.json\z", 1)
     amounts = F.filter(F.col("entries")[amount].try_cast("array<double>"), is_finite)
     keys = F.col("entries")[key] if key else F.lit(None).cast("array<string>")
-    return files.withColumn("entries", computed_once(entries)).select(
+    listing = files.withColumn("entries", computed_once(entries)).select(
         F.lit(folder).alias("folder"),
         plain_files.unescaped(spark, f"{path}/{folder}", name).alias("name"),
         F.array_size("entries").cast("long").alias("entries"),
@@ -94,3 +94,4 @@ def _list_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
         F.try_element_at(keys, F.lit(1)).alias("first_key"),
         F.try_element_at(keys, F.lit(-1)).alias("last_key"),
     )
+    return materialize(listing, "listing")

@@ -67,7 +67,7 @@ class _Root:
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Pack every file below a folder into a scratch table of relative ``path`` and ``content``."""
-    return materialize(_read_entries(spark, path), "files")
+    return materialize(open_files(spark, path), "files")
 
 
 def unescaped(spark: SparkSession, path: str, name: Column) -> Column:
@@ -90,12 +90,19 @@ def json_arrays(elements: DataFrame) -> DataFrame:
     return elements.withColumn("text", F.concat_ws("", before, between, "text", after))
 
 
-def replace_code_files(pieces: DataFrame, path: str) -> None:
-    """Make ``code=CODE/CODE.json`` all that ``path`` holds: each code's ``text`` by ``place``."""
+def replace_code_files(pieces: DataFrame, path: str, all_codes: DataFrame | None = None) -> None:
+    """Make ``code=CODE/CODE.json`` all that ``path`` holds: each code's ``text`` by ``place``.
+
+    Those of ``all_codes`` that have no pieces get ``[]``.
+    """
     no_files = small_table(pieces.sparkSession, [], "code string, text string")
     writer = replacing(no_files).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.partitionBy("code").text(path)
-    _write_by_code(pieces, path, _in_code_folder)
+    written = _write_by_code(pieces, path, _in_code_folder)
+    if all_codes is not None:
+        others = all_codes.distinct().join(written, "code", "left_anti")
+        empty = others.withColumns({"place": F.lit(0), "text": F.lit("[]")})
+        _write_by_code(empty, path, _in_code_folder)
 
 
 def put_named_files(pieces: DataFrame, path: str) -> None:
@@ -143,8 +150,11 @@ def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.St
         yield from zip(runs.values.to_pylist(), joined)
 
 
-def _read_entries(spark: SparkSession, path: str) -> DataFrame:
-    """One task lists the names at the top of the folder. All tasks share out what lies below."""
+def open_files(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of ``read_files`` without the scratch table, for a caller that needs them once.
+
+    One task lists the names at the top of the folder. All tasks share out what lies below.
+    """
     root = _Root.of(spark, path)
 
     def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
