@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from risecast.learning import inspection, tuning, validation
-from risecast.learning.examples import training_examples
+from risecast.learning.examples import search_examples, training_examples
 from risecast.learning.models import Boosted, Forest
 from risecast.learning.packages import Package
 from risecast.operators.datasets import dated_training_rows, flatten, scorable_positions
@@ -31,7 +31,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the boosted trees' depth and length, refit the winner, and show each one's AUC."""
-    return tuning.tune_boosted(_examples(spark, data_dir)).report
+    return tuning.tune_boosted(search_examples(read_table(spark, data_dir, "training_rows"))).report
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
