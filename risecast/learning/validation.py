@@ -5,6 +5,7 @@ model. These splits hold out whole codes, or the future.
 """
 
 import datetime
+from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from risecast.learning.examples import SEED, NoTrainingRows, deal, run_fits, training_examples
 from risecast.learning.models import Boosted, Forest, score
 from risecast.learning.tuning import FOLDS
-from risecast.sources.scratch import cached
+from risecast.sources.scratch import cached, materialize
 from risecast.sources.tables import small_table
 
 QUARTER_SCORES = "index string, quarter_start date, label double, p_rise double, prediction double"
@@ -46,18 +47,27 @@ def score_walking_forward(
     """
     spark = dated_training.sparkSession
     no_scores = small_table(spark, [], QUARTER_SCORES)
-    with cached(dated_training.withColumn("quarter_start", F.trunc("time", "quarter"))) as rows:
-        quarters = _quarters_with_a_past(rows)
-        if not quarters:
-            return no_scores
-        examples = training_examples(rows, "quarter_start", "frame_end")
+    fitting = ExitStack()
 
-    def score_quarter(start: datetime.date) -> DataFrame:
+    # Each quarter scans all examples four times, which costs far less in cached columns than in a
+    # checkpoint of serialized rows.
+    def in_columns(vectors: DataFrame) -> DataFrame:
+        fitting.enter_context(cached(vectors)).count()
+        return vectors
+
+    def score_quarter(examples: DataFrame, start: datetime.date) -> DataFrame:
         model = settings.fit(examples.where(F.col("frame_end") < start), seed)
         return score(model, examples.where(F.col("quarter_start") == start))
 
-    scores = run_fits(examples, [partial(score_quarter, start) for start in quarters])
-    return reduce(DataFrame.unionByName, scores).select(*no_scores.columns)
+    with fitting:
+        with cached(dated_training.withColumn("quarter_start", F.trunc("time", "quarter"))) as rows:
+            quarters = _quarters_with_a_past(rows)
+            if not quarters:
+                return no_scores
+            examples = training_examples(rows, "quarter_start", "frame_end", store=in_columns)
+        scores = run_fits(examples, [partial(score_quarter, examples, one) for one in quarters])
+        united = reduce(DataFrame.unionByName, scores).select(*no_scores.columns)
+        return materialize(united, "quarter-scores")
 
 
 def _quarters_with_a_past(rows: DataFrame) -> list[datetime.date]:
